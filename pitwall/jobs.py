@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.plans import laps as laps_plans
 from pitwall.plans import race
 from pitwall.sources.tables import load
 
@@ -61,3 +62,50 @@ def season_finishes(spark: SparkSession, root: str) -> DataFrame:
 
 def roster_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return race.roster_conflicts(load(spark, root, "drivers"))
+
+
+# Laps, sectors, speed traps and stints -------------------------------------------------
+
+def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.fastest_laps(load(spark, root, "laps"))
+
+
+def best_sectors(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.best_sectors(load(spark, root, "laps"))
+
+
+def lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.lap_time_quantiles(load(spark, root, "laps"))
+
+
+def team_session_pace(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.team_session_pace(load(spark, root, "drivers"), load(spark, root, "laps"))
+
+
+def speed_trap_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.speed_trap_ranking(load(spark, root, "laps"))
+
+
+def stint_lap_pace(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.stint_lap_pace(load(spark, root, "stints"), load(spark, root, "laps"))
+
+
+def compound_usage(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.compound_usage(load(spark, root, "stints"))
+
+
+def tyre_degradation(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.tyre_degradation(load(spark, root, "stints"), load(spark, root, "laps"))
+
+
+def laps_with_weather(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.laps_with_weather(load(spark, root, "laps"), load(spark, root, "weather"))
+
+
+def position_at_lap(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.position_at_lap(load(spark, root, "laps"), load(spark, root, "positions"))
+
+
+def entry_summary(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.entry_summary(load(spark, root, "laps"), load(spark, root, "stints"),
+                                    load(spark, root, "pit"), load(spark, root, "positions"))

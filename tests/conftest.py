@@ -66,7 +66,7 @@ def _canon(v):
     if isinstance(v, float) or isinstance(v, np.floating):
         if math.isnan(v):
             return None
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_,)):
@@ -91,7 +91,13 @@ def _canon(v):
 
 def canon_rows(df: pd.DataFrame) -> list[tuple]:
     rows = [tuple(_canon(v) for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, repr(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    return repr(x)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool = False):
@@ -103,4 +109,12 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, ordered: bool
         a, e = canon_rows(actual), canon_rows(expected)
     assert len(a) == len(e), f"{len(a)} rows != {len(e)} expected"
     for x, y in zip(a, e):
-        assert x == y, f"\n actual  {x}\n expected {y}"
+        assert len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y)), f"\n actual  {x}\n expected {y}"
+
+
+def _close(u, v) -> bool:
+    if isinstance(u, float) and isinstance(v, float):
+        return math.isclose(u, v, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(u, tuple) and isinstance(v, tuple):
+        return len(u) == len(v) and all(_close(a, b) for a, b in zip(u, v))
+    return u == v

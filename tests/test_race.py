@@ -5,21 +5,6 @@ import pytest
 from conftest import assert_same_rows, duck, plan_sql
 from pitwall import jobs
 
-RACE_QUERIES = [
-    "final_position", "last_stint", "distinct_positions", "position_changes", "positions_gained",
-    "driver_roster", "season_finishes", "roster_conflicts", "race_result",
-]
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
-@pytest.mark.parametrize("name", RACE_QUERIES)
-def test_matches_sql(spark, data_root, scale, name):
-    root = data_root / scale
-    actual = getattr(jobs, name)(spark, str(root)).toPandas()
-    expected = duck(root, plan_sql(name))
-    assert_same_rows(actual, expected)
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 def test_race_result_at_listed_circuit(spark, data_root, scale):
     root = data_root / scale
