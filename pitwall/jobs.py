@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.plans import events, track
 from pitwall.plans import laps as laps_plans
 from pitwall.plans import race
 from pitwall.sources.tables import load
@@ -109,3 +110,75 @@ def position_at_lap(spark: SparkSession, root: str) -> DataFrame:
 def entry_summary(spark: SparkSession, root: str) -> DataFrame:
     return laps_plans.entry_summary(load(spark, root, "laps"), load(spark, root, "stints"),
                                     load(spark, root, "pit"), load(spark, root, "positions"))
+
+
+# Pit, weather, race control and gaps ------------------------------------------------------
+
+def pit_stop_summary(spark: SparkSession, root: str) -> DataFrame:
+    return events.pit_stop_summary(load(spark, root, "pit"))
+
+
+def pit_stop_position_loss(spark: SparkSession, root: str) -> DataFrame:
+    return events.pit_stop_position_loss(load(spark, root, "pit"), load(spark, root, "positions"))
+
+
+def weather_summary(spark: SparkSession, root: str) -> DataFrame:
+    return events.weather_summary(load(spark, root, "weather"))
+
+
+def race_control_summary(spark: SparkSession, root: str) -> DataFrame:
+    return events.race_control_summary(load(spark, root, "race_control"))
+
+
+def track_limit_deletions(spark: SparkSession, root: str) -> DataFrame:
+    return events.track_limit_deletions(load(spark, root, "race_control"))
+
+
+def neutralised_periods(spark: SparkSession, root: str) -> DataFrame:
+    return events.neutralised_periods(load(spark, root, "race_control"))
+
+
+def final_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return events.final_intervals(load(spark, root, "intervals"))
+
+
+def following_distance(spark: SparkSession, root: str) -> DataFrame:
+    return events.following_distance(load(spark, root, "intervals"))
+
+
+def gap_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    return events.gap_per_minute(load(spark, root, "intervals"))
+
+
+# Car locations ----------------------------------------------------------------------------
+
+def clean_locations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the cleaned samples and the rejected rows; return the stored cleaned table."""
+    from pitwall.session import work_dir
+    from pitwall.sinks import write_path
+
+    target = target or work_dir(spark, "clean_locations")
+    clean, rejects = track.clean_locations(load(spark, root, "locations"))
+    write_path(clean, f"{target}/clean", mode="overwrite")
+    write_path(rejects, f"{target}/rejects", mode="overwrite")
+    return spark.read.parquet(f"{target}/clean")
+
+
+def distance_travelled(spark: SparkSession, root: str) -> DataFrame:
+    return track.distance_travelled(load(spark, root, "locations"))
+
+
+def telemetry_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return track.telemetry_coverage(load(spark, root, "locations"))
+
+
+def sample_interval_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return track.sample_interval_quantiles(load(spark, root, "locations"))
+
+
+def track_occupancy_grid(spark: SparkSession, root: str) -> DataFrame:
+    return track.track_occupancy_grid(load(spark, root, "locations"), load(spark, root, "sessions"))
+
+
+def close_encounters(spark: SparkSession, root: str, radius: float = 20.0) -> DataFrame:
+    return track.close_encounters(load(spark, root, "locations"), radius=radius)
