@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import events, track
+from pitwall.plans import events, health, ingest, storage, track
+from pitwall.sources import api
 from pitwall.plans import laps as laps_plans
 from pitwall.plans import race
 from pitwall.sources.tables import load
@@ -182,3 +183,132 @@ def track_occupancy_grid(spark: SparkSession, root: str) -> DataFrame:
 
 def close_encounters(spark: SparkSession, root: str, radius: float = 20.0) -> DataFrame:
     return track.close_encounters(load(spark, root, "locations"), radius=radius)
+
+
+# Season ingest from the API's responses ---------------------------------------------------
+
+def _warehouse(spark: SparkSession, name: str, warehouse: str | None) -> str:
+    from pitwall.session import work_dir
+
+    return warehouse or work_dir(spark, name)
+
+
+def ingest_season(spark: SparkSession, root: str, year: int = 2025, datasets=None,
+                  warehouse: str | None = None) -> DataFrame:
+    """Ingest every dataset of the season and return the per-dataset report."""
+    from pitwall.sources.schemas import DATASETS
+
+    return ingest.ingest_season(spark, load(spark, root, "api_payloads"),
+                                _warehouse(spark, "ingest_season", warehouse), year,
+                                datasets or DATASETS)
+
+
+def _ingest_one(spark: SparkSession, root: str, dataset: str, year: int, warehouse: str | None) -> DataFrame:
+    return ingest.ingest_dataset(spark, load(spark, root, "api_payloads"),
+                                 _warehouse(spark, f"ingest_{dataset}", warehouse), dataset, year)
+
+
+def ingest_drivers(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "drivers", year, warehouse)
+
+
+def ingest_intervals(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "intervals", year, warehouse)
+
+
+def ingest_stints(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "stints", year, warehouse)
+
+
+def ingest_laps(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "laps", year, warehouse)
+
+
+def ingest_location(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "location", year, warehouse)
+
+
+def ingest_meetings(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "meetings", year, warehouse)
+
+
+def ingest_pit(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "pit", year, warehouse)
+
+
+def ingest_position(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "position", year, warehouse)
+
+
+def ingest_race_control(spark: SparkSession, root: str, year: int = 2025,
+                        warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "race_control", year, warehouse)
+
+
+def ingest_sessions(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "sessions", year, warehouse)
+
+
+def ingest_car_data(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "car_data", year, warehouse)
+
+
+def ingest_team_radio(spark: SparkSession, root: str, year: int = 2025,
+                      warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "team_radio", year, warehouse)
+
+
+def ingest_weather(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    return _ingest_one(spark, root, "weather", year, warehouse)
+
+
+def discover_sessions(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
+    return api.discover_sessions(load(spark, root, "api_payloads"), year)
+
+
+def payloads_to_rows(spark: SparkSession, root: str, dataset: str = "race_control") -> DataFrame:
+    return api.payloads_to_rows(load(spark, root, "api_payloads"), dataset)
+
+
+def fetch_failures(spark: SparkSession, root: str) -> DataFrame:
+    return api.fetch_failures(load(spark, root, "api_payloads"))
+
+
+def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return api.payload_schema_drift(load(spark, root, "api_payloads"))
+
+
+# Storage jobs -----------------------------------------------------------------------------
+
+def export_dataset_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export race control as headed CSV and return the export read back."""
+    target = target or _warehouse(spark, "export_dataset_csv", None)
+    return storage.export_dataset_csv(spark, load(spark, root, "race_control"), target)
+
+
+def write_dataset_partitioned(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store positions partitioned by meeting and session; return the target read back."""
+    target = target or _warehouse(spark, "write_dataset_partitioned", None)
+    return storage.write_dataset_partitioned(spark, load(spark, root, "positions"), target)
+
+
+def upsert_refetched_sessions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Store stints by session, merge the newest stints responses into it, return the table."""
+    table = table or _warehouse(spark, "upsert_refetched_sessions", None)
+    storage.store_by_session(load(spark, root, "stints"), table)
+    return storage.upsert_refetched_sessions(spark, table, load(spark, root, "api_payloads"))
+
+
+def race_result_etl(spark: SparkSession, root: str, target: str | None = None,
+                    circuit: str = "Singapore", session_name: str = "Race", patch_cars=(40,),
+                    inputs: dict | None = None) -> DataFrame:
+    """Race result from stored inputs (Parquet under `root` unless `inputs` names others),
+    published to `target`."""
+    target = target or _warehouse(spark, "race_result_etl", None)
+    inputs = inputs or {n: ("parquet", f"{root.rstrip('/')}/{n}.parquet") for n in storage.RACE_INPUTS}
+    return storage.race_result_etl(spark, inputs, target, circuit, session_name, patch_cars)
+
+
+def dataset_health(spark: SparkSession, root: str) -> DataFrame:
+    names = [n for n, _ in health.CHECKED_TABLES]
+    return health.dataset_health({n: load(spark, root, n) for n in names}, load(spark, root, "sessions"))

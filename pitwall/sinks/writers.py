@@ -11,7 +11,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame
 
-from pitwall.sources.readers import CSV_OPTIONS
+from pitwall.sources.readers import CSV_WRITE_OPTIONS
 
 SINK_KINDS = ("path", "partitioned", "table")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -67,8 +67,7 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
     """
     if df.isEmpty():
         return False
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")}
-    df.write.mode(_mode(mode)).options(**opts).csv(path)
+    df.write.mode(_mode(mode)).options(**CSV_WRITE_OPTIONS).csv(path)
     return True
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Text options that make a CSV export read back value for value: RFC 4180
 # quoting with doubled quotes, line breaks inside quotes, blanks kept, and
-# empty quoted text distinct from NULL.
-CSV_OPTIONS = {
+# empty text (written as "") distinct from NULL (written as nothing).
+CSV_WRITE_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -18,6 +17,20 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # An unquoted empty field reads as this marker, which then reads as NULL;
+    # a quoted empty field ("") stays empty text.
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "encoding": "UTF-8",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "PERMISSIVE",
 }
 
