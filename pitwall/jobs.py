@@ -9,18 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import events, health, ingest, storage, track
-from pitwall.sources import api
+from pitwall import streaming as streams
+from pitwall.plans import ENTRY, events, health, ingest, race, storage, track
 from pitwall.plans import laps as laps_plans
-from pitwall.plans import race
+from pitwall.session import work_dir
+from pitwall.sinks import write_path
+from pitwall.sources import api
 from pitwall.sources.tables import load
 
 
 def typed_positions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the typed position records and return the stored copy."""
-    from pitwall.session import work_dir
-    from pitwall.sinks import write_path
-
     target = target or work_dir(spark, "typed_positions")
     write_path(race.typed_positions(load(spark, root, "positions")), target, mode="overwrite")
     return spark.read.parquet(target)
@@ -155,9 +154,6 @@ def gap_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_locations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the cleaned samples and the rejected rows; return the stored cleaned table."""
-    from pitwall.session import work_dir
-    from pitwall.sinks import write_path
-
     target = target or work_dir(spark, "clean_locations")
     clean, rejects = track.clean_locations(load(spark, root, "locations"))
     write_path(clean, f"{target}/clean", mode="overwrite")
@@ -188,8 +184,6 @@ def close_encounters(spark: SparkSession, root: str, radius: float = 20.0) -> Da
 # Season ingest from the API's responses ---------------------------------------------------
 
 def _warehouse(spark: SparkSession, name: str, warehouse: str | None) -> str:
-    from pitwall.session import work_dir
-
     return warehouse or work_dir(spark, name)
 
 
@@ -312,3 +306,36 @@ def race_result_etl(spark: SparkSession, root: str, target: str | None = None,
 def dataset_health(spark: SparkSession, root: str) -> DataFrame:
     names = [n for n, _ in health.CHECKED_TABLES]
     return health.dataset_health({n: load(spark, root, n) for n in names}, load(spark, root, "sessions"))
+
+
+# Streaming --------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str, workdir: str | None) -> tuple[str, str]:
+    base = _warehouse(spark, name, workdir)
+    return f"{base}/result", f"{base}/checkpoint"
+
+
+def live_leaderboard_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Stream the positions table through the leaderboard and return the result table."""
+    target, checkpoint = _stream_dirs(spark, "live_leaderboard_stream", workdir)
+    source = streams.file_stream(spark, root, load(spark, root, "positions").schema, glob="positions.parquet")
+    streams.run_to_end(streams.leaderboard_query(source, target, checkpoint))
+    return spark.read.parquet(target).select(*ENTRY, "date", "position")
+
+
+def track_status_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Stream race control through the track-status job and return the result table."""
+    target, checkpoint = _stream_dirs(spark, "track_status_stream", workdir)
+    source = streams.file_stream(spark, root, load(spark, root, "race_control").schema,
+                                 glob="race_control.parquet")
+    streams.run_to_end(streams.track_status_query(source, target, checkpoint))
+    return spark.read.parquet(target).select("meeting_key", "session_key", "messages", "track_flag", "flag_date")
+
+
+def stream_locations_dedup(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Stream the locations table into the de-duplicated store and return the stored rows."""
+    target, checkpoint = _stream_dirs(spark, "stream_locations_dedup", workdir)
+    schema = load(spark, root, "locations").schema
+    source = streams.file_stream(spark, root, schema, glob="locations.parquet")
+    streams.run_to_end(streams.locations_dedup_query(source, target, checkpoint))
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
