@@ -16,4 +16,12 @@ Layout:
     jobs        (spark, root) entry points that read the stored tables
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run inside Spark tasks (the CSV body parser, the HTTP
+# fetch) are shipped by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["functions", "operators", "sources", "sinks", "plans", "streaming", "jobs"]
