@@ -66,12 +66,13 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     l = l.withColumn(_MATCH, F.lit(None).cast(match_type)).withColumn(_SIDE, F.lit(1))
     r = r.withColumn(_LEFT, F.lit(None).cast(left_type)).withColumn(_SIDE, F.lit(0))
 
-    # Backward: right rows precede left rows at equal times and the preferred tie
-    # comes last.  Forward: left rows precede right rows (strictly later match)
-    # and the preferred tie comes first.
+    # Right rows precede left rows at equal times: a backward frame (up to the
+    # current row) then includes them, a forward frame (from the current row)
+    # excludes them, as the match must be strictly later.  The preferred tie comes
+    # last backward and first forward.
     terms = [t if forward else t.reversed() for t in ties]
     tie_sort = [SortKey(F.col(_MATCH)[t.column], t.descending, t.nulls_last).expr() for t in terms]
-    side_sort = F.col(_SIDE).desc() if forward else F.col(_SIDE).asc()
+    side_sort = F.col(_SIDE).asc()
 
     both = l.unionByName(r).withColumn(_BUCKET, time_bucket(F.col(_TIME), bucket_seconds))
     w = Window.partitionBy(*by, _BUCKET).orderBy(F.col(_TIME).asc_nulls_first(), side_sort, *tie_sort)

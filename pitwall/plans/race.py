@@ -79,7 +79,7 @@ def last_stint(stints: DataFrame) -> DataFrame:
 
 def distinct_positions(positions: DataFrame) -> DataFrame:
     """Number of different non-NULL positions each entry held."""
-    p = positions.select(*ENTRY, "position")
+    p = typed_positions(positions).select(*ENTRY, "position")
     return p.groupBy(*ENTRY).agg(F.count_distinct("position").alias("distinct_positions"))
 
 
