@@ -5,7 +5,8 @@ For a year and a list of dataset names, the ingest
 1. reads the year's session listing once and keeps its distinct session keys;
 2. takes, for every dataset and listed key (a *slice*), the newest response;
 3. parses successful bodies by header name on the executors and stages the
-   raw records, partitioned by session, under `<warehouse>/staging/<dataset>`;
+   raw records of all datasets in one job, partitioned by dataset and session,
+   under `<warehouse>/staging`;
 4. records every finished slice in a manifest (`<warehouse>/slices`) only
    after its records are committed, so a stopped run can resume: finished
    slices are skipped, partly written ones are staged again and replace
@@ -24,6 +25,7 @@ failed responses, records stored and the outcome (`stored`, `empty`,
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +33,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pitwall.functions import typed, whole_number
-from pitwall.sinks import export_csv, replace_partitions
-from pitwall.sources.api import discover_sessions, fetch_failures, latest_responses, ok_body, parse_records
+from pitwall.sinks import replace_partitions
+from pitwall.sources.api import discover_sessions, fetch_failures, latest_slices, ok_body, parse_records
+from pitwall.sources.readers import CSV_WRITE_OPTIONS
 from pitwall.sources.schemas import DATASET_SCHEMAS, DATASETS, KEY_ONLY_DATASETS
 
 SEASON = "season"
@@ -73,8 +76,10 @@ def contract_columns(dataset: str) -> list[str]:
 class SeasonIngest:
     """One season's ingest into a warehouse folder; see the module docstring."""
 
-    def __init__(self, spark: SparkSession, payloads: DataFrame, warehouse: str, year: int = 2025):
+    def __init__(self, spark: SparkSession, payloads: DataFrame, warehouse: str, year: int = 2025,
+                 publish_threads: int = 4):
         self.spark = spark
+        self.publish_threads = publish_threads
         self.payloads = payloads
         self.warehouse = warehouse.rstrip("/")
         self.year = int(year)
@@ -103,62 +108,72 @@ class SeasonIngest:
         return m.where(F.col("dataset") == dataset) if dataset else m
 
     # Staging -------------------------------------------------------------------------------
-    def stage(self, dataset: str, keys: DataFrame, resume: bool) -> None:
-        """Parse and stage the slices of `dataset` for `keys`, then record them as finished."""
-        responses = latest_responses(self.payloads, [dataset], keys)
-        narrow = responses.select("session_key", "request_id", "status",
-                                  ok_body().alias("ok"))
-        staged = (parse_records(responses.where(ok_body()))
-                  .withColumn(SEASON, F.lit(self.year)))
-        replace_partitions(staged, self.path("staging", dataset), [SEASON, "session_key"])
+    def stage(self, datasets: Sequence[str], todo: DataFrame, resume: bool) -> None:
+        """Parse and stage the slices in `todo` (dataset, session_key), then record them.
+
+        One parse job writes every slice's records (replacing any earlier copy of
+        the same slice); the manifest entries are written after it has committed.
+        """
+        datasets = list(datasets)
+        responses = latest_slices(self.payloads, datasets, todo)
+        narrow = responses.select("dataset", "session_key", "request_id", "status", ok_body().alias("ok"))
+        records = (parse_records(responses.where(ok_body()).select(
+            "request_id", "session_key", "body"))
+            .join(narrow.select("request_id", "dataset"), "request_id")
+            .withColumn(SEASON, F.lit(self.year)))
+        replace_partitions(records, self.path("staging"), ["dataset", SEASON, "session_key"])
 
         # Records per finished request, counted from the committed staging data.
-        written = (self.staged_records(dataset)
-                   .join(narrow.where("ok").select("session_key", "request_id"),
-                         ["session_key", "request_id"], "left_semi")
-                   .groupBy("session_key", "request_id").agg(F.count(F.lit(1)).alias("rows")))
-        entries = (keys.select("session_key").join(narrow, "session_key", "left")
-                   .join(written, ["session_key", "request_id"], "left")
+        written = (self.staged_records()
+                   .join(narrow.where("ok").select("dataset", "session_key", "request_id"),
+                         ["dataset", "session_key", "request_id"], "left_semi")
+                   .groupBy("dataset", "session_key", "request_id").agg(F.count(F.lit(1)).alias("rows")))
+        entries = (todo.select("dataset", "session_key")
+                   .join(narrow, ["dataset", "session_key"], "left")
+                   .join(written, ["dataset", "session_key", "request_id"], "left")
                    .select("session_key", "request_id", "status",
                            F.coalesce("ok", F.lit(False)).alias("ok"),
                            F.when(F.col("ok"), F.coalesce("rows", F.lit(0))).otherwise(F.lit(0))
                            .cast("long").alias("rows"),
-                           F.lit(dataset).alias("dataset"), F.lit(self.year).alias(SEASON)))
+                           "dataset", F.lit(self.year).alias(SEASON)))
         if resume:
             entries.write.mode("append").partitionBy("dataset", SEASON).parquet(self.path("slices"))
         else:
             replace_partitions(entries, self.path("slices"), ["dataset", SEASON])
 
-    def staged_records(self, dataset: str) -> DataFrame:
+    def staged_records(self, dataset: str | None = None) -> DataFrame:
         """Staged raw records of the year (empty when nothing was ever staged)."""
-        path = self.path("staging", dataset)
         try:
-            staged = self.spark.read.parquet(path)
+            staged = self.spark.read.parquet(self.path("staging"))
         except Exception:
             return self.spark.createDataFrame(
-                [], "request_id bigint, record int, fields map<string,string>, season int, session_key bigint")
-        return staged.where(F.col(SEASON) == self.year)
+                [], "request_id bigint, record int, fields map<string,string>, dataset string, "
+                    "season int, session_key bigint")
+        staged = staged.where(F.col(SEASON) == self.year)
+        return staged.where(F.col("dataset") == dataset) if dataset else staged
 
     # Publishing ----------------------------------------------------------------------------
     def publish(self, dataset: str) -> None:
-        """Replace the year's rows of the stored table, export CSV, store the rejects."""
-        done = self.manifest(dataset)
-        kept = done.where("ok").select("session_key", "request_id")
+        """Replace the year's rows of the stored table and write its CSV export."""
+        kept = self.manifest(dataset).where("ok").select("session_key", "request_id")
         records = self.staged_records(dataset).join(kept, ["session_key", "request_id"], "left_semi")
         rows = type_records(records, dataset).withColumn(SEASON, F.lit(self.year))
         table = self.path("tables", dataset)
         replace_partitions(rows, table, [SEASON])
         stored = self.spark.read.parquet(table).where(F.col(SEASON) == self.year).drop(SEASON)
-        export_csv(_text_safe(stored), f"{self.path('exports', dataset)}/{SEASON}={self.year}")
+        _text_safe(stored).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(
+            f"{self.path('exports', dataset)}/{SEASON}={self.year}")
 
-        failed = done.where(~F.col("ok"))
+    def store_rejects(self, datasets: Sequence[str]) -> None:
+        """Failed slices of the year, with the reason, for every dataset in one write."""
+        failed = self.manifest().where(~F.col("ok") & F.col("dataset").isin(list(datasets)))
         reasons = fetch_failures(self.payloads).select("request_id", "reason")
         rejects = (failed.join(reasons, "request_id", "left")
                    .select("session_key", "request_id", "status",
                            F.coalesce("reason", F.when(F.col("request_id").isNull(), "missing")
                                       .otherwise("empty_body")).alias("reason"),
-                           F.lit(self.year).alias(SEASON)))
-        replace_partitions(rejects, self.path("rejects", dataset), [SEASON])
+                           "dataset", SEASON))
+        replace_partitions(rejects, self.path("rejects"), ["dataset", SEASON])
 
     def stored(self, dataset: str) -> DataFrame:
         """The year's rows of a stored dataset table with its declared columns."""
@@ -171,19 +186,23 @@ class SeasonIngest:
         known = [d for d in requested if d in DATASETS]
         keys = self.read_listing()
         listed = keys.count()
-        if listed:
-            for d in known:
-                todo = keys
-                if resume:
-                    finished = self.manifest(d).where("ok").select("session_key")
-                    todo = keys.join(finished, "session_key", "left_anti")
-                    if todo.isEmpty():
-                        continue
-                self.stage(d, todo, resume)
-            for d in known:
-                got = self.manifest(d).agg(F.sum("rows").alias("rows")).collect()[0]["rows"] or 0
-                if got > 0:
-                    self.publish(d)
+        if listed and known:
+            names = F.explode(F.array(*[F.lit(d) for d in known])).alias("dataset")
+            todo = keys.select(names, "session_key")
+            if resume:
+                finished = self.manifest().where("ok").select("dataset", "session_key")
+                todo = todo.join(finished, ["dataset", "session_key"], "left_anti")
+            if not (resume and todo.isEmpty()):
+                self.stage(known, todo, resume)
+            got = {r["dataset"]: r["rows"] for r in self.manifest().where(F.col("dataset").isin(known))
+                   .groupBy("dataset").agg(F.sum("rows").alias("rows")).collect()}
+            # Datasets publish independently; a few concurrent jobs keep the
+            # cluster busy while small datasets write.
+            ready = [d for d in known if (got.get(d) or 0) > 0]
+            with ThreadPoolExecutor(max_workers=self.publish_threads) as pool:
+                for done in [pool.submit(self.publish, d) for d in ready]:
+                    done.result()
+            self.store_rejects(known)
         return self.report(requested, listed)
 
     def report(self, requested: Sequence[str], listed: int) -> DataFrame:

@@ -133,6 +133,15 @@ def latest_responses(payloads: DataFrame, datasets: list[str], keys: DataFrame)
     return payloads.join(newest.select("request_id"), "request_id", "left_semi")
 
 
+def latest_slices(payloads: DataFrame, datasets: list[str], slices: DataFrame) -> DataFrame:
+    """The newest response row of every (dataset, session_key) in `slices` (bodies included)."""
+    narrow = (payloads.where(F.col("dataset").isin(datasets) & F.col("session_key").isNotNull())
+              .select("dataset", "session_key", "request_id")
+              .join(slices.select("dataset", "session_key"), ["dataset", "session_key"], "left_semi"))
+    newest = narrow.groupBy("dataset", "session_key").agg(F.max("request_id").alias("request_id"))
+    return payloads.join(newest.select("request_id"), "request_id", "left_semi")
+
+
 def payload_schema_drift(payloads: DataFrame) -> DataFrame:
     """Distinct header layouts per dataset with their request ranges and the layout count."""
     ok = payloads.where(ok_body()).select(
