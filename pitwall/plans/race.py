@@ -131,6 +131,34 @@ def select_sessions(sessions: DataFrame, circuit: str, session_name: str) -> Dat
             .select("session_key").distinct())
 
 
+def position_record_count(positions: DataFrame) -> DataFrame:
+    """Non-NULL position records per entry, repeats included."""
+    return typed_positions(positions).groupBy(*ENTRY).agg(F.count("position").alias("number_of_positions"))
+
+
+def stints_with_sessions(stints: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Typed stints with their session's attributes (stints of unlisted sessions keep NULLs)."""
+    s = typed_sessions(sessions).drop("circuit_key", "country_code", "country_key", "year", "gmt_offset")
+    return typed_stints(stints).join(s.dropDuplicates(["session_key"]), ["session_key", "meeting_key"], "left")
+
+
+def stints_with_roster(stints: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Typed stints with the season roster joined by car number alone.
+
+    A number carried under several broadcast names fans out to one row per name;
+    `race_result` first cuts the roster to one row per number.
+    """
+    return typed_stints(stints).join(driver_roster(drivers), "driver_number", "left")
+
+
+def race_stints(sessions: DataFrame, stints: DataFrame, circuit: str = "Singapore",
+                session_name: str = "Race") -> DataFrame:
+    """Stints of the selected sessions with their duration in laps."""
+    chosen = select_sessions(sessions, circuit, session_name)
+    return typed_stints(stints).join(chosen, "session_key", "left_semi").withColumn(
+        "stint_duration", F.col("lap_end") - F.col("lap_start"))
+
+
 def race_result(sessions: DataFrame, stints: DataFrame, positions: DataFrame, drivers: DataFrame,
                 circuit: str = "Singapore", session_name: str = "Race",
                 patch_cars: Sequence[int] = (40,)) -> DataFrame:

@@ -100,31 +100,42 @@ def track_occupancy_grid(locations: DataFrame, sessions: DataFrame, cell: float
         F.avg("z").alias("mean_z"))
 
 
+# Half of the 3 x 3 neighbourhood: for any two adjacent cells exactly one is
+# reached from the other by one of these offsets.
+_FORWARD = ((1, -1), (1, 0), (1, 1), (0, 1))
+
+
 def close_encounters(locations: DataFrame, radius: float = 20.0) -> DataFrame:
     """Pairs of cars within `radius` (horizontal) of each other in the same second.
 
-    Samples are hashed to (session, second, grid cell of side `radius`).  One
-    side is copied to the 3 x 3 neighbouring cells and equi-joined, so only
-    samples in adjacent cells are ever paired -- never all cars of a session
-    or a second.
+    Samples are hashed to (session, second, grid cell of side `radius`), so two
+    close samples lie in the same or adjacent cells.  Every sample is joined as
+    a "home" row with the home rows of its cell and with copies of the samples
+    of four neighbouring cells (half the neighbourhood, so each pair of cells
+    is visited once).  Only samples in adjacent cells are ever paired -- never
+    all cars of a session or a second.
     """
     if radius <= 0:
         raise ValueError("radius must be positive")
     s = on_track_samples(locations).select(
-        *ENTRY, F.unix_seconds("date").alias("sec"), "x", "y",
+        *SESSION, F.unix_seconds("date").alias("sec"), "driver_number", "x", "y",
         F.floor(F.col("x") / radius).cast("long").alias("cx"),
         F.floor(F.col("y") / radius).cast("long").alias("cy"))
-    a = s.select(*SESSION, "sec", "cx", "cy", F.col("driver_number").alias("car_a"),
-                 F.col("x").alias("xa"), F.col("y").alias("ya"))
-    shifts = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
-                       for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    b = (s.select(*SESSION, "sec", F.col("driver_number").alias("car_b"), F.col("x").alias("xb"),
-                  F.col("y").alias("yb"), "cx", "cy", F.explode(shifts).alias("d"))
-         .select(*SESSION, "sec", (F.col("cx") + F.col("d.dx")).alias("cx"),
-                 (F.col("cy") + F.col("d.dy")).alias("cy"), "car_b", "xb", "yb"))
-    pairs = (a.join(b, [*SESSION, "sec", "cx", "cy"], "inner")
-             .where(F.col("car_a") < F.col("car_b"))
-             .withColumn("dist", F.sqrt((F.col("xa") - F.col("xb")) ** 2 + (F.col("ya") - F.col("yb")) ** 2))
-             .where(F.col("dist") <= radius))
+    home = s.select(*SESSION, "sec", "cx", "cy", F.col("driver_number").alias("car_h"),
+                    F.col("x").alias("xh"), F.col("y").alias("yh"))
+    offsets = F.array(F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy")),
+                      *[F.struct(F.lit(-i).alias("dx"), F.lit(-j).alias("dy")) for i, j in _FORWARD])
+    visiting = (s.select(*SESSION, "sec", "cx", "cy", F.col("driver_number").alias("car_v"),
+                         F.col("x").alias("xv"), F.col("y").alias("yv"), F.explode(offsets).alias("d"))
+                .select(*SESSION, "sec", (F.col("cx") + F.col("d.dx")).alias("cx"),
+                        (F.col("cy") + F.col("d.dy")).alias("cy"), "car_v", "xv", "yv",
+                        ((F.col("d.dx") == 0) & (F.col("d.dy") == 0)).alias("same_cell")))
+    pairs = (home.join(visiting, [*SESSION, "sec", "cx", "cy"], "inner")
+             .where(F.when(F.col("same_cell"), F.col("car_h") < F.col("car_v"))
+                    .otherwise(F.col("car_h") != F.col("car_v")))
+             .withColumn("dist", F.sqrt((F.col("xh") - F.col("xv")) ** 2 + (F.col("yh") - F.col("yv")) ** 2))
+             .where(F.col("dist") <= radius)
+             .select(*SESSION, F.least("car_h", "car_v").alias("car_a"),
+                     F.greatest("car_h", "car_v").alias("car_b"), "sec", "dist"))
     return pairs.groupBy(*SESSION, "car_a", "car_b").agg(
         F.count_distinct("sec").alias("seconds"), F.min("dist").alias("min_distance"))

@@ -4,11 +4,12 @@ from pitwall.sinks.writers import (
     SINK_KINDS,
     export_csv,
     replace_partitions,
+    replace_table_if_rows,
     write,
     write_partitioned,
     write_path,
     write_table,
 )
 
-__all__ = ["SINK_KINDS", "export_csv", "replace_partitions", "write", "write_partitioned",
+__all__ = ["SINK_KINDS", "export_csv", "replace_partitions", "replace_table_if_rows", "write", "write_partitioned",
            "write_path", "write_table"]

@@ -59,6 +59,15 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite", provider: str
     w.saveAsTable(name)
 
 
+def replace_table_if_rows(df: DataFrame, name: str, provider: str = "parquet",
+                          partition_by: Sequence[str] | None = None) -> bool:
+    """Overwrite the catalog table `name` with `df` unless `df` is empty (then keep it)."""
+    if df.isEmpty():
+        return False
+    write_table(df, name, "overwrite", provider, partition_by)
+    return True
+
+
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
     """Write a headed CSV folder that reads back value for value; skip empty input.
 

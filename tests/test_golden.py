@@ -130,3 +130,13 @@ def test_empty_selection_publishes_empty_result(spark, scratch):
         inputs[name] = ("parquet", str(scratch / name))
     out = race_result_etl(spark, inputs, str(scratch / "none"), "Nowhere", "Race", [40])
     assert out.count() == 0 and out.columns == list(race.RESULT_COLUMNS)
+
+
+def test_stage_functions(spark):
+    sessions, stints, positions, drivers = _frames(spark)
+    assert race.stints_with_sessions(stints, sessions).where("circuit_short_name IS NULL").count() == 1
+    assert race.race_stints(sessions, stints).count() == 7
+    counts = {r.driver_number: r.number_of_positions for r in
+              race.position_record_count(positions).where("session_key = 9165").collect()}
+    assert counts == {1: 3, 2: 2, 3: 1, 6: 1, 40: 2}
+    assert race.stints_with_roster(stints, drivers).count() == stints.count()

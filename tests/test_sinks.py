@@ -101,3 +101,24 @@ def test_upsert_replaces_whole_sessions_idempotently(spark, scratch):
     first = upsert_refetched_sessions(spark, table, payloads).collect()
     second = upsert_refetched_sessions(spark, table, payloads).collect()
     assert _sorted(first) == _sorted(expected) == _sorted(second)
+
+
+def test_catalog_table_round_trip_and_empty_guard(spark):
+    from pitwall.sinks import replace_table_if_rows
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    assert replace_table_if_rows(df, "pitwall_test_tbl")
+    assert replace_table_if_rows(df.where("false"), "pitwall_test_tbl") is False
+    back = read(spark, "table", "pitwall_test_tbl")
+    assert _sorted(back.collect()) == _sorted(df.collect())
+    spark.sql("DROP TABLE pitwall_test_tbl")
+
+
+def test_union_by_name_fills_missing(spark):
+    from pitwall.operators import union_by_name
+
+    a = spark.createDataFrame([(1, "x")], "k int, v string")
+    b = spark.createDataFrame([("y", 2, True)], "v string, k int, extra boolean")
+    out = union_by_name([a, b, a], columns=["k", "v", "w"])
+    assert out.columns == ["k", "v", "w", "extra"]
+    assert _sorted(out.collect()) == _sorted([(1, "x", None, None), (2, "y", None, True), (1, "x", None, None)])
