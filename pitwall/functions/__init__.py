@@ -3,6 +3,7 @@
 from pitwall.functions.casts import (
     ISO_INSTANT_PATTERN,
     instant,
+    integral_number,
     is_instant_text,
     lenient_bool,
     lenient_double,
@@ -14,6 +15,7 @@ from pitwall.functions.text import gap_seconds, laps_behind, seconds_between
 __all__ = [
     "ISO_INSTANT_PATTERN",
     "instant",
+    "integral_number",
     "is_instant_text",
     "lenient_bool",
     "lenient_double",

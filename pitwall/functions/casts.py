@@ -59,6 +59,13 @@ def whole_number(c, data_type: DataType | str = "int") -> Column:
     return F.when(digits != "", digits.try_cast(name)).otherwise(F.lit(None).cast(name))
 
 
+def integral_number(c, data_type: DataType | str = "bigint") -> Column:
+    """Integer text, allowing only a zero fraction (`'9165.0'` -> 9165); other text is NULL."""
+    name = data_type if isinstance(data_type, str) else data_type.simpleString()
+    digits = F.regexp_extract(_col(c).cast("string"), r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
+    return F.when(digits != "", digits.try_cast(name)).otherwise(F.lit(None).cast(name))
+
+
 def lenient_double(c) -> Column:
     """Decimal text to double; NULL when unreadable."""
     return F.trim(_col(c).cast("string")).try_cast("double")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pitwall.functions import typed, whole_number
+from pitwall.functions import integral_number, typed
 from pitwall.sinks import replace_partitions
 from pitwall.sources.api import discover_sessions, fetch_failures, latest_slices, ok_body, parse_records
 from pitwall.sources.readers import CSV_WRITE_OPTIONS
@@ -55,8 +55,8 @@ def type_records(records: DataFrame, dataset: str, keep: Sequence[str] = ()) ->
     if dataset in KEY_ONLY_DATASETS:
         keys = F.array(F.lit("meeting_key"), F.lit("session_key"))
         return records.select(
-            whole_number(fields["meeting_key"], "bigint").alias("meeting_key"),
-            whole_number(fields["session_key"], "bigint").alias("session_key"),
+            integral_number(fields["meeting_key"], "bigint").alias("meeting_key"),
+            integral_number(fields["session_key"], "bigint").alias("session_key"),
             F.map_filter(fields, lambda k, v: ~F.array_contains(keys, k)).alias("fields"), *passed)
     schema = DATASET_SCHEMAS[dataset]
     names = F.array(*[F.lit(n) for n in schema.fieldNames()])

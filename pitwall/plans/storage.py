@@ -18,10 +18,19 @@ from pitwall.sources.schemas import DATASET_SCHEMAS
 def export_dataset_csv(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     """Export `df` as a headed CSV folder (replacing an earlier export, skipping empty
     input) and return the export read back with the same schema and text options."""
-    export_csv(df, target)
+    if not export_csv(df, target) and not _exists(spark, target):
+        return spark.createDataFrame([], df.schema)
     return read_csv(spark, target, df.schema)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("text").load(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def write_dataset_partitioned(spark: SparkSession, df: DataFrame, target: str,
                               partition_by: Sequence[str] | None = ("meeting_key", "session_key")) -> DataFrame:
     """Store `df` partitioned by `partition_by`, replacing only the partitions it holds;

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions import whole_number
+from pitwall.functions import integral_number
 
 # Field text read as a missing value (a NULL), as the API's CSV writer emits them.
 MISSING_TOKENS = frozenset(["", "NA", "NaN", "None", "null"])
@@ -114,7 +114,7 @@ def discover_sessions(payloads: DataFrame, year: int) -> DataFrame:
     """Distinct session keys of the year's listing; empty unless its status is 200."""
     listing = latest_listing(payloads, year).where(ok_body())
     keys = (parse_records(listing)
-            .select(whole_number(F.col("fields")["session_key"], "bigint").alias("session_key"))
+            .select(integral_number(F.col("fields")["session_key"], "bigint").alias("session_key"))
             .where(F.col("session_key").isNotNull()).distinct())
     return keys.select("session_key", F.lit(year).cast("int").alias("year"))
 
@@ -145,7 +145,7 @@ def latest_slices(payloads: DataFrame, datasets: list[str], slices: DataFrame) -
 def payload_schema_drift(payloads: DataFrame) -> DataFrame:
     """Distinct header layouts per dataset with their request ranges and the layout count."""
     ok = payloads.where(ok_body()).select(
-        "dataset", "request_id", F.regexp_extract("body", r"^([^\n]*)", 1).alias("header_line"))
+        "dataset", "request_id", F.regexp_extract("body", r"^([^\r\n]*)", 1).alias("header_line"))
     g = ok.groupBy("dataset", "header_line").agg(
         F.count(F.lit(1)).alias("responses"),
         F.min("request_id").alias("first_request"), F.max("request_id").alias("last_request"))

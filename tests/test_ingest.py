@@ -162,3 +162,9 @@ def test_whole_number(spark, text, expected):
 ])
 def test_instant(spark, text, expected):
     assert spark.createDataFrame([(text,)], "s string").select(instant("s")).first()[0] == expected
+
+
+def test_listing_skips_non_integer_keys(spark):
+    body = "session_key,x\n9000.0,a\n9000.5,b\nabc,c\n,d\n 9002 ,e\n"
+    p = payloads(spark, [(1, "sessions", None, 200, body)])
+    assert sorted(r.session_key for r in discover_sessions(p, 2025).collect()) == [9000, 9002]

@@ -122,3 +122,9 @@ def test_union_by_name_fills_missing(spark):
     out = union_by_name([a, b, a], columns=["k", "v", "w"])
     assert out.columns == ["k", "v", "w", "extra"]
     assert _sorted(out.collect()) == _sorted([(1, "x", None, None), (2, "y", None, True), (1, "x", None, None)])
+
+
+def test_empty_export_without_earlier_one_reads_empty(spark, scratch):
+    df = spark.createDataFrame(RC_ROWS, RC_SCHEMA).where("false")
+    back = export_dataset_csv(spark, df, str(scratch / "never"))
+    assert back.count() == 0 and back.schema == df.schema
