@@ -339,3 +339,13 @@ def stream_locations_dedup(spark: SparkSession, root: str, workdir: str | None =
     source = streams.file_stream(spark, root, schema, glob="locations.parquet")
     streams.run_to_end(streams.locations_dedup_query(source, target, checkpoint))
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+
+
+# Strategy and lap-by-lap gaps -------------------------------------------------------------
+
+def stint_strategy(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.stint_strategy(load(spark, root, "stints"))
+
+
+def lap_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return laps_plans.lap_gaps(load(spark, root, "laps"), load(spark, root, "intervals"))

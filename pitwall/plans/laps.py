@@ -234,3 +234,31 @@ def entry_summary(laps: DataFrame, stints: DataFrame, pit: DataFrame, positions:
 
 def typed_dated_positions(positions: DataFrame) -> DataFrame:
     return positions.select(*ENTRY, instant("date").alias("date"), F.col("position").cast("int"))
+
+
+def stint_strategy(stints: DataFrame) -> DataFrame:
+    """Tyre strategy per entry: compounds in stint order, stints, stops and distinct compounds.
+
+    Stints are de-duplicated per (entry, stint_number) first, so the list holds
+    at most one element per stint of the car (a handful per session).
+    """
+    s = distinct_stints(stints)
+    g = s.groupBy(*ENTRY).agg(
+        F.array_sort(F.collect_list(F.struct("stint_number", "compound"))).alias("seq"),
+        F.count(F.lit(1)).alias("stints"),
+        F.count_distinct("compound").alias("distinct_compounds"))
+    return g.select(*ENTRY, F.transform("seq", lambda x: x["compound"]).alias("compounds"),
+                    "stints", (F.col("stints") - 1).alias("pit_stops"), "distinct_compounds")
+
+
+def lap_gaps(laps: DataFrame, intervals: DataFrame, bucket_seconds: int = 900) -> DataFrame:
+    """Each lap with the car's latest gap reading (to the leader and to the car ahead) at its start."""
+    from pitwall.functions import gap_seconds
+
+    l = distinct_laps(laps).select(*LAP_KEY, "date_start")
+    i = intervals.select(*ENTRY, instant("date").alias("date"), "gap_to_leader", "interval")
+    j = asof_join(l, i, ENTRY, "date_start", "date", ["gap_to_leader", "interval"],
+                  ties=[asc("gap_to_leader"), asc("interval")], prefix="g_", bucket_seconds=bucket_seconds)
+    return j.select(*LAP_KEY, F.col("g_date").alias("reading_date"),
+                    F.col("g_gap_to_leader").alias("gap_text"), gap_seconds("g_gap_to_leader").alias("gap_seconds"),
+                    F.col("g_interval").alias("interval_text"), gap_seconds("g_interval").alias("interval_seconds"))

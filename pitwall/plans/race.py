@@ -83,7 +83,7 @@ def distinct_positions(positions: DataFrame) -> DataFrame:
     return p.groupBy(*ENTRY).agg(F.count_distinct("position").alias("distinct_positions"))
 
 
-def position_changes(positions: DataFrame, bucket_seconds: int = 900) -> DataFrame:
+def position_changes(positions: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Times each entry's position changed between neighbouring records in time order."""
     p = (typed_positions(positions).where(F.col("date").isNotNull() & F.col("position").isNotNull()))
     seq = with_previous(p, ENTRY, "date", ["position"], order=["position"],

@@ -37,7 +37,7 @@ def on_track_samples(locations: DataFrame) -> DataFrame:
             .withColumn("date", instant("date")).where(F.col("date").isNotNull()))
 
 
-def distance_travelled(locations: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+def distance_travelled(locations: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """3-D distance each car covered per session, summed between consecutive samples."""
     s = on_track_samples(locations)
     seq = with_previous(s, ENTRY, "date", ["x", "y", "z"], order=["x", "y", "z"],
@@ -62,7 +62,7 @@ def _gaps(locations: DataFrame, bucket_seconds: int) -> DataFrame:
         *ENTRY, seconds_between("date", "prev_date").alias("gap"))
 
 
-def telemetry_coverage(locations: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+def telemetry_coverage(locations: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Rows, distinct samples, re-sent rows, time span and longest gap per entry."""
     per_sample = locations.select(*SAMPLE).groupBy(*SAMPLE).agg(F.count(F.lit(1)).alias("n"))
     g = (per_sample.withColumn("t", instant("date")).groupBy(*ENTRY).agg(
@@ -75,7 +75,7 @@ def telemetry_coverage(locations: DataFrame, bucket_seconds: int = 300) -> DataF
 
 
 def sample_interval_quantiles(locations: DataFrame, accuracy: int = 10_000,
-                              bucket_seconds: int = 300) -> DataFrame:
+                              bucket_seconds: int = 60) -> DataFrame:
     """Median and 99th percentile (approximate) and exact maximum of the gaps between samples."""
     g = _gaps(locations, bucket_seconds).groupBy(*ENTRY).agg(
         F.count(F.lit(1)).alias("gaps"),
