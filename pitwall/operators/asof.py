@@ -91,8 +91,11 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
                .withColumn("__rank", F.row_number().over(Window.partitionBy(*by, _BUCKET).orderBy(*edge)))
                .where(F.col("__rank") == 1)
                .select(*by, _BUCKET, _MATCH, F.lit(0).alias(_SIDE)))
-    wanted = (matched.where(F.col(_FOUND).isNull() & F.col(_BUCKET).isNotNull())
-              .select(*by, _BUCKET).distinct()
+    # Buckets that may need a carried match: every bucket holding left rows,
+    # taken from the left input (small after de-duplication) rather than from
+    # the windowed union, so the union is computed only once.
+    wanted = (l.select(*by, time_bucket(F.col(_TIME), bucket_seconds).alias(_BUCKET))
+              .where(F.col(_BUCKET).isNotNull()).distinct()
               .withColumn(_MATCH, F.lit(None).cast(match_type)).withColumn(_SIDE, F.lit(1)))
     # A bucket's own summary lies on the wrong side of an unmatched row, so the
     # frame must exclude it: the wanted row sorts before it (backward) or after
@@ -109,8 +112,20 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
                .where(F.col(_SIDE) == 1).select(*by, _BUCKET, _CARRY))
 
     best = F.when(F.col(_TIME).isNotNull(), F.coalesce(F.col(_FOUND), F.col(_CARRY)))
-    joined = matched.join(carried, on=[*by, _BUCKET], how="left")
+    joined = null_safe_left_join(matched, carried, [*by, _BUCKET])
     return joined.select(
         *[F.col(_LEFT)[c].alias(c) for c in left.columns],
         *[best[n].alias(o) for n, o in zip(names, out_names)],
     )
+
+
+def null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on `keys` with NULL-safe equality, keeping the left key columns only.
+
+    NULL-safe keys stop Spark from inferring NOT NULL filters on one branch
+    only, so identical sub-plans on both sides can share one exchange.
+    """
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return left.join(renamed, cond, "left").drop(*[f"__r_{k}" for k in keys])

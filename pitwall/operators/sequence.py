@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.asof import time_bucket
+from pitwall.operators.asof import null_safe_left_join, time_bucket
 
 _BUCKET = "__seq_bucket"
 _POS = "__seq_pos"
@@ -48,7 +48,7 @@ def with_previous(df: DataFrame, by: Sequence[str], time: str, columns: Sequence
     carry = last_rows.withColumn(
         _CARRY, F.lag(_LAST).over(Window.partitionBy(*by).orderBy(_BUCKET))).select(*by, _BUCKET, _CARRY)
 
-    joined = staged.join(carry, on=[*by, _BUCKET], how="left")
+    joined = null_safe_left_join(staged, carry, [*by, _BUCKET])
     prev = F.when(F.col(_POS) == 1, F.col(_CARRY)).otherwise(F.col(_PREV))
     out = joined.select(*df.columns, prev.alias("__seq_prev_row"))
     return out.select(*df.columns, *[F.col("__seq_prev_row")[c].alias(prefix + c) for c in [time, *columns]
