@@ -202,7 +202,7 @@ def _patch_rows(drivers: DataFrame, patch_cars: Sequence[int]) -> DataFrame:
     d = typed_drivers(drivers).select(*DRIVER_COLUMNS)
     cars = [int(c) for c in patch_cars]
     if not cars:
-        return d.limit(0).select("driver_number", F.lit(True).alias("patched"),
+        return d.where(F.lit(False)).select("driver_number", F.lit(True).alias("patched"),
                                  F.col("full_name").alias("patch_full_name"),
                                  F.col("team_name").alias("patch_team_name"))
     wanted = d.where(F.col("driver_number").isin(cars))
