@@ -28,6 +28,26 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a job reading about `input_bytes`.
+
+    Scan splits and shuffle partitions aim at `partition_bytes` each, so a task's
+    share fits executor memory; AQE starts from that many shuffle partitions,
+    merges small ones and splits skewed ones at run time.
+    """
+    partitions = max(200, min(100_000, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        # Python tasks (CSV body parsing, HTTP fetch) hand Arrow batches of this many rows.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    }
+
+
 def build_session(app_name: str = "pitwall", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or return the active session with the package defaults applied."""
