@@ -1,7 +1,7 @@
 -- Pairs of cars within 20 units horizontally in the same whole UTC second.
 WITH s AS (
   SELECT meeting_key, session_key, driver_number, x, y,
-         epoch(date_trunc('second', try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC')) AS sec
+         epoch(date_trunc('second', coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC')) AS sec
   FROM (SELECT DISTINCT meeting_key, session_key, driver_number, date, x, y, z FROM locations
         WHERE NOT (x = 0 AND y = 0 AND z = 0))),
 k AS (SELECT * FROM s WHERE sec IS NOT NULL),

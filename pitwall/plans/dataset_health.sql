@@ -12,42 +12,42 @@ FROM stints
 UNION ALL
 SELECT 'positions', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM positions)),
        count(*) FILTER (WHERE date IS NULL OR date = ''),
-       count(*) FILTER (WHERE date <> '' AND try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) IS NULL),
+       count(*) FILTER (WHERE date <> '' AND coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) IS NULL),
        count(*) FILTER (WHERE session_key IS NULL OR session_key NOT IN (SELECT session_key FROM listed))
 FROM positions
 UNION ALL
 SELECT 'laps', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM laps)),
        count(*) FILTER (WHERE date_start IS NULL OR date_start = ''),
-       count(*) FILTER (WHERE date_start <> '' AND try_strptime(date_start, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) IS NULL),
+       count(*) FILTER (WHERE date_start <> '' AND coalesce(try_strptime(date_start, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date_start, '%Y-%m-%dT%H:%M:%S%z')) IS NULL),
        count(*) FILTER (WHERE session_key IS NULL OR session_key NOT IN (SELECT session_key FROM listed))
 FROM laps
 UNION ALL
 SELECT 'pit', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM pit)),
        count(*) FILTER (WHERE date IS NULL OR date = ''),
-       count(*) FILTER (WHERE date <> '' AND try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) IS NULL),
+       count(*) FILTER (WHERE date <> '' AND coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) IS NULL),
        count(*) FILTER (WHERE session_key IS NULL OR session_key NOT IN (SELECT session_key FROM listed))
 FROM pit
 UNION ALL
 SELECT 'race_control', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM race_control)),
        count(*) FILTER (WHERE date IS NULL OR date = ''),
-       count(*) FILTER (WHERE date <> '' AND try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) IS NULL),
+       count(*) FILTER (WHERE date <> '' AND coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) IS NULL),
        count(*) FILTER (WHERE session_key IS NULL OR session_key NOT IN (SELECT session_key FROM listed))
 FROM race_control
 UNION ALL
 SELECT 'weather', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM weather)),
        count(*) FILTER (WHERE date IS NULL OR date = ''),
-       count(*) FILTER (WHERE date <> '' AND try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) IS NULL),
+       count(*) FILTER (WHERE date <> '' AND coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) IS NULL),
        count(*) FILTER (WHERE session_key IS NULL OR session_key NOT IN (SELECT session_key FROM listed))
 FROM weather
 UNION ALL
 SELECT 'intervals', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM intervals)),
        count(*) FILTER (WHERE date IS NULL OR date = ''),
-       count(*) FILTER (WHERE date <> '' AND try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) IS NULL),
+       count(*) FILTER (WHERE date <> '' AND coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) IS NULL),
        count(*) FILTER (WHERE session_key IS NULL OR session_key NOT IN (SELECT session_key FROM listed))
 FROM intervals
 UNION ALL
 SELECT 'locations', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM locations)),
        count(*) FILTER (WHERE date IS NULL OR date = ''),
-       count(*) FILTER (WHERE date <> '' AND try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) IS NULL),
+       count(*) FILTER (WHERE date <> '' AND coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) IS NULL),
        count(*) FILTER (WHERE session_key IS NULL OR session_key NOT IN (SELECT session_key FROM listed))
 FROM locations

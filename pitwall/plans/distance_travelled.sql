@@ -1,7 +1,7 @@
 -- 3-D distance between consecutive on-track samples per entry.
 WITH s AS (
   SELECT meeting_key, session_key, driver_number, x, y, z,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS d
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS d
   FROM (SELECT DISTINCT meeting_key, session_key, driver_number, date, x, y, z FROM locations)
   WHERE NOT (x = 0 AND y = 0 AND z = 0)),
 k AS (SELECT * FROM s WHERE d IS NOT NULL),

@@ -12,7 +12,7 @@ pt AS (SELECT meeting_key, session_key, driver_number, count(*) AS pit_stops
        FROM (SELECT DISTINCT * FROM pit) GROUP BY ALL),
 p AS (
   SELECT meeting_key, session_key, driver_number, position,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS d
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS d
   FROM positions),
 fp AS (
   SELECT meeting_key, session_key, driver_number, position AS final_position FROM (

@@ -1,7 +1,7 @@
 -- Last recorded gap to the leader per entry, as seconds or laps behind.
 WITH i AS (
   SELECT meeting_key, session_key, driver_number, gap_to_leader,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS d
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS d
   FROM intervals),
 last AS (
   SELECT * FROM (

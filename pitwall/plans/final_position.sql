@@ -1,7 +1,7 @@
 -- Latest-dated position row per entry; NULL dates last, ties to the lowest position.
 WITH p AS (
   SELECT meeting_key, session_key, driver_number,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS date,
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS date,
          position
   FROM positions),
 ranked AS (

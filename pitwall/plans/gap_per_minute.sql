@@ -1,7 +1,7 @@
 -- Gap to the leader in effect at each whole UTC minute of an entry's span.
 WITH i AS (
   SELECT meeting_key, session_key, driver_number, gap_to_leader,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS d
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS d
   FROM intervals),
 r AS (SELECT * FROM i WHERE d IS NOT NULL),
 span AS (

@@ -1,11 +1,11 @@
 -- Each lap with the latest gap reading of its car at or before the lap's start.
 WITH l AS (
   SELECT meeting_key, session_key, driver_number, lap_number,
-         try_strptime(date_start, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS t
+         coalesce(try_strptime(date_start, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date_start, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS t
   FROM (SELECT DISTINCT ON (meeting_key, session_key, driver_number, lap_number) * FROM laps)),
 i AS (
   SELECT meeting_key, session_key, driver_number, gap_to_leader, "interval",
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS d
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS d
   FROM intervals),
 m AS (
   SELECT l.meeting_key, l.session_key, l.driver_number, l.lap_number, i.d, i.gap_to_leader, i."interval",

@@ -215,9 +215,11 @@ def entry_summary(laps: DataFrame, stints: DataFrame, pit: DataFrame, positions:
     l = conform(laps, DATASET_SCHEMAS["laps"])
     s = conform(stints, DATASET_SCHEMAS["stints"])
     p = pit.distinct()
-    pos = typed_dated_positions(positions).where(F.col("date").isNotNull())
-    pos_key = F.struct(F.lit(True).alias("dated"), F.col("date"),
-                       F.col("position").isNotNull().alias("placed"), (-F.col("position")).alias("neg"))
+    pos = typed_dated_positions(positions)
+    # Rows without a readable date still make the entry appear, but never set its position.
+    pos_key = F.when(F.col("date").isNotNull(), F.struct(
+        F.lit(True).alias("dated"), F.col("date"),
+        F.col("position").isNotNull().alias("placed"), (-F.col("position")).alias("neg")))
     allrows = (part(l, lap_number=F.col("lap_number"), lap_duration=F.col("lap_duration"))
                .unionByName(part(s, stint_number=F.col("stint_number")))
                .unionByName(part(p, pit_row=F.lit(1)))

@@ -1,10 +1,10 @@
 -- Each lap with the session's latest weather reading at or before the lap's start.
 WITH l AS (
   SELECT meeting_key, session_key, driver_number, lap_number, lap_duration,
-         try_strptime(date_start, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS t
+         coalesce(try_strptime(date_start, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date_start, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS t
   FROM (SELECT DISTINCT ON (meeting_key, session_key, driver_number, lap_number) * FROM laps)),
 w AS (
-  SELECT *, try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS wd
+  SELECT *, coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS wd
   FROM weather),
 m AS (
   SELECT l.meeting_key, l.session_key, l.driver_number, l.lap_number, l.lap_duration,

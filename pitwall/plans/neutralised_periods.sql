@@ -1,7 +1,7 @@
 -- SC and VSC periods: each start with the earliest later end of the same kind and session.
 WITH rc AS (
   SELECT meeting_key, session_key, upper(message) AS msg,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS t
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS t
   FROM (SELECT DISTINCT * FROM race_control)),
 r AS (SELECT * FROM rc WHERE t IS NOT NULL),
 starts AS (

@@ -1,13 +1,13 @@
 -- Position just before (at or before) and just after (strictly after) each distinct pit visit.
 WITH p AS (
   SELECT DISTINCT meeting_key, session_key, driver_number, CAST(lap_number AS INTEGER) AS lap_number,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS pit_date,
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS pit_date,
          pit_duration, date AS raw_date
   FROM pit),
 pp AS (SELECT * FROM p WHERE pit_date IS NOT NULL),
 pos AS (
   SELECT meeting_key, session_key, driver_number, position,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS d
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS d
   FROM positions WHERE position IS NOT NULL),
 b AS (
   SELECT pp.*, (SELECT position FROM pos

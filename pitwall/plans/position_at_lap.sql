@@ -1,11 +1,11 @@
 -- Each lap with the car's latest running position at or before the lap's start.
 WITH l AS (
   SELECT meeting_key, session_key, driver_number, lap_number,
-         try_strptime(date_start, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS t
+         coalesce(try_strptime(date_start, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date_start, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS t
   FROM (SELECT DISTINCT ON (meeting_key, session_key, driver_number, lap_number) * FROM laps)),
 p AS (
   SELECT meeting_key, session_key, driver_number, position,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS pd
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS pd
   FROM positions WHERE position IS NOT NULL),
 m AS (
   SELECT l.meeting_key, l.session_key, l.driver_number, l.lap_number, p.position, p.pd,

@@ -1,7 +1,7 @@
 -- Position changes between neighbouring dated records, in (date, position) order.
 WITH p AS (
   SELECT meeting_key, session_key, driver_number,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS date,
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS date,
          position
   FROM positions),
 kept AS (SELECT * FROM p WHERE date IS NOT NULL AND position IS NOT NULL),

@@ -13,7 +13,7 @@ last_stint AS (
     FROM st) WHERE rn = 1),
 pos AS (
   SELECT meeting_key, session_key, driver_number,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS date,
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS date,
          position
   FROM positions WHERE session_key IN (SELECT session_key FROM chosen)),
 latest AS (

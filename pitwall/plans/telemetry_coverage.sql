@@ -1,15 +1,15 @@
 -- Rows, distinct samples, re-sent rows, time span and longest gap per entry.
 WITH base AS (
   SELECT meeting_key, session_key, driver_number, count(*) AS n_rows,
-         min(try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC') AS first_sample,
-         max(try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC') AS last_sample
+         min(coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC') AS first_sample,
+         max(coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC') AS last_sample
   FROM locations GROUP BY ALL),
 dist AS (
   SELECT meeting_key, session_key, driver_number, count(*) AS samples
   FROM (SELECT DISTINCT meeting_key, session_key, driver_number, date, x, y, z FROM locations) GROUP BY ALL),
 dates AS (
   SELECT DISTINCT meeting_key, session_key, driver_number,
-         try_strptime(date, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z']) AT TIME ZONE 'UTC' AS d
+         coalesce(try_strptime(date, '%Y-%m-%dT%H:%M:%S.%f%z'), try_strptime(date, '%Y-%m-%dT%H:%M:%S%z')) AT TIME ZONE 'UTC' AS d
   FROM locations),
 gaps AS (
   SELECT meeting_key, session_key, driver_number,
