@@ -66,7 +66,7 @@ def type_records(records: DataFrame, dataset: str, keep: Sequence[str] = ()) ->
                           *passed)
 
 
-def contract_columns(dataset: str) -> list[str]:
+def declared_columns(dataset: str) -> list[str]:
     """Columns a dataset's stored table is read back with (undeclared ones dropped)."""
     if dataset in KEY_ONLY_DATASETS:
         return ["meeting_key", "session_key", "fields"]
@@ -178,7 +178,7 @@ class SeasonIngest:
     def stored(self, dataset: str) -> DataFrame:
         """The year's rows of a stored dataset table with its declared columns."""
         return (self.spark.read.parquet(self.path("tables", dataset))
-                .where(F.col(SEASON) == self.year).select(*contract_columns(dataset)))
+                .where(F.col(SEASON) == self.year).select(*declared_columns(dataset)))
 
     # Whole run -----------------------------------------------------------------------------
     def run(self, datasets: Sequence[str] = DATASETS, resume: bool = False) -> DataFrame:
