@@ -349,3 +349,7 @@ def stint_strategy(spark: SparkSession, root: str) -> DataFrame:
 
 def lap_gaps(spark: SparkSession, root: str) -> DataFrame:
     return laps_plans.lap_gaps(load(spark, root, "laps"), load(spark, root, "intervals"))
+
+
+def position_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    return events.position_per_minute(load(spark, root, "positions"))

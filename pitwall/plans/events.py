@@ -121,16 +121,34 @@ def following_distance(intervals: DataFrame, within: float = 1.0) -> DataFrame:
                     "min_interval")
 
 
-def gap_per_minute(intervals: DataFrame, bucket_seconds: int = 900) -> DataFrame:
-    """Gap to the leader in effect at every whole UTC minute of each entry's time span."""
-    i = intervals.select(*ENTRY, instant("date").alias("date"), "gap_to_leader").where(
-        F.col("date").isNotNull())
-    span = i.groupBy(*ENTRY).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+def minute_grid(readings: DataFrame, time_col: str = "date") -> DataFrame:
+    """Every whole UTC minute between each entry's first and last reading (inclusive).
+
+    The grid of one entry is bounded by its session's length in minutes.
+    """
+    span = readings.groupBy(*ENTRY).agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"))
     start = F.date_trunc("minute", "first")
     start = F.when(start < F.col("first"), start + F.expr("INTERVAL 1 MINUTE")).otherwise(start)
     stop = F.date_trunc("minute", "last")
-    grid = (span.select(*ENTRY, start.alias("m0"), stop.alias("m1")).where(F.col("m0") <= F.col("m1"))
+    return (span.select(*ENTRY, start.alias("m0"), stop.alias("m1")).where(F.col("m0") <= F.col("m1"))
             .select(*ENTRY, F.explode(F.sequence("m0", "m1", F.expr("INTERVAL 1 MINUTE"))).alias("minute")))
+
+
+def position_per_minute(positions: DataFrame, bucket_seconds: int = 900) -> DataFrame:
+    """Running position in effect at every whole UTC minute of each entry's dated positions."""
+    p = (positions.select(*ENTRY, instant("date").alias("date"), F.col("position").cast("int"))
+         .where(F.col("date").isNotNull() & F.col("position").isNotNull()))
+    j = asof_join(minute_grid(p), p, ENTRY, "minute", "date", ["position"], ties=[asc("position")],
+                  prefix="r_", bucket_seconds=bucket_seconds)
+    return j.select(*ENTRY, "minute", F.col("r_position").alias("position"),
+                    F.col("r_date").alias("reading_date"))
+
+
+def gap_per_minute(intervals: DataFrame, bucket_seconds: int = 900) -> DataFrame:
+    """Gap to the leader in effect at every whole UTC minute of each entry's time span."""
+    i = intervals.select(*ENTRY, instant("date").alias("date"), "gap_to_leader").where(
+        F.col("date").isNotNull())
+    grid = minute_grid(i)
     j = asof_join(grid, i, ENTRY, "minute", "date", ["gap_to_leader"], ties=[asc("gap_to_leader")],
                   prefix="r_", bucket_seconds=bucket_seconds)
     return j.select(*ENTRY, "minute", F.col("r_gap_to_leader").alias("gap_text"),

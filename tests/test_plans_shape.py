@@ -15,7 +15,8 @@ PURE = [
     "team_session_pace", "speed_trap_ranking", "stint_lap_pace", "compound_usage", "tyre_degradation",
     "stint_strategy", "laps_with_weather", "position_at_lap", "lap_gaps", "entry_summary", "pit_stop_summary",
     "pit_stop_position_loss", "weather_summary", "race_control_summary", "track_limit_deletions",
-    "neutralised_periods", "final_intervals", "following_distance", "gap_per_minute", "distance_travelled",
+    "neutralised_periods", "final_intervals", "following_distance", "gap_per_minute", "position_per_minute",
+    "distance_travelled",
     "telemetry_coverage", "sample_interval_quantiles", "track_occupancy_grid", "close_encounters",
     "dataset_health", "fetch_failures", "payload_schema_drift",
 ]
