@@ -43,8 +43,8 @@ def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) ->
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
-        # Python tasks (CSV body parsing, HTTP fetch) hand Arrow batches of this many rows.
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+        # Python tasks (CSV body parsing, HTTP fetch) receive Arrow batches of at most this size.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     }
 
 

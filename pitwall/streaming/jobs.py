@@ -8,10 +8,11 @@
   track-wide flag.  Re-sent rows are dropped by streaming de-duplication
   before the aggregation.
 * `locations_dedup_query`: appends each distinct location sample exactly once
-  to a session-partitioned table.  The table itself is the memory of what was
-  stored: every micro-batch is de-duplicated and anti-joined with the stored
-  rows of the sessions it touches, so the job keeps no unbounded state and a
-  replayed batch writes nothing twice.
+  to a table partitioned by session and hour of the sample's date text.  The
+  table itself is the memory of what was stored: every micro-batch is
+  de-duplicated and anti-joined with the stored rows of the (session, hour)
+  partitions it touches only, so the job keeps no unbounded state, a batch
+  reads a bounded slice of the table, and a replayed batch writes nothing twice.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall.functions import instant
 from pitwall.plans import ENTRY, SESSION
@@ -74,25 +75,32 @@ def locations_dedup_query(locations: DataFrame, target: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Start the exactly-once location ingest into the session-partitioned table `target`."""
     cols = ["meeting_key", "session_key", "driver_number", "date", "x", "y", "z"]
+    parts = ["session_key", SAMPLE_HOUR]
     spark = locations.sparkSession
+    stored_schema = StructType(locations.select(*cols).schema.fields + [StructField(SAMPLE_HOUR, StringType())])
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*cols).dropDuplicates()
+        rows = (batch.select(*cols).dropDuplicates()
+                .withColumn(SAMPLE_HOUR, F.coalesce(F.substring("date", 1, 13), F.lit("none"))))
         try:
-            stored = spark.read.parquet(target).select(*cols)
+            stored = spark.read.schema(stored_schema).parquet(target).select(*cols, SAMPLE_HOUR)
         except Exception:
             stored = None
         if stored is not None:
-            touched = rows.select("session_key").distinct()
-            seen = stored.join(touched, "session_key", "left_semi")
-            cond = [rows[c].eqNullSafe(seen[c]) for c in cols]
+            # Only the touched partitions are read (dynamic partition pruning).
+            touched = rows.select(*parts).distinct()
+            seen = stored.join(touched, parts, "left_semi")
+            cond = [rows[c].eqNullSafe(seen[c]) for c in cols + [SAMPLE_HOUR]]
             rows = rows.join(seen, cond, "left_anti")
-        rows.write.mode("append").partitionBy("session_key").parquet(target)
+        rows.write.mode("append").partitionBy(*parts).parquet(target)
 
     return (locations.writeStream.foreachBatch(append_new)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
+SAMPLE_HOUR = "sample_hour"
+
+
 def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for a stream started with an `availableNow` trigger to drain its input."""
     query.awaitTermination(timeout_seconds)
