@@ -181,19 +181,29 @@ class SeasonIngest:
                 .where(F.col(SEASON) == self.year).select(*declared_columns(dataset)))
 
     # Whole run -----------------------------------------------------------------------------
-    def run(self, datasets: Sequence[str] = DATASETS, resume: bool = False) -> DataFrame:
+    def run(self, datasets: Sequence[str] = DATASETS, resume: bool = False,
+            wave_size: int | None = None) -> DataFrame:
+        """Ingest `datasets`; `resume` skips slices a stopped run recorded as finished.
+
+        Slices are staged in waves of `wave_size` datasets (all at once by
+        default); each wave is recorded when it commits, so a stop loses at
+        most the wave in flight.
+        """
         requested = list(dict.fromkeys(datasets))
         known = [d for d in requested if d in DATASETS]
         keys = self.read_listing()
         listed = keys.count()
         if listed and known:
-            names = F.explode(F.array(*[F.lit(d) for d in known])).alias("dataset")
-            todo = keys.select(names, "session_key")
-            if resume:
-                finished = self.manifest().where("ok").select("dataset", "session_key")
-                todo = todo.join(finished, ["dataset", "session_key"], "left_anti")
-            if not (resume and todo.isEmpty()):
-                self.stage(known, todo, resume)
+            step = wave_size or len(known)
+            for first in range(0, len(known), step):
+                wave = known[first:first + step]
+                names = F.explode(F.array(*[F.lit(d) for d in wave])).alias("dataset")
+                todo = keys.select(names, "session_key")
+                if resume:
+                    finished = self.manifest().where("ok").select("dataset", "session_key")
+                    todo = todo.join(finished, ["dataset", "session_key"], "left_anti")
+                if not (resume and todo.isEmpty()):
+                    self.stage(wave, todo, resume)
             got = {r["dataset"]: r["rows"] for r in self.manifest().where(F.col("dataset").isin(known))
                    .groupBy("dataset").agg(F.sum("rows").alias("rows")).collect()}
             # Datasets publish independently; a few concurrent jobs keep the
@@ -230,9 +240,10 @@ def _text_safe(df: DataFrame) -> DataFrame:
 
 
 def ingest_season(spark: SparkSession, payloads: DataFrame, warehouse: str, year: int = 2025,
-                  datasets: Sequence[str] = DATASETS, resume: bool = False) -> DataFrame:
+                  datasets: Sequence[str] = DATASETS, resume: bool = False,
+                  wave_size: int | None = None) -> DataFrame:
     """Run (or resume) a season ingest and return its report."""
-    return SeasonIngest(spark, payloads, warehouse, year).run(datasets, resume=resume)
+    return SeasonIngest(spark, payloads, warehouse, year).run(datasets, resume=resume, wave_size=wave_size)
 
 
 def ingest_dataset(spark: SparkSession, payloads: DataFrame, warehouse: str, dataset: str,

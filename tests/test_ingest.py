@@ -168,3 +168,14 @@ def test_listing_skips_non_integer_keys(spark):
     body = "session_key,x\n9000.0,a\n9000.5,b\nabc,c\n,d\n 9002 ,e\n"
     p = payloads(spark, [(1, "sessions", None, 200, body)])
     assert sorted(r.session_key for r in discover_sessions(p, 2025).collect()) == [9000, 9002]
+
+
+def test_waves_give_the_same_tables(spark, scratch):
+    p = payloads(spark, base_rows())
+    names = ["stints", "race_control", "pit"]
+    one = ingest_season(spark, p, str(scratch / "one"), 2025, names).collect()
+    waves = ingest_season(spark, p, str(scratch / "waves"), 2025, names, wave_size=1).collect()
+    assert sorted(one) == sorted(waves)
+    a = SeasonIngest(spark, p, str(scratch / "one"), 2025).stored("stints").collect()
+    b = SeasonIngest(spark, p, str(scratch / "waves"), 2025).stored("stints").collect()
+    assert sorted(map(str, a)) == sorted(map(str, b))
