@@ -5,6 +5,7 @@ with two numbers and two teams, tied timestamps, NULL and unreadable dates,
 safety-car periods, track-limit messages, garage samples and close cars.
 """
 
+import datetime as dt
 from pathlib import Path
 
 import pyarrow as pa
@@ -135,6 +136,17 @@ TABLES = {
          (1, 10, 40, ts(2), 80.0, 81.0, 5.0), (1, 10, 40, "bad", 1.0, 1.0, 1.0), (1, 10, 40, ts(9), -150.0, -1.0, 2.0),
          (99, 10, 1, ts(3), 5.0, 5.0, 5.0)],
     ),
+    "api_payloads": (
+        [("request_id", I64), ("dataset", S), ("year", I32), ("session_key", I64),
+         ("requested_at", pa.timestamp("us", tz="UTC")), ("status", I32), ("body", S)],
+        [(1, "sessions", 2025, None, dt.datetime(2025, 11, 28, 0, 0, 1), 200, "session_key,meeting_key\n1,10\n3,20\n"),
+         (2, "stints", 2025, 1, dt.datetime(2025, 11, 28, 0, 0, 2), None, None),
+         (3, "stints", 2025, 1, dt.datetime(2025, 11, 28, 0, 0, 3), 200, ""),
+         (4, "stints", 2025, 3, dt.datetime(2025, 11, 28, 0, 0, 4), 200, " \n\t"),
+         (5, "pit", 2025, 3, dt.datetime(2025, 11, 28, 0, 0, 5), 502, "<html>Bad Gateway</html>"),
+         (6, "pit", 2025, 1, dt.datetime(2025, 11, 28, 0, 0, 6), 200,
+          '"session_key",meeting_key,"a,b"\r\n1,10,x\r\n')],
+    ),
 }
 
 
@@ -169,3 +181,12 @@ def test_made_up_rows_reach_every_branch(spark, made_up_root):
     assert turns == {4: [7, 12], 1: []}
     assert jobs.close_encounters(spark, root).count() > 0
     assert jobs.race_result(spark, root).count() == 3
+
+
+def test_schema_drift_reads_quoted_header(spark, made_up_root):
+    rows = {r.dataset: r for r in jobs.payload_schema_drift(spark, str(made_up_root)).collect()}
+    pit = rows["pit"]
+    assert pit.header_line == '"session_key",meeting_key,"a,b"'
+    assert pit.columns == ["session_key", "meeting_key", "a,b"]
+    assert "stints" in rows and rows["stints"].header_line == " "
+    assert sorted(r.session_key for r in jobs.discover_sessions(spark, str(made_up_root)).collect()) == [1, 3]
