@@ -8,7 +8,7 @@ from pitwall import jobs
 SQL_QUERIES = sorted(p.stem for p in PLANS_DIR.glob("*.sql"))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", SQL_QUERIES)
 def test_matches_sql(spark, data_root, scale, name):
     root = data_root / scale

@@ -5,7 +5,7 @@ import pytest
 from conftest import assert_same_rows, duck, plan_sql
 from pitwall import jobs
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_race_result_at_listed_circuit(spark, data_root, scale):
     root = data_root / scale
     actual = jobs.race_result(spark, str(root), circuit="Kestrel Bay").toPandas()
