@@ -61,3 +61,29 @@ def test_result_ignores_order_and_partitioning(spark, data_root, query, tables):
     base = query(*inputs).toPandas()
     moved = query(*[_shuffled(df, 5) for df in inputs]).toPandas()
     assert_same_rows(moved, base)
+
+
+def _scan_lines(df):
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    return [line for line in plan.splitlines() if "FileScan parquet" in line]
+
+
+def test_session_selection_reaches_the_scan(spark, data_root):
+    df = jobs.race_result(spark, str(data_root / "sf0.001"), circuit="Kestrel Bay")
+    sessions_scans = [s for s in _scan_lines(df) if "sessions.parquet" in s]
+    assert sessions_scans and all("StringContains(circuit_short_name,Kestrel Bay)" in s
+                                  and "EqualTo(session_name,Race)" in s for s in sessions_scans)
+
+
+def test_scans_read_only_needed_columns(spark, data_root):
+    df = jobs.pit_stop_summary(spark, str(data_root / "sf0.001"))
+    (scan,) = _scan_lines(df)
+    assert "pit_duration" in scan and "lap_number" in scan
+    df = jobs.speed_trap_ranking(spark, str(data_root / "sf0.001"))
+    for scan in _scan_lines(df):
+        assert "segments_sector_1" not in scan and "lap_duration" not in scan
