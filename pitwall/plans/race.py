@@ -12,7 +12,6 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions import instant
 from pitwall.operators import asc, desc, top_per_key, with_previous
 from pitwall.plans import ENTRY
 from pitwall.sources.schemas import RACE_SCHEMAS, conform
