@@ -128,3 +128,12 @@ def test_empty_export_without_earlier_one_reads_empty(spark, scratch):
     df = spark.createDataFrame(RC_ROWS, RC_SCHEMA).where("false")
     back = export_dataset_csv(spark, df, str(scratch / "never"))
     assert back.count() == 0 and back.schema == df.schema
+
+
+def test_missing_table_provider_fails_instead_of_falling_back(spark):
+    from pitwall.sinks import write_table
+
+    df = spark.createDataFrame([(1,)], "a int")
+    with pytest.raises(Exception):
+        write_table(df, "pitwall_needs_delta", provider="delta")
+    assert not spark.catalog.tableExists("pitwall_needs_delta")
