@@ -102,6 +102,15 @@ def overlaps(texts: pa.Array, items: TestItems, min_match: int, min_coverage: fl
     return found
 
 
+def _search(items: TestItems, min_match: int, min_coverage: float):
+    @F.arrow_udf("array<struct<item_id: bigint, coverage: double, longest: int>>")
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array(overlaps(texts, items, min_match, min_coverage), pa.list_(pa.struct(
+            [("item_id", pa.int64()), ("coverage", pa.float64()), ("longest", pa.int32())])))
+
+    return search
+
+
 def benchmark_overlaps(text: Column, benchmark: DataFrame, item_key: str = "item_id", item_text: str = "text",
                        min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE,
                        block_bytes: int = BLOCK_BYTES) -> Column:
@@ -119,11 +128,5 @@ def benchmark_overlaps(text: Column, benchmark: DataFrame, item_key: str = "item
         rows = benchmark.where(F.pmod(F.xxhash64(item_key, item_text), F.lit(blocks)) == block).select(
             F.col(item_key).cast("long"), item_text).collect()
         items = prepare([r[0] for r in rows], [r[1] for r in rows], min_match)
-
-        @F.arrow_udf("array<struct<item_id: bigint, coverage: double, longest: int>>")
-        def search(texts: pa.Array, items: TestItems = items) -> pa.Array:
-            return pa.array(overlaps(texts, items, min_match, min_coverage), pa.list_(pa.struct(
-                [("item_id", pa.int64()), ("coverage", pa.float64()), ("longest", pa.int32())])))
-
-        found.append(search(text))
+        found.append(_search(items, min_match, min_coverage)(text))
     return F.concat(*found)
