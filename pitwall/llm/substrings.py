@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +36,12 @@ def _positions(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _anchors(batches):
-    """(hash, doc, at, known) of the anchors of each batch.
+    """(doc, hash, at) of the anchors of each batch.
 
-    An anchor seen more than once in a batch is known to repeat. The first sighting still
-    stands for the batch under its hash; the others get a hash of their own, so that rows
-    of a very common anchor don't meet in one task.
+    An anchor seen more than once in a batch is known to repeat, which `~at` in place of
+    `at` tells. The first sighting still stands for the batch under its hash; the others get
+    a hash of their own, so that rows of a very common anchor don't meet in one task. Equal
+    values of neighbouring rows stand together, which halves the shuffle's compressed size.
     """
     for batch in batches:
         docs = batch.column("doc").to_numpy()
@@ -55,8 +57,8 @@ def _anchors(batches):
         doc, at = docs[row[picked]], at[picked]
         spread = mixed(hashes + doc.view(np.uint64) + at.astype(np.uint64) * BASE)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.where(later, spread, hashes).view(np.int64)), pa.array(doc),
-             pa.array(at.astype(np.int32)), pa.array(count[same] > 1)], ["hash", "doc", "at", "known"])
+            [pa.array(doc), pa.array(np.where(later, spread, hashes).view(np.int64)),
+             pa.array(np.where(count[same] > 1, ~at, at).astype(np.int32))], ["doc", "hash", "at"])
 
 
 def _flags(words: Words, lists: pa.Array) -> np.ndarray:
@@ -77,18 +79,23 @@ def _candidates(words: Words, anchors: np.ndarray, left: np.ndarray) -> np.ndarr
 
 
 def _windows(batches):
-    """(hash, rank, doc, at) of every window that holds a repeated anchor."""
+    """(rank, doc, hash, at) of the windows that hold a repeated anchor: each batch's earliest of a kind."""
     for batch in batches:
-        if batch.column("anchors").null_count == len(batch):
+        batch = batch.filter(pc.and_(batch.column("anchors").is_valid(), pc.invert(batch.column("copy").fill_null(False))))
+        if len(batch) == 0:
             continue
-        batch = batch.filter(batch.column("anchors").is_valid())
+        rank, doc = (batch.column(c).to_numpy() for c in ("rank", "doc"))
+        batch = batch.take(pa.array(np.lexsort((doc, rank))))
+        rank, doc = (batch.column(c).to_numpy() for c in ("rank", "doc"))
         words = split_words(batch.column("text"))
         row, at, left = _positions(words)
         starts = _candidates(words, _flags(words, batch.column("anchors")), left)
+        hashes = window_hashes(words.hashes, WINDOW)[starts] if len(starts) else np.zeros(0, np.uint64)
+        first = np.sort(np.unique(hashes, return_index=True)[1])
+        starts, hashes = starts[first], hashes[first]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(window_hashes(words.hashes, WINDOW)[starts].view(np.int64)),
-             batch.column("rank").take(pa.array(row[starts])), batch.column("doc").take(pa.array(row[starts])),
-             pa.array(at[starts].astype(np.int32))], ["hash", "rank", "doc", "at"])
+            [pa.array(rank[row[starts]]), pa.array(doc[row[starts]]), pa.array(hashes.view(np.int64)),
+             pa.array(at[starts].astype(np.int32))], ["rank", "doc", "hash", "at"])
 
 
 def _removal(batches):
@@ -97,11 +104,13 @@ def _removal(batches):
         words = split_words(batch.column("text"))
         _, _, left = _positions(words)
         starts = _candidates(words, _flags(words, batch.column("anchors")), left)
-        repeated = starts[~_flags(words, batch.column("firsts"))[starts]]
+        copy = batch.column("copy").fill_null(False).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(copy)), np.diff(words.first))
+        repeated = starts[~copy[row[starts]] & ~_flags(words, batch.column("firsts"))[starts]]
         change = np.zeros(len(left) + 1, dtype=int)
         np.add.at(change, repeated, 1)
         np.add.at(change, repeated + WINDOW, -1)
-        kept = np.cumsum(change[:-1]) == 0
+        kept = (np.cumsum(change[:-1]) == 0) & ~(copy & (np.diff(words.first) >= WINDOW))[row]
         before = np.concatenate([[0], np.cumsum(~kept)])[words.first]
         texts = [words.text(a + np.flatnonzero(kept[a:b])) for a, b in zip(words.first[:-1], words.first[1:])]
         yield pa.RecordBatch.from_arrays(
@@ -126,12 +135,20 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.xxhash64(key, text).alias("doc"), F.coalesce(F.col(key), F.lit((1 << 63) - 1)).cast("long").alias("rank"),
         F.col(text).alias("text"), F.struct(*others).alias("row"))
 
-    anchors = rows.select("doc", "text").mapInArrow(_anchors, "hash long, doc long, at int, known boolean")
+    anchors = rows.select("doc", "text").mapInArrow(_anchors, "doc long, hash long, at int")
     shared = anchors.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where(
-        F.col("known") | (F.col("times") > 1))
-    marked = rows.join(shared.groupBy("doc").agg(F.collect_set("at").alias("anchors")), "doc", "left")
-
-    windows = marked.mapInArrow(_windows, "hash long, rank long, doc long, at int")
+        "at < 0 OR times > 1").select("doc", F.when(F.col("at") < 0, F.bitwise_not("at")).otherwise(F.col("at")).alias("at"))
+    # Every window of a later copy of a whole text is known to repeat.
+    whole = rows.select("doc", "rank", F.xxhash64("text").alias("same"), F.octet_length("text").alias("size"))
+    original = whole.groupBy("same", "size").agg(F.min(F.struct("rank", "doc")).alias("first"))
+    copies = whole.join(original, ["same", "size"]).where(F.col("doc") != F.col("first.doc"))
+    facts = shared.select("doc", "at", F.lit(False).alias("copy")).union(
+        copies.select("doc", F.lit(None).cast("int"), F.lit(True)))
+    marked = rows.join(facts.groupBy("doc").agg(
+        F.collect_set("at").alias("anchors"), F.max("copy").alias("copy")), "doc", "left")
+
+    # Dealt out in the order of the texts; grouping before the shuffle would sort it away.
+    windows = marked.mapInArrow(_windows, "rank long, doc long, hash long, at int").repartition("hash")
     firsts = windows.groupBy("hash").agg(F.min(F.struct("rank", "doc", "at")).alias("first")).select("first.*")
     judged = marked.join(firsts.groupBy("doc").agg(F.collect_set("at").alias("firsts")), "doc", "left")
     row = judged.schema["row"].dataType.simpleString()
