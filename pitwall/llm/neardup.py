@@ -26,7 +26,7 @@ from pitwall.llm.storage import stored
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 #: Distinct fingerprints that a shard is meant to hold, and a leaf inside a shard.
-SHARD_SIZE = 16_384
+SHARD_SIZE = 1 << 16
 LEAF_SIZE = 768
 #: Fingerprints from which the driver plans the shards' tree.
 TREE_SAMPLE = 50_000
