@@ -102,10 +102,7 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", url: str =
     header = F.concat(F.concat_ws(END, *lines), F.lit(END + END), http)
     known.select("id", "digest", header.alias("header")).write.parquet(f"{folder}/records")
 
-    # Only the rows that hold a payload for all others keep their bytes.
-    holders = latest.select(F.col("last").alias("_last"), F.col("digest").alias("_digest"))
-    whole = rows.withColumn("digest", F.sha2("payload", 256)).join(
-        holders, (F.col("digest") == F.col("_digest")) & F.col("id").eqNullSafe(F.col("_last")), "left_semi")
-    whole.select("digest", "payload").dropDuplicates(["digest"]).write.option("compression", "zstd").parquet(
-        f"{folder}/payloads")
+    # Equal payloads are folded before the shuffle and again after it.
+    rows.select(F.sha2("payload", 256).alias("digest"), "payload").dropDuplicates(["digest"]).write.option(
+        "compression", "zstd").parquet(f"{folder}/payloads")
     return Archive(pages.sparkSession, folder)

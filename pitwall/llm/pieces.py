@@ -7,6 +7,7 @@ pipeline with the same ids. Texts are encoded in batches by the library's own th
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Iterator
@@ -25,10 +26,12 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 #: Characters whose words and ids are held at a time.
-BATCH_CHARS = 1 << 22
+BATCH_CHARS = 1 << 20
+#: Threads of the library in each task; every thread keeps memory of its own.
+THREADS = 2
 #: Words handed to a thread at a time, and words remembered before starting afresh.
-WORDS_AT_ONCE = 4096
-KNOWN_WORDS = 400_000
+WORDS_AT_ONCE = 2048
+KNOWN_WORDS = 250_000
 
 
 @dataclass
@@ -126,6 +129,7 @@ class PieceEncoder:
     """
 
     def __init__(self, model_file: bytes):
+        os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))  # read when the first batch is encoded
         model = parse_model(model_file)
         self.tokenizer = build_tokenizer(model)
         # Texts are normalised before they are split, so words come as the model wants them.
