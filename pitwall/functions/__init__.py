@@ -4,7 +4,6 @@ from pitwall.functions.casts import (
     ISO_INSTANT_PATTERN,
     instant,
     integral_number,
-    is_instant_text,
     lenient_bool,
     lenient_double,
     whole_number,
@@ -16,7 +15,6 @@ __all__ = [
     "ISO_INSTANT_PATTERN",
     "instant",
     "integral_number",
-    "is_instant_text",
     "lenient_bool",
     "lenient_double",
     "whole_number",

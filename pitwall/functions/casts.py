@@ -38,12 +38,12 @@ def instant(c) -> Column:
     `2025-07-31T17:07:33.328335+08:00` equals `2025-07-31T09:07:33.328335Z`.
     Day 30 of February, `not-a-date`, empty text and text without a zone are NULL.
     """
-    return F.try_to_timestamp(_col(c), F.lit(ISO_INSTANT_PATTERN))
-
-
-def is_instant_text(c) -> Column:
-    """True when non-empty text reads as an ISO-8601 instant with a zone."""
-    return instant(c).isNotNull()
+    text, pattern = _col(c), F.lit(ISO_INSTANT_PATTERN)
+    # Rarer forms: digits beyond microseconds are cut off, `+0800` and `+08` read as `+08:00`.
+    short = F.regexp_replace(text, r"(\.[0-9]{6})[0-9]+", "$1")
+    zoned = F.regexp_replace(F.regexp_replace(short, r"(T.*[+-][0-9]{2})$", "$1:00"),
+                             r"(T.*[+-][0-9]{2})([0-9]{2})$", "$1:$2")
+    return F.coalesce(F.try_to_timestamp(text, pattern), F.try_to_timestamp(zoned, pattern))
 
 
 def whole_number(c, data_type: DataType | str = "int") -> Column:
@@ -67,8 +67,12 @@ def integral_number(c, data_type: DataType | str = "bigint") -> Column:
 
 
 def lenient_double(c) -> Column:
-    """Decimal text to double; NULL when unreadable."""
-    return F.trim(_col(c).cast("string")).try_cast("double")
+    """Decimal text, with or without an exponent, to double; NULL when unreadable.
+
+    Type suffixes (`12.5d`) and words (`Infinity`) are not decimal text.
+    """
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def lenient_bool(c) -> Column:

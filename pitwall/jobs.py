@@ -15,6 +15,7 @@ from pitwall.plans import laps as laps_plans
 from pitwall.session import work_dir
 from pitwall.sinks import write_path
 from pitwall.sources import api
+from pitwall.sources.readers import read_stored
 from pitwall.sources.tables import load
 
 
@@ -188,13 +189,17 @@ def _warehouse(spark: SparkSession, name: str, warehouse: str | None) -> str:
 
 
 def ingest_season(spark: SparkSession, root: str, year: int = 2025, datasets=None,
-                  warehouse: str | None = None) -> DataFrame:
-    """Ingest every dataset of the season and return the per-dataset report."""
+                  warehouse: str | None = None, resume: bool = False, wave_size: int | None = None) -> DataFrame:
+    """Ingest every dataset of the season and return the per-dataset report.
+
+    Datasets are staged `wave_size` at a time (all at once unless given); `resume` continues a stopped run in the same
+    `warehouse` and repeats at most the wave in which it stopped.
+    """
     from pitwall.sources.schemas import DATASETS
 
     return ingest.ingest_season(spark, load(spark, root, "api_payloads"),
                                 _warehouse(spark, "ingest_season", warehouse), year,
-                                datasets or DATASETS)
+                                datasets or DATASETS, resume=resume, wave_size=wave_size)
 
 
 def _ingest_one(spark: SparkSession, root: str, dataset: str, year: int, warehouse: str | None) -> DataFrame:
@@ -289,7 +294,8 @@ def write_dataset_partitioned(spark: SparkSession, root: str, target: str | None
 def upsert_refetched_sessions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Store stints by session, merge the newest stints responses into it, return the table."""
     table = table or _warehouse(spark, "upsert_refetched_sessions", None)
-    storage.store_by_session(load(spark, root, "stints"), table)
+    if read_stored(spark, table) is None:
+        storage.store_by_session(load(spark, root, "stints"), table)
     return storage.upsert_refetched_sessions(spark, table, load(spark, root, "api_payloads"))
 
 

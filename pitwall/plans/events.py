@@ -124,14 +124,19 @@ def following_distance(intervals: DataFrame, within: float = 1.0) -> DataFrame:
 def minute_grid(readings: DataFrame, time_col: str = "date") -> DataFrame:
     """Every whole UTC minute between each entry's first and last reading (inclusive).
 
-    The grid of one entry is bounded by its session's length in minutes.
+    Days are listed first and minutes day by day, so a stray date far from the others makes
+    many rows but no long array.
     """
     span = readings.groupBy(*ENTRY).agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"))
     start = F.date_trunc("minute", "first")
     start = F.when(start < F.col("first"), start + F.expr("INTERVAL 1 MINUTE")).otherwise(start)
     stop = F.date_trunc("minute", "last")
+    days = F.sequence(F.date_trunc("day", "m0"), F.date_trunc("day", "m1"), F.expr("INTERVAL 1 DAY"))
+    day_end = F.col("day") + F.expr("INTERVAL 1439 MINUTE")
     return (span.select(*ENTRY, start.alias("m0"), stop.alias("m1")).where(F.col("m0") <= F.col("m1"))
-            .select(*ENTRY, F.explode(F.sequence("m0", "m1", F.expr("INTERVAL 1 MINUTE"))).alias("minute")))
+            .select(*ENTRY, "m0", "m1", F.explode(days).alias("day"))
+            .select(*ENTRY, F.explode(F.sequence(F.greatest("m0", "day"), F.least("m1", day_end),
+                                                 F.expr("INTERVAL 1 MINUTE"))).alias("minute")))
 
 
 def position_per_minute(positions: DataFrame, bucket_seconds: int = 900) -> DataFrame:

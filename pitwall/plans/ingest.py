@@ -7,10 +7,10 @@ For a year and a list of dataset names, the ingest
 3. parses successful bodies by header name on the executors and stages the
    raw records of all datasets in one job, partitioned by dataset and session,
    under `<warehouse>/staging`;
-4. records every finished slice in a manifest (`<warehouse>/slices`) only
-   after its records are committed, so a stopped run can resume: finished
-   slices are skipped, partly written ones are staged again and replace
-   what was there;
+4. records every listed slice in a manifest (`<warehouse>/slices`) only after
+   its records are committed.  A resumed run skips the slices whose newest
+   response the manifest names and whose staged records are all there, stages
+   the others again and writes the manifest anew;
 5. publishes each dataset: the year's partition of `<warehouse>/tables/<dataset>`
    is replaced with the typed records (declared columns typed leniently, other
    body columns kept in the `extra` map), a headed CSV export is written to
@@ -35,12 +35,14 @@ from pyspark.sql.types import StringType
 from pitwall.functions import integral_number, typed
 from pitwall.sinks import replace_partitions
 from pitwall.sources.api import discover_sessions, fetch_failures, latest_slices, ok_body, parse_records
-from pitwall.sources.readers import CSV_WRITE_OPTIONS
+from pitwall.sources.readers import CSV_WRITE_OPTIONS, read_stored
 from pitwall.sources.schemas import DATASET_SCHEMAS, DATASETS, KEY_ONLY_DATASETS
 
 SEASON = "season"
 REPORT_COLUMNS = ("dataset", "year", "sessions_listed", "responses_ok", "responses_failed",
                   "rows_stored", "outcome")
+REJECT_COLUMNS = "session_key bigint, request_id bigint, status int, reason string"
+REJECTS_SCHEMA = f"{REJECT_COLUMNS}, dataset string, season int"
 
 
 def type_records(records: DataFrame, dataset: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -97,10 +99,8 @@ class SeasonIngest:
 
     # Manifest ------------------------------------------------------------------------------
     def manifest(self, dataset: str | None = None) -> DataFrame:
-        path = self.path("slices")
-        try:
-            m = self.spark.read.parquet(path)
-        except Exception:
+        m = read_stored(self.spark, self.path("slices"))
+        if m is None:
             return self.spark.createDataFrame(
                 [], "session_key bigint, request_id bigint, status int, ok boolean, rows bigint, "
                     "dataset string, season int")
@@ -108,44 +108,53 @@ class SeasonIngest:
         return m.where(F.col("dataset") == dataset) if dataset else m
 
     # Staging -------------------------------------------------------------------------------
-    def stage(self, datasets: Sequence[str], todo: DataFrame, resume: bool) -> None:
-        """Parse and stage the slices in `todo` (dataset, session_key), then record them.
+    def stage(self, datasets: Sequence[str], keys: DataFrame, resume: bool) -> None:
+        """Parse and stage the newest responses of the listed keys, then record every slice.
 
-        One parse job writes every slice's records (replacing any earlier copy of
-        the same slice); the manifest entries are written after it has committed.
+        The choice of responses is stored first, so bodies are read once to choose and once
+        to parse.  One parse job writes all records (replacing any earlier copy of the same
+        slice); the manifest is written after it has committed.
         """
-        datasets = list(datasets)
-        responses = latest_slices(self.payloads, datasets, todo)
-        narrow = responses.select("dataset", "session_key", "request_id", "status", ok_body().alias("ok"))
-        records = (parse_records(responses.where(ok_body()).select(
-            "request_id", "session_key", "body"))
-            .join(narrow.select("request_id", "dataset"), "request_id")
-            .withColumn(SEASON, F.lit(self.year)))
+        names = F.explode(F.array(*[F.lit(d) for d in datasets])).alias("dataset")
+        slices = keys.select(names, "session_key")
+        chosen = latest_slices(self.payloads, list(datasets), slices).select(
+            "dataset", "session_key", "request_id", "status", ok_body().alias("ok"))
+        choice = f"{self.path('responses')}/{SEASON}={self.year}"
+        chosen.write.mode("overwrite").parquet(choice)
+        chosen = self.spark.read.schema(chosen.schema).parquet(choice)
+
+        todo = chosen.where("ok")
+        if resume:
+            todo = todo.join(self.finished(), ["dataset", "session_key", "request_id"], "left_anti")
+        bodies = self.payloads.join(todo.select("request_id"), "request_id", "left_semi")
+        records = (parse_records(bodies).join(todo.select("request_id", "dataset"), "request_id")
+                   .withColumn(SEASON, F.lit(self.year)))
         replace_partitions(records, self.path("staging"), ["dataset", SEASON, "session_key"])
 
-        # Records per finished request, counted from the committed staging data.
-        written = (self.staged_records()
-                   .join(narrow.where("ok").select("dataset", "session_key", "request_id"),
-                         ["dataset", "session_key", "request_id"], "left_semi")
-                   .groupBy("dataset", "session_key", "request_id").agg(F.count(F.lit(1)).alias("rows")))
-        entries = (todo.select("dataset", "session_key")
-                   .join(narrow, ["dataset", "session_key"], "left")
-                   .join(written, ["dataset", "session_key", "request_id"], "left")
-                   .select("session_key", "request_id", "status",
-                           F.coalesce("ok", F.lit(False)).alias("ok"),
+        entries = (slices.join(chosen, ["dataset", "session_key"], "left")
+                   .join(self.staged_counts(), ["dataset", "session_key", "request_id"], "left")
+                   .select("session_key", "request_id", "status", F.coalesce("ok", F.lit(False)).alias("ok"),
                            F.when(F.col("ok"), F.coalesce("rows", F.lit(0))).otherwise(F.lit(0))
                            .cast("long").alias("rows"),
                            "dataset", F.lit(self.year).alias(SEASON)))
-        if resume:
-            entries.write.mode("append").partitionBy("dataset", SEASON).parquet(self.path("slices"))
-        else:
-            replace_partitions(entries, self.path("slices"), ["dataset", SEASON])
+        replace_partitions(entries, self.path("slices"), ["dataset", SEASON])
+
+    def staged_counts(self) -> DataFrame:
+        """Staged records of each response, counted from the committed files."""
+        return self.staged_records().groupBy("dataset", "session_key", "request_id").agg(
+            F.count(F.lit(1)).alias("rows"))
+
+    def finished(self) -> DataFrame:
+        """Recorded slices whose records are all staged: (dataset, session_key, request_id)."""
+        keys = ["dataset", "session_key", "request_id"]
+        staged = self.staged_counts().withColumnRenamed("rows", "staged")
+        return (self.manifest().where("ok").join(staged, keys, "left")
+                .where(F.col("rows") == F.coalesce("staged", F.lit(0))).select(*keys))
 
     def staged_records(self, dataset: str | None = None) -> DataFrame:
         """Staged raw records of the year (empty when nothing was ever staged)."""
-        try:
-            staged = self.spark.read.parquet(self.path("staging"))
-        except Exception:
+        staged = read_stored(self.spark, self.path("staging"))
+        if staged is None:
             return self.spark.createDataFrame(
                 [], "request_id bigint, record int, fields map<string,string>, dataset string, "
                     "season int, session_key bigint")
@@ -173,7 +182,15 @@ class SeasonIngest:
                            F.coalesce("reason", F.when(F.col("request_id").isNull(), "missing")
                                       .otherwise("empty_body")).alias("reason"),
                            "dataset", SEASON))
+        failing = {r["dataset"] for r in failed.select("dataset").distinct().collect()}
         replace_partitions(rejects, self.path("rejects"), ["dataset", SEASON])
+        # A partition without new rows is not replaced: empty those of datasets that succeeded since.
+        earlier = read_stored(self.spark, self.path("rejects"), REJECTS_SCHEMA)
+        if earlier is not None:
+            mended = earlier.where((F.col(SEASON) == self.year) & F.col("dataset").isin(list(datasets)))
+            for name in {r["dataset"] for r in mended.select("dataset").distinct().collect()} - failing:
+                self.spark.createDataFrame([], REJECT_COLUMNS).write.mode("overwrite").parquet(
+                    f"{self.path('rejects')}/dataset={name}/{SEASON}={self.year}")
 
     def stored(self, dataset: str) -> DataFrame:
         """The year's rows of a stored dataset table with its declared columns."""
@@ -196,14 +213,7 @@ class SeasonIngest:
         if listed and known:
             step = wave_size or len(known)
             for first in range(0, len(known), step):
-                wave = known[first:first + step]
-                names = F.explode(F.array(*[F.lit(d) for d in wave])).alias("dataset")
-                todo = keys.select(names, "session_key")
-                if resume:
-                    finished = self.manifest().where("ok").select("dataset", "session_key")
-                    todo = todo.join(finished, ["dataset", "session_key"], "left_anti")
-                if not (resume and todo.isEmpty()):
-                    self.stage(wave, todo, resume)
+                self.stage(known[first:first + step], keys, resume)
             got = {r["dataset"]: r["rows"] for r in self.manifest().where(F.col("dataset").isin(known))
                    .groupBy("dataset").agg(F.sum("rows").alias("rows")).collect()}
             # Datasets publish independently; a few concurrent jobs keep the

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("text").load(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def write_dataset_partitioned(spark: SparkSession, df: DataFrame, target: str,

@@ -11,7 +11,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame
 
-from pitwall.sources.readers import CSV_WRITE_OPTIONS
+from pitwall.sources.readers import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 SINK_KINDS = ("path", "partitioned", "table")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -76,7 +76,11 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> bool:
     """
     if df.isEmpty():
         return False
-    df.write.mode(_mode(mode)).options(**CSV_WRITE_OPTIONS).csv(path)
+    options = dict(CSV_WRITE_OPTIONS)
+    if len(df.columns) == 1:
+        # A NULL alone on its line would leave the line blank, and blank lines are not read.
+        options["nullValue"] = CSV_OPTIONS["nullValue"]
+    df.write.mode(_mode(mode)).options(**options).csv(path)
     return True
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from typing import Iterator
 
 import pandas as pd
@@ -38,6 +39,7 @@ def ok_body() -> Column:
 
 
 def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)  # fields may be of any length
     out = {"request_id": [], "session_key": [], "record": [], "fields": []}
 
     def flush():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Text options that make a CSV export read back value for value: RFC 4180
@@ -49,6 +50,17 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing was ever stored there; other failures raise."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table by name, whatever its storage format."""
     return spark.read.table(name)

@@ -51,7 +51,7 @@ class HttpTransport:
         for attempt in range(self.retries + 1):
             try:
                 with urllib.request.urlopen(self.url(dataset, session_key), timeout=self.timeout_seconds) as r:
-                    return r.status, r.read().decode("utf-8", errors="replace"), None
+                    return r.status, r.read().decode("utf-8"), None
             except urllib.error.HTTPError as exc:
                 body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
                 if exc.code != 429 and exc.code < 500:
@@ -84,19 +84,19 @@ def fetch_by_key(requests: DataFrame, transport, parallelism: int = 16) -> DataF
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for rid, ds, year, key in zip(batch["request_id"], batch["dataset"], batch["year"],
                                           batch["session_key"]):
                 sk = None if pd.isna(key) else int(key)
                 at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 try:
                     status, body, error = transport.get(ds, sk)
-                except Exception as exc:  # any transport failure becomes a response row
+                except Exception as exc:  # any transport failure, undecodable bodies too, becomes a response row
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                rows.append((int(rid), ds, None if pd.isna(year) else int(year), sk, at, status, body, error))
-            yield pd.DataFrame(rows, columns=["request_id", "dataset", "year", "session_key",
-                                              "requested_at", "status", "body", "error"]).astype(
-                {"status": "Int64", "year": "Int64", "session_key": "Int64"})
+                # Each response leaves at once, so a task holds one body at a time.
+                row = (int(rid), ds, None if pd.isna(year) else int(year), sk, at, status, body, error)
+                yield pd.DataFrame([row], columns=["request_id", "dataset", "year", "session_key",
+                                                   "requested_at", "status", "body", "error"]).astype(
+                    {"status": "Int64", "year": "Int64", "session_key": "Int64"})
 
     return numbered.mapInPandas(fetch, RESPONSES_SCHEMA)
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall.functions import instant
+from pitwall.sources.readers import read_stored
 from pitwall.plans import ENTRY, SESSION
 
 
@@ -82,14 +83,11 @@ def locations_dedup_query(locations: DataFrame, target: str, checkpoint: str,
     def append_new(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.select(*cols).dropDuplicates()
                 .withColumn(SAMPLE_HOUR, F.coalesce(F.substring("date", 1, 13), F.lit("none"))))
-        try:
-            stored = spark.read.schema(stored_schema).parquet(target).select(*cols, SAMPLE_HOUR)
-        except Exception:
-            stored = None
+        stored = read_stored(spark, target, stored_schema)
         if stored is not None:
             # Only the touched partitions are read (dynamic partition pruning).
             touched = rows.select(*parts).distinct()
-            seen = stored.join(touched, parts, "left_semi")
+            seen = stored.select(*cols, SAMPLE_HOUR).join(touched, parts, "left_semi")
             cond = [rows[c].eqNullSafe(seen[c]) for c in cols + [SAMPLE_HOUR]]
             rows = rows.join(seen, cond, "left_anti")
         rows.write.mode("append").partitionBy(*parts).parquet(target)

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from pitwall.functions import instant, whole_number
+from pitwall.functions import instant, lenient_double, whole_number
 from pitwall.plans.ingest import SeasonIngest, ingest_season, type_records
 from pitwall.sources.api import discover_sessions, fetch_failures, parse_records, payload_schema_drift
 
@@ -133,9 +133,7 @@ def test_resume_equals_uninterrupted(spark, scratch):
     wh = str(scratch / "resumed")
     run = SeasonIngest(spark, p, wh, 2025)
     keys = run.read_listing()
-    from pyspark.sql import functions as F
-    stints = keys.select(F.lit("stints").alias("dataset"), "session_key")
-    run.stage(["stints"], stints, resume=False)
+    run.stage(["stints"], keys, resume=False)
     resumed = ingest_season(spark, p, wh, 2025, names, resume=True).collect()
     again = ingest_season(spark, p, wh, 2025, names, resume=True).collect()
     key = lambda r: r.dataset
@@ -158,6 +156,9 @@ def test_whole_number(spark, text, expected):
     ("2025-07-31T17:07:33.328335+08:00", dt.datetime(2025, 7, 31, 9, 7, 33, 328335)),
     ("2025-07-31T09:07:33+00:00", dt.datetime(2025, 7, 31, 9, 7, 33)),
     ("2025-07-31T09:07:33.328Z", dt.datetime(2025, 7, 31, 9, 7, 33, 328000)),
+    ("2025-07-31T09:07:33.123456789+00:00", dt.datetime(2025, 7, 31, 9, 7, 33, 123456)),
+    ("2025-07-31T17:07:33.1234567+0800", dt.datetime(2025, 7, 31, 9, 7, 33, 123456)),
+    ("2025-07-31T17:07:33+08", dt.datetime(2025, 7, 31, 9, 7, 33)),
     ("2025-02-30T10:00:00+00:00", None), ("not-a-date", None), ("", None), ("2025-07-31T09:07:33", None),
 ])
 def test_instant(spark, text, expected):
@@ -179,3 +180,68 @@ def test_waves_give_the_same_tables(spark, scratch):
     a = SeasonIngest(spark, p, str(scratch / "one"), 2025).stored("stints").collect()
     b = SeasonIngest(spark, p, str(scratch / "waves"), 2025).stored("stints").collect()
     assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("12.5", 12.5), (" -3 ", -3.0), (".5", 0.5), ("1e3", 1000.0), ("12.5d", None), ("7f", None),
+    ("Infinity", None), ("", None), (None, None),
+])
+def test_lenient_double(spark, text, expected):
+    assert spark.createDataFrame([(text,)], "s string").select(lenient_double("s")).first()[0] == expected
+
+
+def test_field_of_a_million_characters(spark):
+    body = "session_key,message\n9000," + "x" * 1_000_000 + "\n"
+    rows = parse_records(payloads(spark, [(1, "race_control", 9000, 200, body)])).collect()
+    assert len(rows[0].fields["message"]) == 1_000_000
+
+
+def contents(spark, warehouse, names):
+    """Stored rows and rejects of a season, in a comparable order."""
+    run = SeasonIngest(spark, None, warehouse, 2025)
+    rejects = spark.read.parquet(run.path("rejects")).select("dataset", "session_key", "request_id", "reason")
+    return ([sorted(map(str, run.stored(d).collect())) for d in names], sorted(map(str, rejects.collect())))
+
+
+def test_resume_after_a_stop_over_an_older_season(spark, scratch):
+    """A newer run stops between staging and manifest; the older manifest must not hide sessions."""
+    names = ["stints", "race_control"]
+    newer = payloads(spark, base_rows() + [(20, "stints", 9000, 200, STINTS_A.replace("SOFT", "HARD")),
+                                           (21, "race_control", 9000, 200, RC.replace("Flag", "Drs"))])
+    wh = str(scratch / "wh")
+    ingest_season(spark, payloads(spark, base_rows()), wh, 2025, names).collect()
+
+    class Stopped(SeasonIngest):
+        def staged_counts(self):
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        Stopped(spark, newer, wh, 2025).run(names)
+    resumed = sorted(ingest_season(spark, newer, wh, 2025, names, resume=True).collect())
+    whole = sorted(ingest_season(spark, newer, str(scratch / "whole"), 2025, names).collect())
+    assert resumed == whole
+    assert contents(spark, wh, names) == contents(spark, str(scratch / "whole"), names)
+
+
+def test_repeated_resumes_and_a_failure_that_later_succeeds(spark, scratch):
+    names, wh = ["stints", "race_control"], str(scratch / "wh")
+    first = payloads(spark, base_rows())
+    ingest_season(spark, first, wh, 2025, names).collect()
+    once = contents(spark, wh, names)
+    assert len(once[1]) == 1
+    for _ in range(2):
+        ingest_season(spark, first, wh, 2025, names, resume=True).collect()
+        assert contents(spark, wh, names) == once
+    mended = payloads(spark, base_rows() + [(30, "race_control", 9001, 200, RC.replace("9000", "9001"))])
+    ingest_season(spark, mended, wh, 2025, names, resume=True).collect()
+    stored, rejects = contents(spark, wh, names)
+    assert len(stored[1]) == 2 and rejects == []
+
+
+def test_shorter_listing_drops_delisted_sessions(spark, scratch):
+    wh = str(scratch / "wh")
+    ingest_season(spark, payloads(spark, base_rows()), wh, 2025, ["stints"]).collect()
+    shorter = payloads(spark, base_rows() + [(40, "sessions", None, 200, "session_key,year\n9001,2025\n")])
+    report = ingest_season(spark, shorter, wh, 2025, ["stints"], resume=True).first()
+    assert (report.sessions_listed, report.responses_ok, report.responses_failed, report.rows_stored) == (1, 1, 0, 2)
+    assert {r.session_key for r in SeasonIngest(spark, shorter, wh, 2025).stored("stints").collect()} == {9001}

@@ -137,3 +137,9 @@ def test_missing_table_provider_fails_instead_of_falling_back(spark):
     with pytest.raises(Exception):
         write_table(df, "pitwall_needs_delta", provider="delta")
     assert not spark.catalog.tableExists("pitwall_needs_delta")
+
+
+def test_csv_keeps_null_rows_of_a_single_column(spark, scratch):
+    df = spark.createDataFrame([("a",), (None,), ("",)], "only string")
+    back = export_dataset_csv(spark, df, str(scratch / "one"))
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
