@@ -77,7 +77,7 @@ def _with_successors(docs: DataFrame, key: str, text: str, bucket_rows: int) ->
     buckets = max(1, min(MAX_BUCKETS, -(-count // bucket_rows)))
     borders = docs.select(F.percentile_approx(
         order, [i / buckets for i in range(1, buckets)] or [0.5], 20 * buckets).alias("b")).first()["b"] or []
-    splits = [float("-inf"), *sorted({float(b) for b in borders}), float("inf")]
+    splits = [float("-inf"), *sorted({float(b) for b in borders} or {0.0}), float("inf")]
     # The bucket rises with the key, also where a double holds fewer digits than the key.
     cut = Bucketizer(splits=splits, inputCol="_double", outputCol="_bucket")
     placed = cut.transform(docs.select(

@@ -159,6 +159,8 @@ class PieceEncoder:
         sizes = np.concatenate([np.bincount(np.array(e.word_ids, np.int64), minlength=len(part))
                                 for e, part in zip(encodings, parts)])
         expected = self.checker.encode([w.replace(SPACE, " ")[self.prefix:] for w in words], num_threads=1)
+        if self.prefix and SPACE in words:  # a last blank: nothing would be left of it without the prefix
+            expected[words.index(SPACE)] = [self.checker.piece_to_id(SPACE)]
         same = np.fromiter(map(len, expected), np.int64, len(words)) == sizes
         # Ids are compared word by word only where the lengths agree.
         ends = np.cumsum(sizes)

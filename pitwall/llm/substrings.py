@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.words import BASE, Words, mixed, split_words, window_hashes
+from pitwall.llm.words import BASE, Words, mixed, sliced, split_words, window_hashes
 
 WINDOW = 20
 PERIOD = 13
@@ -43,7 +43,7 @@ def _anchors(batches):
     a hash of their own, so that rows of a very common anchor don't meet in one task. Equal
     values of neighbouring rows stand together, which halves the shuffle's compressed size.
     """
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         docs = batch.column("doc").to_numpy()
         words = split_words(batch.column("text"))
         row, at, left = _positions(words)
@@ -80,7 +80,7 @@ def _candidates(words: Words, anchors: np.ndarray, left: np.ndarray) -> np.ndarr
 
 def _windows(batches):
     """(rank, doc, hash, at) of the windows that hold a repeated anchor: each batch's earliest of a kind."""
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         batch = batch.filter(pc.and_(batch.column("anchors").is_valid(), pc.invert(batch.column("copy").fill_null(False))))
         if len(batch) == 0:
             continue
@@ -100,7 +100,7 @@ def _windows(batches):
 
 def _removal(batches):
     """Add the words that are left, joined by one space, and the counts."""
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         words = split_words(batch.column("text"))
         _, _, left = _positions(words)
         starts = _candidates(words, _flags(words, batch.column("anchors")), left)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.words import FOLDED, split_words, window_hashes
+from pitwall.llm.words import FOLDED, row_slices, split_words, window_hashes
 
 #: Shortest tile, in words.
 MIN_MATCH = 5
@@ -105,7 +105,9 @@ def overlaps(texts: pa.Array, items: TestItems, min_match: int, min_coverage: fl
 def _search(items: TestItems, min_match: int, min_coverage: float):
     @F.arrow_udf("array<struct<item_id: bigint, coverage: double, longest: int>>")
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(overlaps(texts, items, min_match, min_coverage), pa.list_(pa.struct(
+        found = [leaks for first, rows in row_slices(texts)
+                 for leaks in overlaps(texts.slice(first, rows), items, min_match, min_coverage)]
+        return pa.array(found, pa.list_(pa.struct(
             [("item_id", pa.int64()), ("coverage", pa.float64()), ("longest", pa.int32())])))
 
     return search

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at a time; temporary arrays take about 40 times as much.
 BLOCK = 1 << 17
@@ -13,6 +14,9 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
+#: Text worked on at a time; its words' arrays take about 20 times as much.
+SLICE_BYTES = 4 << 20
+
 #: Byte table that keeps every byte but turns ASCII white space into separators (0).
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[9, 10, 11, 12, 13, 32]] = 0
@@ -32,6 +36,21 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def row_slices(texts: pa.Array) -> list[tuple[int, int]]:
+    """(first row, rows) of parts with about SLICE_BYTES of text each; a longer text stands alone."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    borders = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=0))
+    firsts = np.unique(np.concatenate([[0], borders])) if len(texts) else np.zeros(0, int)
+    return list(zip(firsts.tolist(), np.diff(np.append(firsts, len(texts))).tolist()))
+
+
+def sliced(batches, column: str):
+    """Cut record batches into parts with about SLICE_BYTES of text in `column`."""
+    for batch in batches:
+        for first, rows in row_slices(batch.column(column)):
+            yield batch.slice(first, rows)
+
+
 @dataclass
 class Words:
     """Words of all rows in order; row i has those from first[i] to first[i + 1]."""
