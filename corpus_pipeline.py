@@ -10,22 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import jobs, language, neardup, pieces, substrings, tiling
-from pitwall.llm.storage import stored
+from pitwall.llm.storage import small_batches, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told: those without any letter."""
+    small_batches(spark)
     found = language.language(F.col("text"), language.fit(jobs.training_rows(docs)))
     return docs.where(found["lang"] != language.UNKNOWN)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each near-duplicate component."""
+    small_batches(spark)
     return neardup.drop_near_duplicates(docs)
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that occur earlier in the corpus, and documents of which nothing is left."""
+    small_batches(spark)
     judged = substrings.without_repeats(docs)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     left = judged.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
@@ -37,12 +40,14 @@ def first_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that give benchmark items away."""
+    small_batches(spark)
     benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
     return docs.where(F.size(tiling.benchmark_overlaps(F.col("text"), benchmark)) == 0)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document that is left."""
+    small_batches(spark)
     coded = pieces.encoded(F.col("text"), jobs.read_piece_model())
     return docs.select("doc_id", "lang", "source", coded.alias("coded")).select(
         "doc_id", "lang", "source", F.size("coded.token_ids").cast("long").alias("n_tokens"), "coded.*")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import archive, extraction, fingerprints, language, neardup, pieces, sharding, substrings, tiling, urls
+from pitwall.llm.storage import small_batches
 from pitwall.session import work_dir
 
 SHARDS = 40
@@ -27,6 +28,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
