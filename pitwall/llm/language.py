@@ -103,10 +103,17 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "
     label, key or text are left out; None if no row is left.
     """
     mark = F.xxhash64(key)
+    # Hashes are spread evenly: below this one lie about four times the texts wanted, so that
+    # ranking a label moves few rows however common it is.
+    lowest = -(1 << 63)
+    counts = docs.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    limit = (lowest + F.least(F.lit(1.0), 4.0 * per_language / F.col("n")) * 2.0 ** 64).cast("long")
     begin = F.pmod(mark, F.greatest(F.char_length(text) - LENGTH, F.lit(1))).cast("int") + 1
     rank = Window.partitionBy("label").orderBy("mark", "piece")
     rows = docs.where(F.col(label).isNotNull() & F.col(key).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(label).alias("label"), mark.alias("mark"), F.substring(F.col(text), begin, F.lit(LENGTH)).alias("piece"))
+    # One row for each label, of which the network holds more than this.
+    rows = rows.join(F.broadcast(counts.select("label", limit.alias("limit"))), "label").where("mark <= limit")
     rows = rows.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_language).orderBy(
         "mark", "piece").collect()
     return train([r["piece"].encode() for r in rows], [r["label"] for r in rows]) if rows else None
