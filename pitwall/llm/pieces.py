@@ -26,12 +26,14 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 #: Characters whose words and ids are held at a time.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 #: Threads of the library in each task; every thread keeps memory of its own.
 THREADS = 2
-#: Words handed to a thread at a time, and words remembered before starting afresh.
-WORDS_AT_ONCE = 2048
-KNOWN_WORDS = 250_000
+#: Words handed to a thread at a time, new words encoded at a time (the library's results take
+#: about a kilobyte a word), and words remembered before starting afresh.
+WORDS_AT_ONCE = 512
+NEW_WORDS = 16 * WORDS_AT_ONCE
+KNOWN_WORDS = 200_000
 
 
 @dataclass
@@ -176,10 +178,13 @@ class PieceEncoder:
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         known, before = self.known, len(self.known)
-        split = [self.words(self.normalized(t)) for t in texts]
-        used = np.fromiter((known.setdefault(w, len(known)) for w in chain.from_iterable(split)), np.int64)
-        if len(known) > before:
-            self._learn(list(islice(known, before, None)))
+        # Only one text is held as a list of words at a time.
+        split = [np.fromiter((known.setdefault(w, len(known)) for w in self.words(self.normalized(t))), np.int32)
+                 for t in texts]
+        used = np.concatenate(split)
+        new = islice(known, before, None)
+        while words := list(islice(new, NEW_WORDS)):
+            self._learn(words)
         # Lay out every used word's ids one after the other.
         counts = self.sizes[used]
         begins = (np.cumsum(self.sizes) - self.sizes)[used]
@@ -213,8 +218,7 @@ def encoded(text: Column, model_file: bytes) -> Column:
                     continue
                 ids, counts, same = encoder.encode(texts)
                 ends = np.cumsum([0, *counts])
-                numbers = ids.tolist()
-                back = [encoder.decode(numbers[a:b]) == t for a, b, t in zip(ends[:-1], ends[1:], texts)]
+                back = [encoder.decode(ids[a:b].tolist()) == t for a, b, t in zip(ends[:-1], ends[1:], texts)]
                 parts.append(pa.StructArray.from_arrays(
                     [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(back), pa.array(same)],
                     ["token_ids", "round_trip", "parity"]))
