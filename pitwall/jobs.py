@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import streaming as streams
-from pitwall.plans import ENTRY, events, health, ingest, race, storage, track
+from pitwall.plans import ENTRY, events, health, ingest, race, season, storage, track
 from pitwall.plans import laps as laps_plans
 from pitwall.session import work_dir
 from pitwall.sinks import write_path
@@ -66,6 +66,16 @@ def roster_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return race.roster_conflicts(load(spark, root, "drivers"))
 
 
+def championship_standings(spark: SparkSession, root: str) -> DataFrame:
+    return season.championship_standings(load(spark, root, "sessions"), load(spark, root, "positions"),
+                                         load(spark, root, "drivers"))
+
+
+def teammate_duels(spark: SparkSession, root: str) -> DataFrame:
+    return season.teammate_duels(load(spark, root, "sessions"), load(spark, root, "drivers"),
+                                 load(spark, root, "laps"), load(spark, root, "positions"))
+
+
 # Laps, sectors, speed traps and stints -------------------------------------------------
 
 def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
