@@ -50,7 +50,7 @@ def driver_roster(spark: SparkSession, root: str) -> DataFrame:
     return race.driver_roster(load(spark, root, "drivers"))
 
 
-def race_result(spark: SparkSession, root: str, circuit: str = "Singapore",
+def race_result(spark: SparkSession, root: str, circuit: str = "Kestrel Bay",
                 session_name: str = "Race", patch_cars=(40,)) -> DataFrame:
     return race.race_result(load(spark, root, "sessions"), load(spark, root, "stints"),
                             load(spark, root, "positions"), load(spark, root, "drivers"),
@@ -310,7 +310,7 @@ def upsert_refetched_sessions(spark: SparkSession, root: str, table: str | None
 
 
 def race_result_etl(spark: SparkSession, root: str, target: str | None = None,
-                    circuit: str = "Singapore", session_name: str = "Race", patch_cars=(40,),
+                    circuit: str = "Kestrel Bay", session_name: str = "Race", patch_cars=(40,),
                     inputs: dict | None = None) -> DataFrame:
     """Race result from stored inputs (Parquet under `root` unless `inputs` names others),
     published to `target`."""

@@ -150,7 +150,7 @@ def stints_with_roster(stints: DataFrame, drivers: DataFrame) -> DataFrame:
     return typed_stints(stints).join(driver_roster(drivers), "driver_number", "left")
 
 
-def race_stints(sessions: DataFrame, stints: DataFrame, circuit: str = "Singapore",
+def race_stints(sessions: DataFrame, stints: DataFrame, circuit: str = "Kestrel Bay",
                 session_name: str = "Race") -> DataFrame:
     """Stints of the selected sessions with their duration in laps."""
     chosen = select_sessions(sessions, circuit, session_name)
@@ -159,7 +159,7 @@ def race_stints(sessions: DataFrame, stints: DataFrame, circuit: str = "Singapor
 
 
 def race_result(sessions: DataFrame, stints: DataFrame, positions: DataFrame, drivers: DataFrame,
-                circuit: str = "Singapore", session_name: str = "Race",
+                circuit: str = "Kestrel Bay", session_name: str = "Race",
                 patch_cars: Sequence[int] = (40,)) -> DataFrame:
     """Final position, last stint and position-record count per car of each selected session.
 

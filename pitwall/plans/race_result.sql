@@ -1,7 +1,7 @@
--- Race result for circuit text 'Singapore', session name 'Race' and patch car 40.
+-- Race result for circuit text 'Kestrel Bay', session name 'Race' and patch car 40.
 WITH chosen AS (
   SELECT DISTINCT session_key FROM sessions
-  WHERE contains(circuit_short_name, 'Singapore') AND session_name = 'Race'),
+  WHERE contains(circuit_short_name, 'Kestrel Bay') AND session_name = 'Race'),
 st AS (
   SELECT * FROM stints WHERE session_key IN (SELECT session_key FROM chosen)),
 last_stint AS (

@@ -75,7 +75,7 @@ RACE_INPUTS = ("sessions", "stints", "positions", "drivers")
 
 
 def race_result_etl(spark: SparkSession, inputs: dict[str, tuple[str, str]], target: str,
-                    circuit: str = "Singapore", session_name: str = "Race",
+                    circuit: str = "Kestrel Bay", session_name: str = "Race",
                     patch_cars: Sequence[int] = (40,)) -> DataFrame:
     """Read the four race inputs by kind, compute the race result and overwrite `target`
     with it (one write); return the published result read back."""

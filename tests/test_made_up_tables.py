@@ -36,9 +36,9 @@ TABLES = {
         [("session_key", I64), ("meeting_key", I64), ("year", I32), ("session_name", S), ("session_type", S),
          ("circuit_key", I32), ("circuit_short_name", S), ("country_code", S), ("country_key", I32),
          ("country_name", S), ("location", S), ("date_start", S), ("date_end", S), ("gmt_offset", S)],
-        [(1, 10, 2025, "Race", "Race", 7, "Singapore", "SGP", 1, "Singapore", "Marina", T0, None, "08:00:00"),
-         (1, 10, 2025, "Race", "Race", 7, "Singapore", "SGP", 1, "Singapore", "Marina", T0, None, "08:00:00"),
-         (2, 10, 2025, "Qualifying", "Qualifying", 7, "Singapore", "SGP", 1, "Singapore", "Marina", T0, T0,
+        [(1, 10, 2025, "Race", "Race", 7, "Kestrel Bay", "SGP", 1, "Kestrel Bay", "Marina", T0, None, "08:00:00"),
+         (1, 10, 2025, "Race", "Race", 7, "Kestrel Bay", "SGP", 1, "Kestrel Bay", "Marina", T0, None, "08:00:00"),
+         (2, 10, 2025, "Qualifying", "Qualifying", 7, "Kestrel Bay", "SGP", 1, "Kestrel Bay", "Marina", T0, T0,
           "08:00:00"),
          (3, 20, 2025, "Race", "Race", 9, "Lakeside", "LKS", 2, "Lakeland", "Lake", T0, T0, "-03:00:00")],
     ),

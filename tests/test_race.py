@@ -9,6 +9,6 @@ from pitwall import jobs
 def test_race_result_at_listed_circuit(spark, data_root, scale):
     root = data_root / scale
     actual = jobs.race_result(spark, str(root), circuit="Kestrel Bay").toPandas()
-    expected = duck(root, plan_sql("race_result").replace("'Singapore'", "'Kestrel Bay'"))
+    expected = duck(root, plan_sql("race_result"))
     assert len(expected) > 0
     assert_same_rows(actual, expected, ordered=True)
