@@ -14,10 +14,17 @@ from pitwall.llm.storage import small_batches, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter."""
+    """Drop documents without any letter; give those without a language the likeliest one.
+
+    The languages stay as they are where no labelled document is there to learn from.
+    """
     small_batches(spark)
-    found = language.language(F.col("text"), language.fit(jobs.training_rows(docs)))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    network = language.fit(jobs.training_rows(docs))
+    if network is None:
+        return written
+    found = language.language(F.col("text"), network)
+    return written.withColumn("lang", F.coalesce("lang", found["lang"]))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

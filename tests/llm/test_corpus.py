@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitwall.llm import (archive, extraction, fingerprints, language, neardup, pieces, sharding, substrings, tiling,
                          urls, words)
 from pitwall.llm.components import connected_components
@@ -195,6 +196,15 @@ def test_language_on_held_out_texts(spark):
         assert {tuple(r[0]) for r in odd.select(language.language(F.col("text"), known)).collect()} == {("und", 0.0)}
 
 
+def test_pipeline_keeps_texts_without_a_language(spark):
+    rows = [(i, t, None) for i, t in enumerate(["Plain words.", "日本", "12 !?", "", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(r) for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(rows[:2])
+    labelled = spark.createDataFrame([(i, "some words", "xx") for i in range(10, 30)], docs.schema)
+    found = corpus_pipeline.known_language(spark, docs.union(labelled), "").where("doc_id < 10").collect()
+    assert {(r.doc_id, r.lang) for r in found} == {(0, "xx"), (1, "xx")}
+
+
 def test_pieces_agree_with_sentencepiece(spark):
     import os
     from pitwall.llm.jobs import read_piece_model
