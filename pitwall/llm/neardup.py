@@ -179,11 +179,11 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE, shard
 
 def near_components(marked: DataFrame, key: str = "doc_id", radius: int = MAX_DISTANCE,
                     shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Component of every distinct fingerprint: (fingerprint, component_id).
+    """Component of every distinct fingerprint: (fingerprint, component_id, root).
 
     `marked` has `key` and `fingerprint`. Texts are connected if a chain of fingerprints,
     each at most `radius` bits from the next, joins them; `component_id` is the smallest
-    key in the component (NULL if all its keys are).
+    key in the component (NULL if all its keys are), `root` its smallest fingerprint.
     """
     classes = stored(marked.groupBy("fingerprint").agg(F.min(key).alias("first_id")), "fingerprint_classes")
     links = stored(fingerprint_links(classes, radius, shard_size), "fingerprint_links")
@@ -191,7 +191,7 @@ def near_components(marked: DataFrame, key: str = "doc_id", radius: int = MAX_DI
     rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("fingerprint", "component_id")
+    return rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
 
 
 def document_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -215,8 +215,7 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     components = near_components(narrow, "id", radius)
     # Of a component's fingerprints, several can hold its smallest key: take the smallest.
     kept = narrow.groupBy("fingerprint").agg(F.min("id").alias("id")).join(components, "fingerprint").where(
-        F.col("id").eqNullSafe(F.col("component_id"))).groupBy("id", F.coalesce(
-            "component_id", "fingerprint").alias("component")).agg(F.min("fingerprint").alias("fingerprint"))
+        F.col("id").eqNullSafe(F.col("component_id"))).groupBy("id", "root").agg(F.min("fingerprint").alias("fingerprint"))
     found = marked.join(kept.select(F.col("id").alias("_id"), F.col("fingerprint").alias("_kept")),
                         F.col(key).eqNullSafe(F.col("_id")) & (F.col(mark) == F.col("_kept")), "left_semi")
     return found.dropDuplicates([key, mark]).select(*[docs[c] for c in docs.columns])

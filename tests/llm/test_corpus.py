@@ -136,6 +136,16 @@ def test_one_document_of_each_component_stays(corpus, nothing):
     assert neardup.drop_near_duplicates(nothing).count() == neardup.document_components(nothing).count() == 0
 
 
+def test_one_near_copy_without_a_key_stays(spark):
+    own = made_up(8, 20)
+    texts = [" ".join(own), " ".join(own) + " end", "quite another text about other things"]
+    marks = [neardup.text_fingerprint(t) for t in texts]
+    assert marks[0] != marks[1] and ((marks[0] ^ marks[1]) % (1 << 64)).bit_count() <= neardup.MAX_DISTANCE
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    kept = [r.text for r in neardup.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 2 and texts[2] in kept
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
