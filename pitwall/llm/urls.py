@@ -2,8 +2,10 @@
 
 Hosts whose pages the rules allow pass trust on to the hosts they link to; hosts whose pages
 the rules block pass distrust back to the hosts that link to them. Both are personalised
-PageRank over host edges, one along the links and one against them. A host with more
-distrust than trust, and enough of it, is blocked where no rule decides.
+PageRank over host edges, seen from the host that is judged: a random walk from it along the
+links ends on blocked pages as often as the host is distrusted, one against the links ends on
+allowed pages as often as it is trusted. So neither shrinks when more hosts link to the same
+one. A host with more distrust than trust, and enough of it, is blocked where no rule decides.
 """
 
 from __future__ import annotations
@@ -16,10 +18,12 @@ from pyspark.sql import functions as F
 from pitwall.llm.storage import stored
 
 ALLOW, BLOCK = "allow", "block"
-#: Share of a host's score that its links pass on, and rounds of passing it.
+#: Share of a host's score that comes from its links if rules decide all of its pages, and
+#: rounds of passing scores on.
 PASSED = 0.5
 ROUNDS = 8
-#: Distrust from which a host is blocked: that of a host with half of its pages blocked by rules.
+#: Distrust from which a host is blocked: that of a host with half of its pages blocked by rules,
+#: or without ruled pages and with half of its links to hosts that are blocked as a whole.
 MIN_DISTRUST = 0.5 * (1 - PASSED)
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -71,23 +75,26 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, passed: float = PASSED) -> DataFrame:
     """(host, trust, distrust) from seeds (host, trust, distrust) with shares between 0 and 1.
 
-    Each round a host keeps its own share and gets `passed` of what its neighbours hold,
-    divided among their links: trust follows the links, distrust runs against them.
+    Each round a host takes the mean of what its neighbours hold, weighted by links: trust
+    from the hosts that link to it, distrust from those it links to. The more of its pages
+    rules decide, the more its own shares count beside that, up to 1 - `passed`.
     """
     links = stored(links, "host_links")
     if links.isEmpty():
         return seeds.select("host", *[(F.col(c) * (1 - passed)).alias(c) for c in ("trust", "distrust")])
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("giver"), F.col("target").alias("taker"), "links")
     ways = ways.union(links.select(F.lit("distrust"), "target", "source", "links"))
-    whole = ways.groupBy("kind", "giver").agg(F.sum("links").alias("all"))
-    ways = stored(ways.join(whole, ["kind", "giver"]).select(
-        "kind", "giver", F.col("taker").alias("host"), (F.col("links") / F.col("all")).alias("part")), "host_ways")
+    whole = ways.groupBy("kind", F.col("taker").alias("host")).agg(F.sum("links").alias("all"))
+    ruled = F.coalesce(F.col("trust") + F.col("distrust"), F.lit(0.0))
+    whole = whole.join(seeds, "host", "left").select("kind", "host", ((1 - ruled * (1 - passed)) / F.col("all")).alias("each"))
+    ways = stored(ways.withColumnRenamed("taker", "host").join(whole, ["kind", "host"]).select(
+        "kind", "giver", "host", (F.col("links") * F.col("each")).alias("part")), "host_ways")
     own = stored(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "own")).where("own > 0"), "host_seeds")
     score = own.select("host", "kind", (F.col("own") * (1 - passed)).alias("score"))
     for _ in range(rounds):
         given = ways.join(score.select(F.col("host").alias("giver"), "kind", "score"), ["kind", "giver"]).select(
-            "host", "kind", (F.col("score") * F.col("part") * passed).alias("score"))
+            "host", "kind", (F.col("score") * F.col("part")).alias("score"))
         kept = own.select("host", "kind", (F.col("own") * (1 - passed)).alias("score"))
         score = stored(kept.union(given).groupBy("host", "kind").agg(F.sum("score").alias("score")), "host_scores")
     return score.groupBy("host").agg(*[

@@ -247,6 +247,17 @@ def test_url_rules_and_link_graph(spark):
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_distrust_reaches_all_linking_hosts(spark):
+    rules = [urls.Rule("block", "bad.com")]
+    links = {"bad.com": [], "one.net": ["bad.com"], "two.net": ["bad.com"], "three.net": ["bad.com"] * 2 + ["fine.io"],
+             "far.net": ["one.net"], "farther.net": ["far.net"], "news.io": ["bad.com"] + ["fine.io"] * 9,
+             "reader.io": ["news.io"], "fine.io": []}
+    pages = spark.createDataFrame([(host, f"http://{host}/", "".join(f'<a href="http://{t}/">' for t in targets))
+                                   for host, targets in links.items()], "page_id string, url string, html string")
+    blocked = {r.page_id for r in urls.judge_urls(pages, rules).collect() if r.verdict == "block"}
+    assert blocked == {"bad.com", "one.net", "two.net", "three.net", "far.net", "farther.net"}
+
+
 def test_main_text():
     page = ('<html><head><title>t</title></head><body><nav><a href="/">Home</a></nav><header>Site</header>{}'
             '<div class="comments"><p>A reader says a lot of words here, more than most.</p></div><footer>f</footer>')
