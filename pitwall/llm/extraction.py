@@ -1,11 +1,13 @@
 """Main text of HTML pages from the density of text between tags.
 
 A page is read as a stream of parser events and cut into blocks, one line for each. A line's
-density is its text outside links over its tags. Densities are smoothed along the page by a
-Gaussian, and lines above one standard deviation form clusters: the regions of content. An
-article or main element with such a line is taken whole; without one, everything from the
-first to the last dense line is. Parts that elements or their names mark as menus, adverts,
-comments and the like never count.
+density is the logarithm of its text outside links over its tags, so that one long paragraph
+does not outweigh the others. Densities are smoothed along the page by a Gaussian, and lines
+with at least half of the median form clusters: the regions of content. Article and main
+elements with such a line are taken whole if they hold most of the page's text. Otherwise
+everything from the first to the last dense line is, with the text around it up to the next
+links or excluded part. Parts that elements or their names mark as menus, adverts, comments
+and the like never count.
 """
 
 from __future__ import annotations
@@ -40,13 +42,14 @@ SMOOTHING = 1.0
 
 
 class _Lines(HTMLParser):
-    """Collects (text, text in links, tags, region, heading) for each block of a page."""
+    """Collects (text, text in links, tags, region, heading, after an excluded part) for each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, int, bool, bool]] = []
         self.open: list[tuple[str, bool]] = []
         self.hidden = self.articles = self.regions = self.links = 0
+        self.cut = False
         self._start()
 
     def _start(self) -> None:
@@ -55,7 +58,9 @@ class _Lines(HTMLParser):
 
     def _line(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.lines.append((text, self.linked, self.tags, self.regions if self.articles else 0, self.heading))
+            self.lines.append((text, self.linked, self.tags, self.regions if self.articles else 0, self.heading,
+                               self.cut))
+            self.cut = False
         self._start()
 
     def _leave(self, at: int) -> None:
@@ -85,6 +90,7 @@ class _Lines(HTMLParser):
                   and ASIDE_NAMES.search(HUMP.sub("-", names)) is not None)
         self.open.append((tag, hidden))
         self.hidden += hidden
+        self.cut |= hidden and tag in BLOCKS
         self.links += tag == "a"
         if tag in ARTICLE:
             self.regions += not self.articles
@@ -122,14 +128,20 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    density = smoothed(np.array([(len(text) - linked) / tags for text, linked, tags, _, _ in lines]))
-    dense = np.flatnonzero(density >= min(density.std() or density.max(), density.max()))
+    own = np.array([max(len(text) - linked, 0) for text, linked, *_ in lines])
+    plain = np.array([2 * linked <= len(text) for text, linked, *_ in lines])
+    if not plain.any():
+        plain[:] = True
+    density = smoothed(np.log1p(own / np.array([line[2] for line in lines])))
+    dense = np.flatnonzero(plain & (density >= np.median(density[plain]) / 2))
     regions = {lines[i][3] for i in dense} - {0}
-    if regions:
+    if regions and 2 * own[[line[3] in regions for line in lines]].sum() >= own.sum():
         return "\n".join(line[0] for line in lines if line[3] in regions)
     first, last = int(dense[0]), int(dense[-1])
-    while first and lines[first - 1][4]:
+    while first and (lines[first - 1][4] or plain[first - 1] and not lines[first][5]):
         first -= 1
+    while last + 1 < len(lines) and plain[last + 1] and not lines[last + 1][5]:
+        last += 1
     return "\n".join(line[0] for line in lines[first: last + 1])
 
 

@@ -269,6 +269,15 @@ def test_main_text():
     assert extraction.main_text(None) == extraction.main_text("") == extraction.main_text("<p>") == ""
 
 
+def test_main_text_keeps_paragraphs_of_any_length():
+    menu = "<ul>" + '<li><a href="/">A link to somewhere</a>' * 6 + "</ul>"
+    for count in (10, 20):
+        texts = [(f"{i} word" * 99)[:3000 if i == count // 2 else 100] for i in range(count)]
+        texts[count // 2] = "long " * 599 + "text."
+        page = "<body>" + menu + "".join(f"<p>{t}</p>" for t in [*texts, "End."]) + "<footer>f</footer></body>"
+        assert extraction.main_text(page).split("\n") == [*texts, "End."]
+
+
 def test_archive_round_trip(spark, scratch):
     html = ["<p>é</p>", "x", "<p>é</p>", None, "", "x" * 100_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/{i}\n", h) for i, h in enumerate(html)],
