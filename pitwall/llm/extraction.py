@@ -7,12 +7,14 @@ with at least half of the median form clusters: the regions of content. Article
 elements with such a line are taken whole if they hold most of the page's text. Otherwise
 everything from the first to the last dense line is, with the text around it up to the next
 links or excluded part. Parts that elements or their names mark as menus, adverts, comments
-and the like never count.
+and the like never count, but a name that would hide an article or most of the page's text
+tells of something else (`has-sidebar`) and hides nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,6 +37,9 @@ ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcru
     contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|
     promo\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?:$|[\s_-])""",
                          re.X | re.I)
+#: Comments can be longer than what they are about: only names around nearly all text are no such part.
+COMMENTS = ("comment", "disqus")
+NEARLY_ALL = 0.9
 HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 ARTICLE = frozenset(("article", "main"))
 #: Standard deviation of the smoothing, in lines.
@@ -42,12 +47,22 @@ SMOOTHING = 1.0
 
 
 class _Lines(HTMLParser):
-    """Collects (text, text in links, tags, region, heading, after an excluded part) for each block."""
+    """Collects (text, text in links, tags, region, heading, after an excluded part) for each block.
 
-    def __init__(self) -> None:
+    Parts named as in `shown` aren't left out for their name.
+    """
+
+    def __init__(self, shown: frozenset[str] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.shown = shown
         self.lines: list[tuple[str, int, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool]] = []
+        #: (tag, hidden by its element, name that marks it, hidden by that name, text before it)
+        self.open: list[tuple[str, bool, str, bool, int]] = []
+        #: Text outside links: all of it, without comments, by marking name, and (tag, names around it, text).
+        self.all = self.size = 0
+        self.held: Counter[str] = Counter()
+        self.bodies: list[tuple[str, set[str], int]] = []
+        self.named = self.comments = self.marks = 0
         self.hidden = self.articles = self.regions = self.links = 0
         self.cut = False
         self._start()
@@ -65,18 +80,48 @@ class _Lines(HTMLParser):
 
     def _leave(self, at: int) -> None:
         """Close the open elements from the given one on."""
-        for tag, hidden in self.open[at:]:
+        for place, (tag, hidden, name, by_name, before) in enumerate(self.open[at:], at):
             self.hidden -= hidden
+            self.named -= by_name
+            if name.startswith(COMMENTS):
+                self.comments -= by_name
+                self.held[name] += self.all - before
+            elif name:
+                self.held[name] += self.size - before
+            if tag in ARTICLE:
+                self.bodies.append((tag, {o[2] for o in self.open[:place]} - {""}, self.size - before))
             self.articles -= tag in ARTICLE
             self.links -= tag == "a"
         del self.open[at:]
 
+    def _name(self, names: str) -> str:
+        """The name that marks an element.
+
+        Elements with a name like `x-widget` are judged together, those with one like
+        `widget` or `widget-x` each on its own.
+        """
+        found = [(m.start() > 0, n) for n in names.lower().split() if (m := ASIDE_NAMES.search(n))]
+        self.marks += 1
+        return min(found)[1] if min(found)[0] else f"{min(found)[1]} {self.marks}"
+
+    def misnamed(self) -> set[str]:
+        """Names not yet shown that hide an article, main or most of the text. Closes the page."""
+        self._line()
+        self._leave(0)
+        longest = max((size for tag, _, size in self.bodies if tag == "article"), default=0)
+        # Short articles beside a longer one are teasers of other pages.
+        found = {n for tag, names, size in self.bodies if size and (tag == "main" or 2 * size >= longest) for n in names}
+        # Beside an article, an advert is one however long it is.
+        found |= {n for n, size in self.held.items() if not (longest and " " in n)
+                  and size > (NEARLY_ALL * self.all if n.startswith(COMMENTS) else self.size / 2)}
+        return found - self.shown
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             self._line()
             # Paragraphs and list items end where the next block of their kind begins.
-            if self.open and (self.open[-1][0] == tag == "li" or any(t == "p" for t, _ in self.open[-4:])):
-                last = max(i for i, (t, _) in enumerate(self.open) if t in ("p", "li"))
+            if self.open and (self.open[-1][0] == tag == "li" or any(o[0] == "p" for o in self.open[-4:])):
+                last = max(i for i, o in enumerate(self.open) if o[0] in ("p", "li"))
                 self._leave(last)
         self.tags += 1
         if tag == "br":
@@ -85,12 +130,17 @@ class _Lines(HTMLParser):
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
         # A page's header is left out, an article's own holds its title.
-        hidden = (tag in ASIDE or tag == "header" and not self.articles or any(k == "hidden" for k, _ in attrs)
-                  or bool(names) and tag not in ("html", "body") and tag not in ARTICLE
-                  and ASIDE_NAMES.search(HUMP.sub("-", names)) is not None)
-        self.open.append((tag, hidden))
+        hidden = tag in ASIDE or tag == "header" and not self.articles or any(k == "hidden" for k, _ in attrs)
+        name = ""
+        if names and tag not in ("html", "body") and tag not in ARTICLE and ASIDE_NAMES.search(
+                names := HUMP.sub("-", names)):
+            name = self._name(names)
+        by_name, comments = bool(name) and name not in self.shown, name.startswith(COMMENTS)
+        self.open.append((tag, hidden, name, by_name, self.all if comments else self.size))
         self.hidden += hidden
-        self.cut |= hidden and tag in BLOCKS
+        self.named += by_name
+        self.comments += by_name and comments
+        self.cut |= (hidden or by_name) and tag in BLOCKS
         self.links += tag == "a"
         if tag in ARTICLE:
             self.regions += not self.articles
@@ -107,7 +157,13 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if self.hidden:
+            return
+        if not self.links:
+            size = len(data.strip())
+            self.all += size
+            self.size += 0 if self.comments else size
+        if not self.named:
             self.parts.append(data)
             if self.links:
                 self.linked += len(data)
@@ -119,13 +175,21 @@ def smoothed(values: np.ndarray, deviation: float = SMOOTHING) -> np.ndarray:
     return np.convolve(values, kernel / kernel.sum())[reach: reach + len(values)]
 
 
+def page_lines(html: str) -> list[tuple[str, int, int, int, bool, bool]]:
+    """Lines of a page, read again where names turn out to hide its main text."""
+    shown: frozenset[str] = frozenset()
+    while True:
+        parser = _Lines(shown)
+        parser.feed(html)
+        parser.close()
+        if not (more := parser.misnamed()):
+            return parser.lines
+        shown |= more
+
+
 def main_text(html: str | None) -> str:
     """Main text of one page, its blocks joined by line breaks; empty if there is none."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser._line()
-    lines = parser.lines
+    lines = page_lines(html or "")
     if not lines:
         return ""
     own = np.array([max(len(text) - linked, 0) for text, linked, *_ in lines])

@@ -278,6 +278,20 @@ def test_main_text_keeps_paragraphs_of_any_length():
         assert extraction.main_text(page).split("\n") == [*texts, "End."]
 
 
+def test_names_alone_do_not_hide_the_main_text():
+    texts = [f"Paragraph {i} of a page, long enough to be read." for i in range(4)]
+    body = "".join(f"<p>{t}</p>" for t in texts)
+    aside = "<div class='sidebar'><p>Other things beside it.</p></div>"
+    talk = "<div id='comments'>" + "<article class='comment'><p>A reader says a lot of words here.</p></article>" * 20 + "</div>"
+    widgets = "".join(f"<div class='elementor-widget elementor-widget-text-editor'><p>{t}</p></div>" for t in texts)
+    for page in (f"<div class='content has-sidebar'>{body}{aside}</div>",
+                 f"<main><div class='content has-sidebar'>{body}{aside}</div></main>",
+                 f"<div class='widget'><article>{body}</article></div>{aside}{talk}",
+                 f"<div class='post comments-open'><article>{body}</article>{aside}</div>",
+                 f"<article>{body}</article>{talk}<div class='ad'>{'Buy this now. ' * 99}</div>", widgets + aside + talk):
+        assert extraction.main_text(f"<body>{page}</body>").split("\n") == texts
+
+
 def test_archive_round_trip(spark, scratch):
     html = ["<p>é</p>", "x", "<p>é</p>", None, "", "x" * 100_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/{i}\n", h) for i, h in enumerate(html)],
