@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.storage import stored
+
 #: A bit and the bit 32 places higher.
 PAIR = 0x0000000100000001
 LOW = 0xFFFFFFFF
@@ -137,6 +139,25 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
 
 
+def with_near_counts(marked: DataFrame, searched: Column, radius: int = 3) -> DataFrame:
+    """Add `n_within_radius`: how many other fingerprints of the table are at most `radius` bits away.
+
+    `marked` has `fingerprint` as 16 hex digits. Rows where `searched` doesn't hold get NULL.
+    """
+    high, low = (F.conv(F.substring("fingerprint", at, 8), 16, 10).cast("long") for at in (1, 9))
+    number = F.shiftleft(high, 32).bitwiseOR(low)
+    marked = stored(marked.withColumn("_searched", F.coalesce(searched, F.lit(False))), "marked_documents")
+    pairs = within_radius(marked.where("_searched").select(number.alias("fingerprint")),
+                          marked.select(number.alias("fingerprint")), radius)
+    # Each fingerprint also finds itself.
+    counts = pairs.groupBy(F.lower(F.lpad(F.hex("query"), 16, "0")).alias("fingerprint")).agg(
+        (F.count(F.lit(1)) - 1).alias("n_within_radius"))
+    # Only searched rows are joined: many others can share a fingerprint.
+    found = marked.where("_searched").join(counts, "fingerprint", "left")
+    rest = marked.where("not _searched").withColumn("n_within_radius", F.lit(None).cast("long"))
+    return found.unionByName(rest).select(*[c for c in marked.columns if c != "_searched"], "n_within_radius")
+
+
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
     """All pairs (query, fingerprint, distance) at most `radius` bits apart, exactly.
 

@@ -16,6 +16,8 @@ from pitwall.llm.storage import small_batches
 from pitwall.session import work_dir
 
 SHARDS = 40
+#: Fingerprints near a document's own are searched for each id that this number divides.
+SEARCHED_EACH = 50
 #: Rules of the URL filter, most specific last.
 URL_RULES = [
     urls.Rule(urls.ALLOW, "org"),
@@ -60,8 +62,12 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
-    """SimHash of every document and of an edited copy, and how alike they are."""
-    return fingerprints.edited_fingerprints(_table(spark, root, "documents"))
+    """SimHash of every document and of an edited copy, and how alike they are.
+
+    For every fiftieth id, also the number of other fingerprints near the document's own.
+    """
+    marked = fingerprints.edited_fingerprints(_table(spark, root, "documents"))
+    return fingerprints.with_near_counts(marked, F.col("doc_id") % SEARCHED_EACH == 0)
 
 
 def judge_page_urls(spark: SparkSession, root: str, rules: list[urls.Rule] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pitwall.llm import (archive, extraction, fingerprints, language, neardup, pieces, sharding, substrings, tiling,
+from pitwall.llm import (archive, extraction, fingerprints, jobs, language, neardup, pieces, sharding, substrings, tiling,
                          urls, words)
 from pitwall.llm.components import connected_components
 
@@ -93,6 +93,20 @@ def test_radius_search_finds_all_pairs(spark):
         assert found == {(a, b, (a ^ b).bit_count()) for a in values for b in values if (a ^ b).bit_count() <= radius}
 
 
+def test_fingerprint_job_counts_near_fingerprints(spark, scratch):
+    texts = made_up(9, 120)
+    texts[3] = " ".join(texts[:40])
+    texts[50], texts[70], texts[100] = texts[3] + " end", texts[3], texts[7]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(scratch / "documents.parquet"))
+    rows = jobs.fingerprint_documents(spark, str(scratch)).collect()
+    values = {int(r.fingerprint, 16) for r in rows}
+    assert len(rows) == 120
+    for r in rows:
+        near = sum((int(r.fingerprint, 16) ^ v).bit_count() <= 3 for v in values) - 1
+        assert r.n_within_radius == (None if r.doc_id % 50 else near)
+    assert any(r.n_within_radius for r in rows)
+
+
 def test_shingle_fingerprint():
     text = "The cat SAT\ton the  mat É the cat sat on"
     lower = [w.translate({i: i + 32 for i in range(65, 91)}) for w in split(text)]
