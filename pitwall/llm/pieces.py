@@ -127,7 +127,8 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
 class PieceEncoder:
     """Encodes and decodes texts. A word is encoded when it is first met and then remembered.
 
-    At that time sentencepiece encodes it too, to verify that both give the same ids.
+    At that time sentencepiece encodes it too, to verify that both give the same ids. Where
+    normalising does more than replace blanks, or a text ends in one, it encodes the whole text.
     """
 
     def __init__(self, model_file: bytes):
@@ -138,8 +139,8 @@ class PieceEncoder:
         steps = self.tokenizer.normalizer
         self.tokenizer.normalizer = normalizers.Sequence([])
         lead = SPACE if model.dummy_prefix else ""
-        plain = not model.charsmap and not model.single_spaces
-        self.normalized = (lambda t: t and lead + t.replace(" ", SPACE)) if plain else steps.normalize_str
+        self.plain = not model.charsmap and not model.single_spaces
+        self.normalized = (lambda t: t and lead + t.replace(" ", SPACE)) if self.plain else steps.normalize_str
         self.checker = SentencePieceProcessor(model_proto=model_file)
         self.prefix = int(model.dummy_prefix)
         # Where no piece reaches past the end of a word, words can be encoded on their own.
@@ -161,8 +162,6 @@ class PieceEncoder:
         sizes = np.concatenate([np.bincount(np.array(e.word_ids, np.int64), minlength=len(part))
                                 for e, part in zip(encodings, parts)])
         expected = self.checker.encode([w.replace(SPACE, " ")[self.prefix:] for w in words], num_threads=1)
-        if self.prefix and SPACE in words:  # a last blank: nothing would be left of it without the prefix
-            expected[words.index(SPACE)] = [self.checker.piece_to_id(SPACE)]
         same = np.fromiter(map(len, expected), np.int64, len(words)) == sizes
         # Ids are compared word by word only where the lengths agree.
         ends = np.cumsum(sizes)
@@ -193,7 +192,11 @@ class PieceEncoder:
         ends = np.cumsum([0, *map(len, split)])
         tokens = np.concatenate([[0], np.cumsum(counts)])[ends]
         wrong = np.concatenate([[0], np.cumsum(~self.same[used])])[ends]
-        return flat, np.diff(tokens), np.diff(wrong) == 0
+        same = np.diff(wrong) == 0
+        for i, text in enumerate(texts):
+            if not self.plain or text.endswith((" ", SPACE)):
+                same[i] = np.array_equal(self.checker.encode(text), flat[tokens[i]: tokens[i + 1]])
+        return flat, np.diff(tokens), same
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -204,7 +207,8 @@ def encoded(text: Column, model_file: bytes) -> Column:
     """Struct (token_ids, round_trip, parity) of each text; NULL counts as empty.
 
     `round_trip` tells whether decoding the ids gives the text back, `parity` whether
-    sentencepiece gives the same ids for all of its words. Texts are encoded whole.
+    sentencepiece gives the same ids, for the whole text or for all of its words where those
+    are normalised alike. Texts are encoded whole.
     """
     @F.arrow_udf("token_ids array<int>, round_trip boolean, parity boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -244,6 +244,19 @@ def test_pieces_agree_with_sentencepiece(spark):
         assert list(r.c.token_ids) == checker.encode(r.text or "") and r.c.round_trip and r.c.parity
 
 
+def test_parity_sees_faults_of_normalising(scratch):
+    from sentencepiece import SentencePieceTrainer
+
+    SentencePieceTrainer.train(sentence_iterator=iter(made_up(10, 200)), model_prefix=str(scratch / "small"), vocab_size=60,
+                               model_type="bpe", minloglevel=2)
+    encoder = pieces.PieceEncoder((scratch / "small.model").read_bytes())
+    texts = ["abc  def ", "ａｂｃ de", "", "ab", "a "]
+    assert encoder.encode(texts)[2].all()
+    right = encoder.normalized
+    encoder.normalized = lambda t: right(t.replace("c", ""))
+    assert encoder.encode(texts)[2].tolist() == [False, True, True, True, True]
+
+
 def test_url_rules_and_link_graph(spark):
     rules = [urls.Rule("allow", "good.org"), urls.Rule("block", "bad.com"), urls.Rule("allow", "bad.com", "/ok/")]
     link = '<a href="http://{}/x">l</a>'
