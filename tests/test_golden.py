@@ -89,7 +89,7 @@ def test_race_result_golden(spark):
 
 
 def test_patch_key_absent_changes_nothing(spark):
-    out = race.race_result(*_frames(spark), patch_cars=[77]).toPandas()
+    out = race.race_result(*_frames(spark), circuit="Singapore", patch_cars=[77]).toPandas()
     row40 = out[out.driver_number == 40].iloc[0]
     assert pd.isna(row40.full_name) and pd.isna(row40.team_name)
 
@@ -135,7 +135,7 @@ def test_empty_selection_publishes_empty_result(spark, scratch):
 def test_stage_functions(spark):
     sessions, stints, positions, drivers = _frames(spark)
     assert race.stints_with_sessions(stints, sessions).where("circuit_short_name IS NULL").count() == 1
-    assert race.race_stints(sessions, stints).count() == 7
+    assert race.race_stints(sessions, stints, circuit="Singapore").count() == 7
     counts = {r.driver_number: r.number_of_positions for r in
               race.position_record_count(positions).where("session_key = 9165").collect()}
     assert counts == {1: 3, 2: 2, 3: 1, 6: 1, 40: 2}
