@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import streaming as streams
-from pitwall.plans import ENTRY, events, health, ingest, race, season, storage, track
+from pitwall.plans import ENTRY, audit, events, health, ingest, live, race, season, storage, track
 from pitwall.plans import laps as laps_plans
 from pitwall.session import work_dir
 from pitwall.sinks import write_path
-from pitwall.sources import api
-from pitwall.sources.readers import read_stored
+from pitwall.sources import api, transport
+from pitwall.sources.schemas import DATASET_SCHEMAS, DATASETS
 from pitwall.sources.tables import load
 
 
@@ -205,8 +205,6 @@ def ingest_season(spark: SparkSession, root: str, year: int = 2025, datasets=Non
     Datasets are staged `wave_size` at a time (all at once unless given); `resume` continues a stopped run in the same
     `warehouse` and repeats at most the wave in which it stopped.
     """
-    from pitwall.sources.schemas import DATASETS
-
     return ingest.ingest_season(spark, load(spark, root, "api_payloads"),
                                 _warehouse(spark, "ingest_season", warehouse), year,
                                 datasets or DATASETS, resume=resume, wave_size=wave_size)
@@ -271,6 +269,38 @@ def ingest_weather(spark: SparkSession, root: str, year: int = 2025, warehouse:
     return _ingest_one(spark, root, "weather", year, warehouse)
 
 
+def fetch_by_key(spark: SparkSession, root: str, year: int = 2025, service=None) -> DataFrame:
+    """Every dataset of every listed session, asked from `service` (default: the recorded responses)."""
+    payloads = load(spark, root, "api_payloads")
+    requests = transport.season_requests(api.discover_sessions(payloads, year), DATASETS, year)
+    return (service or transport.RecordedApi(payloads)).answer(requests)
+
+
+def live_season_ingest(spark: SparkSession, root: str, year: int = 2025, datasets=DATASETS,
+                       warehouse: str | None = None, service=None) -> DataFrame:
+    """Ask `service` (default: the recorded responses) for a season, ingest it and list the requests."""
+    service = service or transport.RecordedApi(load(spark, root, "api_payloads"))
+    return live.live_season_ingest(spark, service, _warehouse(spark, "live_season_ingest", warehouse), year, datasets)
+
+
+def audit_stored_season(spark: SparkSession, root: str, year: int = 2025, warehouse: str | None = None) -> DataFrame:
+    """Rows of the stored tables and of the API's latest responses that the other side lacks, per session."""
+    run = ingest.SeasonIngest(spark, load(spark, root, "api_payloads"),
+                              _warehouse(spark, "audit_stored_season", warehouse), year)
+    return audit.audit_stored_season(
+        run, {d: load(spark, root, audit.TABLE_NAMES.get(d, d)) for d in DATASET_SCHEMAS})
+
+
+def season_race_results(spark: SparkSession, root: str, year: int = 2025, circuit: str = "", session_name: str = "Race",
+                        patch_cars=(40,), warehouse: str | None = None, database: str | None = None) -> DataFrame:
+    """Ingest a season and publish the results of its races; tables go to `database` (default: named after
+    the warehouse folder)."""
+    warehouse = _warehouse(spark, "season_race_results", warehouse)
+    run = ingest.SeasonIngest(spark, load(spark, root, "api_payloads"), warehouse, year)
+    database = database or warehouse.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    return storage.season_race_results(run, database, circuit, session_name, patch_cars)
+
+
 def discover_sessions(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     return api.discover_sessions(load(spark, root, "api_payloads"), year)
 
@@ -304,7 +334,7 @@ def write_dataset_partitioned(spark: SparkSession, root: str, target: str | None
 def upsert_refetched_sessions(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Store stints by session, merge the newest stints responses into it, return the table."""
     table = table or _warehouse(spark, "upsert_refetched_sessions", None)
-    if read_stored(spark, table) is None:
+    if storage.stints_table(spark, table).commits().isEmpty():
         storage.store_by_session(load(spark, root, "stints"), table)
     return storage.upsert_refetched_sessions(spark, table, load(spark, root, "api_payloads"))
 

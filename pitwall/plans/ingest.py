@@ -36,7 +36,7 @@ from pitwall.functions import integral_number, typed
 from pitwall.sinks import replace_partitions
 from pitwall.sources.api import discover_sessions, fetch_failures, latest_slices, ok_body, parse_records
 from pitwall.sources.readers import CSV_WRITE_OPTIONS, read_stored
-from pitwall.sources.schemas import DATASET_SCHEMAS, DATASETS, KEY_ONLY_DATASETS
+from pitwall.sources.schemas import DATASET_SCHEMAS, DATASETS, KEY_ONLY_DATASETS, columns_ddl
 
 SEASON = "season"
 REPORT_COLUMNS = ("dataset", "year", "sessions_listed", "responses_ok", "responses_failed",
@@ -162,11 +162,15 @@ class SeasonIngest:
         return staged.where(F.col("dataset") == dataset) if dataset else staged
 
     # Publishing ----------------------------------------------------------------------------
-    def publish(self, dataset: str) -> None:
-        """Replace the year's rows of the stored table and write its CSV export."""
+    def typed_rows(self, dataset: str) -> DataFrame:
+        """Typed rows of the year's counting responses, straight from the staged records."""
         kept = self.manifest(dataset).where("ok").select("session_key", "request_id")
         records = self.staged_records(dataset).join(kept, ["session_key", "request_id"], "left_semi")
-        rows = type_records(records, dataset).withColumn(SEASON, F.lit(self.year))
+        return type_records(records, dataset)
+
+    def publish(self, dataset: str) -> None:
+        """Replace the year's rows of the stored table and write its CSV export."""
+        rows = self.typed_rows(dataset).withColumn(SEASON, F.lit(self.year))
         table = self.path("tables", dataset)
         replace_partitions(rows, table, [SEASON])
         stored = self.spark.read.parquet(table).where(F.col(SEASON) == self.year).drop(SEASON)
@@ -262,11 +266,5 @@ def ingest_dataset(spark: SparkSession, payloads: DataFrame, warehouse: str, dat
     run = SeasonIngest(spark, payloads, warehouse, year)
     report = run.run([dataset])
     if report.where(F.col("outcome") == "stored").isEmpty():
-        return spark.createDataFrame([], _empty_schema(dataset))
+        return spark.createDataFrame([], columns_ddl(dataset))
     return run.stored(dataset)
-
-
-def _empty_schema(dataset: str) -> str:
-    if dataset in KEY_ONLY_DATASETS:
-        return "meeting_key bigint, session_key bigint, fields map<string,string>"
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DATASET_SCHEMAS[dataset].fields)

@@ -1,4 +1,4 @@
-"""Storage jobs: CSV export round trip, partitioned positions, session upserts, race-result ETL."""
+"""Storage jobs: CSV export round trip, partitioned positions, session upserts, race results from stored inputs."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans import race
-from pitwall.plans.ingest import type_records
-from pitwall.sinks import export_csv, replace_partitions, write_partitioned, write_path
+from pitwall.plans.ingest import SEASON, SeasonIngest, declared_columns, type_records
+from pitwall.sinks import export_csv, register_table, write_partitioned, write_path, write_table
+from pitwall.sinks.versions import VersionedTable
 from pitwall.sources.api import ok_body, parse_records
-from pitwall.sources.readers import read, read_csv
-from pitwall.sources.schemas import DATASET_SCHEMAS
+from pitwall.sources.readers import read, read_csv, read_table
+from pitwall.sources.schemas import columns_ddl
 
 
 def export_dataset_csv(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
@@ -45,30 +46,39 @@ def write_dataset_partitioned(spark: SparkSession, df: DataFrame, target: str,
 SLICE = "slice_key"
 
 
+def stints_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored stints at `path`, one slice for each session."""
+    return VersionedTable(spark, path, columns_ddl("stints"))
+
+
 def store_by_session(df: DataFrame, target: str) -> None:
-    """Store a dataset with one partition per session, ready for whole-session replacement."""
-    write_partitioned(df.withColumn(SLICE, F.col("session_key")), target, [SLICE], mode="overwrite")
+    """Store stints in slices of one session each, ready for whole-session replacement."""
+    stints_table(df.sparkSession, target).replace(df, F.col("session_key"), F.lit(0))
+
 
+def new_stint_slices(payloads: DataFrame, merged: DataFrame) -> DataFrame:
+    """Typed records of the newest 'stints' response per session key, when it has records.
 
-def new_stint_slices(payloads: DataFrame) -> DataFrame:
-    """Typed records of the newest 'stints' response per session key, when it has records."""
+    Responses that `merged` (slice, source) names as the source of their session are left out.
+    """
     stints = payloads.where((F.col("dataset") == "stints") & F.col("session_key").isNotNull())
     newest = stints.groupBy("session_key").agg(F.max("request_id").alias("request_id"))
-    latest = stints.join(newest.select("request_id"), "request_id", "left_semi").where(ok_body())
+    due = newest.join(merged, (F.col("slice") == F.col("session_key").cast("string"))
+                      & (F.col("source") == F.col("request_id")), "left_anti")
+    latest = stints.join(due.select("request_id"), "request_id", "left_semi").where(ok_body())
     # The slice is the response's session key; each record keeps its own columns.
-    records = parse_records(latest).select(F.col("session_key").alias(SLICE), "fields")
-    typed = type_records(records, "stints", keep=[SLICE])
-    return typed.select(*DATASET_SCHEMAS["stints"].fieldNames(), SLICE)
+    records = parse_records(latest).select(F.col("session_key").alias(SLICE), "request_id", "fields")
+    return type_records(records, "stints", keep=[SLICE, "request_id"])
 
 
 def upsert_refetched_sessions(spark: SparkSession, table: str, payloads: DataFrame) -> DataFrame:
-    """Replace, in the session-partitioned table at `table`, every session whose newest
-    stints response has records; other sessions stay as stored.  Rerunning with the
-    same responses leaves the same table."""
-    fresh = new_stint_slices(payloads)
-    replace_partitions(fresh, table, [SLICE])
-    stored = spark.read.parquet(table)
-    return stored.select(*DATASET_SCHEMAS["stints"].fieldNames())
+    """Replace, in the stints stored by session at `table`, every session whose newest
+    stints response has records; other sessions stay as stored. All sessions change at
+    once: readers never see part of a merge. Merging the same responses again writes nothing."""
+    stored = stints_table(spark, table)
+    fresh = new_stint_slices(payloads, stored.commits())
+    stored.replace(fresh, F.col(SLICE), F.col("request_id"))
+    return stored.read()
 
 
 RACE_INPUTS = ("sessions", "stints", "positions", "drivers")
@@ -85,3 +95,32 @@ def race_result_etl(spark: SparkSession, inputs: dict[str, tuple[str, str]], tar
                               patch_cars=patch_cars)
     write_path(result, target, mode="overwrite")
     return spark.read.parquet(target)
+
+
+# The race result's inputs and the datasets they come from.
+RACE_DATASETS = {"sessions": "sessions", "stints": "stints", "positions": "position", "drivers": "drivers"}
+
+
+def season_race_results(run: SeasonIngest, database: str, circuit: str = "", session_name: str = "Race",
+                        patch_cars: Sequence[int] = (40,)) -> DataFrame:
+    """Ingest a season's race inputs, compute its race results from the stored tables and publish them.
+
+    The ingested datasets become tables of `database`, of which only the year's rows are read;
+    a dataset for which nothing arrived counts as empty, whatever was stored before. The table
+    `<database>.race_result` is replaced with the result and returned.
+    """
+    spark = run.spark
+    report = run.run(list(RACE_DATASETS.values()))
+    arrived = {r["dataset"] for r in report.where("outcome = 'stored'").collect()}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    frames = {}
+    for name, dataset in RACE_DATASETS.items():
+        if dataset not in arrived:
+            frames[name] = spark.createDataFrame([], columns_ddl(dataset))
+            continue
+        register_table(spark, f"{database}.{dataset}", run.path("tables", dataset))
+        frames[name] = read_table(spark, f"{database}.{dataset}").where(
+            F.col(SEASON) == run.year).select(*declared_columns(dataset))
+    result = race.race_result(**frames, circuit=circuit, session_name=session_name, patch_cars=patch_cars)
+    write_table(result, f"{database}.race_result", path=run.path("published", "race_result"))
+    return read_table(spark, f"{database}.race_result")

@@ -22,12 +22,12 @@ def in_garage():
 
 
 def clean_locations(locations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cleaned, rejects): distinct samples with typed dates and a garage flag, and
-    the distinct rows whose date text is unreadable, with that text."""
-    d = locations.select(*SAMPLE).distinct().withColumn("t", instant("date"))
+    """(cleaned, rejects): distinct samples with typed dates and a garage flag, and the distinct
+    rows whose date text is unreadable, with that text and how often each arrived."""
+    d = locations.groupBy(*SAMPLE).agg(F.count(F.lit(1)).alias("rows")).withColumn("t", instant("date"))
     clean = d.where(F.col("t").isNotNull()).select(
         *ENTRY, F.col("t").alias("date"), "x", "y", "z", in_garage().alias("in_garage"))
-    rejects = d.where(F.col("t").isNull()).select(*ENTRY, F.col("date").alias("date_text"), "x", "y", "z")
+    rejects = d.where(F.col("t").isNull()).select(*ENTRY, F.col("date").alias("date_text"), "x", "y", "z", "rows")
     return clean, rejects
 
 

@@ -3,6 +3,7 @@
 from pitwall.sinks.writers import (
     SINK_KINDS,
     export_csv,
+    register_table,
     replace_partitions,
     replace_table_if_rows,
     write,
@@ -11,5 +12,5 @@ from pitwall.sinks.writers import (
     write_table,
 )
 
-__all__ = ["SINK_KINDS", "export_csv", "replace_partitions", "replace_table_if_rows", "write", "write_partitioned",
-           "write_path", "write_table"]
+__all__ = ["SINK_KINDS", "export_csv", "register_table", "replace_partitions", "replace_table_if_rows", "write",
+           "write_partitioned", "write_path", "write_table"]

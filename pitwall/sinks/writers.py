@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.sources.readers import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
@@ -33,14 +33,16 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] | No
                       mode: str = "overwrite", fmt: str = "parquet") -> None:
     """Write `df` partitioned by `partition_by`; overwrite replaces only written partitions.
 
-    A missing or empty partition list is an error rather than an unpartitioned write.
+    Rows are first gathered by partition, large partitions over several tasks, so that each
+    holds a few files of good size. A missing or empty partition list is an error rather than
+    an unpartitioned write.
     """
     if not partition_by:
         raise ValueError("write_partitioned needs at least one partition column")
     missing = [c for c in partition_by if c not in df.columns]
     if missing:
         raise ValueError(f"partition columns not in the data: {missing}")
-    (df.write.format(fmt).mode(_mode(mode))
+    (df.hint("rebalance", *partition_by).write.format(fmt).mode(_mode(mode))
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
 
@@ -51,14 +53,23 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fm
 
 
 def write_table(df: DataFrame, name: str, mode: str = "overwrite", provider: str = "parquet",
-                partition_by: Sequence[str] | None = None) -> None:
-    """Save `df` as the catalog table `name` (provider Parquet unless given)."""
+                partition_by: Sequence[str] | None = None, path: str | None = None) -> None:
+    """Save `df` as the catalog table `name` (provider Parquet unless given), its files at `path` if given."""
     w = df.write.format(provider).mode(_mode(mode))
+    if path:
+        w = w.option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the Parquet dataset at `path`, with all partitions it has by now, readable as the table `name`."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
 def replace_table_if_rows(df: DataFrame, name: str, provider: str = "parquet",
                           partition_by: Sequence[str] | None = None) -> bool:
     """Overwrite the catalog table `name` with `df` unless `df` is empty (then keep it)."""

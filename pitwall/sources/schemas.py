@@ -79,7 +79,6 @@ DATASET_SCHEMAS: dict[str, StructType] = {
 
 # Datasets whose columns are not declared: only the keys are typed.
 KEY_ONLY_DATASETS = ("meetings", "car_data", "team_radio")
-KEY_ONLY_SCHEMA = _schema("meeting_key bigint, session_key bigint")
 
 # The thirteen datasets a season ingest knows, in the order it runs them.
 DATASETS = (
@@ -96,6 +95,13 @@ RACE_SCHEMAS = {
 }
 
 
+def columns_ddl(dataset: str) -> str:
+    """The stored columns of a dataset as schema text."""
+    if dataset in KEY_ONLY_DATASETS:
+        return "meeting_key bigint, session_key bigint, fields map<string,string>"
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DATASET_SCHEMAS[dataset].fields)
+
+
 def conform(df: DataFrame, schema: StructType, keep_extra: bool = False) -> DataFrame:
     """Select `schema`'s columns, typed leniently; missing columns become NULL.
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.sources.readers import read
-
 TABLES = (
     "sessions", "drivers", "stints", "positions", "laps", "pit", "race_control",
     "weather", "intervals", "locations", "api_payloads",
@@ -15,17 +13,3 @@ TABLES = (
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table `name` stored as `<root>/<name>.parquet`."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def load_race_inputs(spark: SparkSession, locations: dict[str, tuple[str, str]]) -> dict[str, DataFrame]:
-    """The four race-result inputs, each read by its own kind.
-
-    `locations` maps `sessions`, `stints`, `positions` and `drivers` to
-    `(kind, location)`, e.g. `("csv", "/data/stints_csv")` or
-    `("table", "racing.drivers")`.
-    """
-    needed = ("sessions", "stints", "positions", "drivers")
-    missing = [n for n in needed if n not in locations]
-    if missing:
-        raise ValueError(f"race inputs missing: {missing}")
-    return {n: read(spark, *locations[n]) for n in needed}

@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 
 from pitwall import jobs
-from pitwall.sources.transport import DirectoryTransport, fetch_by_key, season_requests
 
 
 def _rank_ok(values, q, v, eps=0.01):
@@ -53,27 +52,14 @@ def test_clean_locations_rejects_unreadable_dates(spark, scratch):
     from pitwall.plans.track import clean_locations
 
     rows = [(1, 10, 1, "2025-05-30T11:00:00+00:00", 0.0, 0.0, 0.0), (1, 10, 1, "2025-05-30T11:00:00+00:00", 0.0, 0.0, 0.0),
-            (1, 10, 1, "bad", 5.0, 1.0, 1.0), (1, 10, 1, None, 5.0, 1.0, 1.0),
+            (1, 10, 1, "bad", 5.0, 1.0, 1.0), (1, 10, 1, "bad", 5.0, 1.0, 1.0), (1, 10, 1, None, 5.0, 1.0, 1.0),
             (1, 10, 1, "2025-05-30T19:00:01+08:00", 5.0, 1.0, 1.0)]
     df = spark.createDataFrame(rows, "session_key bigint, meeting_key bigint, driver_number int, date string, "
                                      "x double, y double, z double")
     clean, rejects = clean_locations(df)
     got = sorted((r.date.isoformat(), r.in_garage) for r in clean.collect())
     assert got == [("2025-05-30T11:00:00", True), ("2025-05-30T11:00:01", False)]
-    assert sorted(str(r.date_text) for r in rejects.collect()) == ["None", "bad"]
-
-
-def test_fetch_by_key_replays_directory(spark, scratch):
-    (scratch / "stints").mkdir()
-    # A made-up response body for the test.
-    (scratch / "stints" / "9000.csv").write_text("session_key,stint_number\n9000,1\n")
-    keys = spark.createDataFrame([(9000,), (9001,)], "session_key bigint")
-    got = fetch_by_key(season_requests(keys, ["stints"], 2025), DirectoryTransport(str(scratch)),
-                       parallelism=2).collect()
-    by_key = {r.session_key: r for r in got}
-    assert by_key[9000].status == 200 and by_key[9000].body.startswith("session_key")
-    assert by_key[9001].status == 404
-    assert len({r.request_id for r in got}) == 2
+    assert sorted((str(r.date_text), r.rows) for r in rejects.collect()) == [("None", 1), ("bad", 2)]
 
 
 def test_payloads_to_rows_counts_data_lines(spark, data_root):
