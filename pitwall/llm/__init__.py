@@ -13,4 +13,7 @@ Each module holds one operator over documents (`doc_id`, `text`, ...) or web pag
     substrings       removal of word passages that occur earlier in the corpus
     extraction       main text of HTML pages
     archive          content-addressed WARC archive
+    jaccard          groups of texts that share most of their word shingles
+    negatives        hard negatives for contrastive training from labelled vectors
+    filters          what quality filters remove, alone and behind others
 """

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import archive, extraction, fingerprints, language, neardup, pieces, sharding, substrings, tiling, urls
+from pitwall.llm import (archive, extraction, filters, fingerprints, jaccard, language, neardup, pieces, sharding,
+                         substrings, tiling, urls)
 from pitwall.llm.storage import small_batches
 from pitwall.session import work_dir
 
@@ -113,3 +114,17 @@ def archive_pages(spark: SparkSession, root: str, target: str | None = None) ->
     number = F.nullif(F.regexp_extract("refers_to", "^<urn:page:(.*)>$", 1), F.lit("none"))
     return kept.read().select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                               number.cast(kind).alias("refers_to"), "intact")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return jaccard.similar_documents(_table(spark, root, "documents"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from every source, for all orders of applying them.
+
+    A: few words; B: repeated words; C: capitals; D: signs of markup; E: copies of earlier texts.
+    """
+    marked = filters.marked_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    return filters.filter_audit(marked, "ABCDE")

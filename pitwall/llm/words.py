@@ -20,7 +20,9 @@ SLICE_BYTES = 4 << 20
 #: Byte table that keeps every byte but turns ASCII white space into separators (0).
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[9, 10, 11, 12, 13, 32]] = 0
-#: The same with A-Z lower-cased and ASCII punctuation dropped to separators.
+#: The same with A-Z lower-cased.
+LOWERED = np.where((PLAIN >= 65) & (PLAIN <= 90), PLAIN + 32, PLAIN).astype(np.uint8)
+#: A-Z lower-cased and ASCII punctuation dropped to separators.
 FOLDED = np.array([0 if b < 128 and not chr(b).isalnum() else ord(chr(b).lower()) if b < 128 else b
                    for b in range(256)], dtype=np.uint8)
 
