@@ -10,8 +10,9 @@ there. The strings are never laid out: a block is the XOR of hashes of its odd b
 
 Candidates are verified on their whole sets. As only the components of the links are wanted,
 not all pairs of a group are compared: first every member of a block with the group's first
-one, then, where parts of a group are still apart, the members of different parts. A short
-parity sketch drops most of those pairs before their sets are fetched.
+one, then, where parts of a group are still apart, the members of different parts. Parity
+sketches, a short one and one as long as the set, drop most of those pairs before any sets are
+fetched. Sets take more room than texts, so they are not stored but made again where needed.
 """
 
 from __future__ import annotations
@@ -31,9 +32,8 @@ from pitwall.llm.words import LOWERED, mixed, sliced, split_words, window_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Longs of the short sketch that each set keeps.
-SKETCH = ("s0", "s1", "s2", "s3")
-SETS = "id {}, n_shingles long, digest binary, shingles array<long>, s0 long, s1 long, s2 long, s3 long"
+#: Longs of the short sketch.
+SHORT = 4
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -44,10 +44,15 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray
             for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
 
 
-def short_sketch(shingles: np.ndarray) -> np.ndarray:
-    """256 bits, each set if an odd number of the shingles fall on it."""
-    counts = np.bincount(shingles >> np.uint64(56), minlength=256)
-    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view("<i8")
+def parity_sketch(shingles: np.ndarray, longs: int) -> np.ndarray:
+    """64 * `longs` bits, each set if an odd number of the shingles fall on it."""
+    counts = np.bincount((shingles & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def long_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A parity sketch with about one to two bits for each shingle, at least those of the short one."""
+    return parity_sketch(shingles, max(SHORT, 1 << max(len(shingles) - 1, 0).bit_length() >> 6))
 
 
 def size_bands(largest: int, percent: int) -> list[int]:
@@ -73,89 +78,106 @@ def block_keys(shingles: np.ndarray, percent: int, ends: np.ndarray) -> np.ndarr
         np.bitwise_xor.at(content, block, mixed(shingles))
         # Empty blocks say little. They only count if there may be no other block that agrees.
         used = np.flatnonzero(content)
-        if len(used) <= n * (100 - percent) // percent:
+        if len(used) <= min(most, n * (100 - percent) // percent):
             used = np.arange(blocks)
         keys.append(mixed(content[used] + mixed(np.uint64(at << 32) + used.astype(np.uint64))))
     return np.concatenate(keys)
 
 
-def document_sets(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """The shingle set of every row: its size, digest, hashes and short sketch (no words: no digest)."""
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, values)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)))
+
+
+def with_sets(texts: DataFrame, wanted: list[str], width: int, percent: int) -> DataFrame:
+    """`texts` with the column `text` replaced by what is wanted of each text's shingle set:
+    its size `n_shingles`, `digest`, parity `sketch`, `blocks` for the join or all `shingles`."""
+    kept = [c for c in texts.columns if c != "text"]
+    kinds = {"n_shingles": "long", "digest": "binary"}
+
     def sets(batches):
+        ends = np.array(size_bands(1 << 40, percent))
+        make = {
+            "n_shingles": lambda found: pa.array([len(s) for s in found], pa.int64()),
+            "digest": lambda found: pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], pa.binary()),
+            "short": lambda found: _lists([parity_sketch(s, SHORT) for s in found]),
+            "sketch": lambda found: _lists([long_sketch(s) for s in found]),
+            "blocks": lambda found: _lists([block_keys(s, percent, ends) for s in found]),
+            "shingles": _lists,
+        }
         for batch in sliced(batches, "text"):
             found = shingle_sets(batch.column("text"), width)
-            flat = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
-            ends = np.cumsum([0, *map(len, found)])
-            sketches = np.stack([short_sketch(s) for s in found]) if found else np.zeros((0, len(SKETCH)), np.int64)
-            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(ends), pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat)),
-                 *[pa.array(np.ascontiguousarray(column)) for column in sketches.T]],
-                ["id", "n_shingles", "digest", "shingles", *SKETCH])
-
-    kind = docs.select(F.col(key).alias("id")).schema["id"].dataType.simpleString()
-    return docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(sets, SETS.format(kind))
-
-
-def blocks_of(sets: DataFrame, percent: int) -> DataFrame:
-    """(block, node) for every block of every set."""
-    def keys(batches):
-        ends = np.array(size_bands(1 << 40, percent))
-        for batch in batches:
-            nodes, shingles = batch.column("node").to_numpy(), batch.column("shingles")
-            for first in range(0, len(nodes), 256):
-                part = [block_keys(s.values.to_numpy().view(np.uint64), percent, ends) for s in shingles[first: first + 256]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(part).view(np.int64)),
-                     pa.array(np.repeat(nodes[first: first + 256], [len(p) for p in part]))], ["block", "node"])
-
-    return sets.select("node", "shingles").mapInArrow(keys, "block long, node long")
-
-
-def _may_link(percent: int) -> Column:
-    """Whether sizes and short sketches of a pair (a, b) leave a link possible."""
-    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    apart = reduce(add, [F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in SKETCH])
-    return (100 * small >= percent * large) & (apart * (100 + percent) <= (100 - percent) * (small + large))
-
-
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the node pairs (a, b) whose whole sets are similar enough."""
-    pairs = stored(pairs, "set_pairs")
-    involved = stored(pairs.select("a").union(pairs.select("b")).toDF("node").distinct(), "paired_nodes")
-    chosen = sets.join(involved, "node", "left_semi")
-    a, b = (chosen.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    either = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * either).select("a", "b")
-
-
-def set_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Links (a, b) that connect all of the distinct sets (`node`, `n_shingles`, `shingles`, sketch)
-    with a similarity of `percent` or more; not every such pair is listed."""
-    facts = stored(sets.select("node", "n_shingles", *SKETCH), "set_facts")
-    whole = Window.partitionBy("block")
-    groups = stored(blocks_of(sets, percent).withColumn("first", F.min("node").over(whole)).withColumn(
-        "last", F.max("node").over(whole)).where("first < last").drop("last"), "set_blocks")
-
-    stars = groups.where("node > first").select(F.col("first").alias("x"), F.col("node").alias("y")).distinct()
-    stars = stars.join(facts.alias("a"), F.col("x") == F.col("a.node")).join(
-        facts.alias("b"), F.col("y") == F.col("b.node")).where(_may_link(percent))
-    links = stored(verified(stars.select(F.col("x").alias("a"), F.col("y").alias("b")), sets, percent), "set_links")
-
-    # Where a group is in one piece by now, nothing is left to find.
-    roots = connected_components(links)
-    root = F.coalesce("root", "node")
-    part = stored(facts.join(roots, "node", "left").withColumn("root", root), "set_parts")
-    heads = part.select(F.col("node").alias("first"), F.col("root").alias("first_root"))
-    members = groups.join(part, "node").join(heads, "first")
-    strays = members.where("root <> first_root")
-    apart = strays.alias("a").join(members.alias("b"), "block").where(
-        (F.col("a.root") != F.col("b.root")) & (F.col("b.node") != F.col("b.first"))
-        & ((F.col("b.root") == F.col("b.first_root")) | (F.col("a.node") < F.col("b.node"))) & _may_link(percent))
-    more = apart.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-    return links.union(verified(more, sets, percent))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *[make[w](found) for w in wanted]], [*kept, *wanted])
+
+    names = [f"{f.name} {f.dataType.simpleString()}" for f in texts.schema if f.name in kept]
+    return texts.mapInArrow(sets, ", ".join(names + [f"{w} {kinds.get(w, 'array<long>')}" for w in wanted]))
+
+
+def _bits_apart(a: Column, b: Column) -> Column:
+    """Differing bits of two sketches; one of twice the other's length is folded to fit."""
+    def folded(own: Column, other: Column) -> Column:
+        half = F.size(other)
+        return F.when(F.size(own) > half, F.zip_with(F.slice(own, 1, half), F.slice(own, half + 1, half),
+                                                     lambda x, y: x.bitwiseXOR(y))).otherwise(own)
+
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), add)
+
+
+class SetJoin:
+    """Links between distinct sets: `classes` has each one's node, size and sketches, `texts` its node and text."""
+
+    def __init__(self, classes: DataFrame, texts: DataFrame, width: int, percent: int):
+        self.texts, self.width, self.percent = texts, width, percent
+        self.sketches = classes.select("node", "n_shingles", "sketch")
+        self.facts = classes.select("node", "n_shingles", *[F.col("short")[i].alias(f"s{i}") for i in range(SHORT)])
+
+    def may_link(self, apart: Column) -> Column:
+        """Whether a pair (a, b) can link by its sizes and the bits by which two sketches differ."""
+        small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
+        return (100 * small >= self.percent * large) & (
+            apart * (100 + self.percent) <= (100 - self.percent) * (small + large))
+
+    def short_apart(self) -> Column:
+        return reduce(add, [F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SHORT)])
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """Those of the node pairs (x, y) whose whole sets are similar enough, as (a, b)."""
+        close = stored(
+            stored(pairs, "set_pairs").join(self.sketches.alias("a"), F.col("x") == F.col("a.node"))
+            .join(self.sketches.alias("b"), F.col("y") == F.col("b.node"))
+            .where(self.may_link(_bits_apart(F.col("a.sketch"), F.col("b.sketch")))).select("x", "y"), "close_sets")
+        involved = stored(close.select("x").union(close.select("y")).toDF("node").distinct(), "compared_nodes")
+        sets = stored(with_sets(self.texts.join(involved, "node", "left_semi"), ["shingles"], self.width, self.percent),
+                      "compared_sets")
+        a, b = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "xy")
+        shared = F.size(F.array_intersect("of_x", "of_y"))
+        either = F.size("of_x") + F.size("of_y") - shared
+        return close.join(a, "x").join(b, "y").where(100 * shared >= self.percent * either).select(
+            F.col("x").alias("a"), F.col("y").alias("b"))
+
+    def links(self) -> DataFrame:
+        """Links (a, b) that connect all similar sets; not every similar pair is listed."""
+        blocks = with_sets(self.texts, ["blocks"], self.width, self.percent).select("node", F.explode("blocks").alias("block"))
+        whole = Window.partitionBy("block")
+        groups = stored(blocks.withColumn("first", F.min("node").over(whole)).withColumn(
+            "last", F.max("node").over(whole)).where("first < last").drop("last"), "set_blocks")
+
+        stars = groups.where("node > first").select(F.col("first").alias("x"), F.col("node").alias("y")).distinct()
+        stars = stars.join(self.facts.alias("a"), F.col("x") == F.col("a.node")).join(
+            self.facts.alias("b"), F.col("y") == F.col("b.node")).where(self.may_link(self.short_apart()))
+        links = stored(self.verified(stars.select("x", "y")), "set_links")
+
+        # Where a group is in one piece by now, nothing is left to find.
+        rooted = stored(self.facts.join(connected_components(links), "node", "left").withColumn(
+            "root", F.coalesce("root", "node")), "set_parts")
+        heads = rooted.select(F.col("node").alias("first"), F.col("root").alias("first_root"))
+        members = groups.join(rooted, "node").join(heads, "first")
+        apart = members.where("root <> first_root").alias("a").join(members.alias("b"), "block").where(
+            (F.col("a.root") != F.col("b.root")) & (F.col("b.node") != F.col("b.first"))
+            & ((F.col("b.root") == F.col("b.first_root")) | (F.col("a.node") < F.col("b.node")))
+            & self.may_link(self.short_apart()))
+        more = apart.select(F.least("a.node", "b.node").alias("x"), F.greatest("a.node", "b.node").alias("y")).distinct()
+        return links.union(self.verified(more))
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS,
@@ -168,13 +190,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     the smallest key that links lead to, the row's own included (NULL if all of those are).
     A text without words (NULL too) has an empty set and links with nothing.
     """
-    sets = stored(document_sets(docs, key, text, width).withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
-    classes = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min("id").alias("least")),
-                     "set_classes")
-    links = stored(set_links(sets.join(classes.select("node"), "node", "left_semi"), percent), "set_links")
+    rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("mark"))
+    sets = stored(with_sets(rows, ["n_shingles", "digest", "short", "sketch"], width, percent), "shingle_sets")
+    # One text stands for all with the same set: it is found again by its key and checksum.
+    classes = stored(sets.where("n_shingles > 0").groupBy("digest").agg(
+        F.min(F.struct("id", "mark")).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("short").alias("short"),
+        F.first("sketch").alias("sketch"), F.min("id").alias("least_id")).withColumn("node", F.monotonically_increasing_id()),
+        "set_classes")
+    texts = rows.join(classes.select("least", "node"), F.col("id").eqNullSafe(F.col("least.id"))
+                      & F.col("mark").eqNullSafe(F.col("least.mark"))).select("node", "text")
+    links = stored(SetJoin(classes, texts, width, percent).links(), "set_links")
     rooted = classes.join(connected_components(links), "node", "left").select(
-        "digest", "least", F.coalesce("root", "node").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+        "digest", "least_id", F.coalesce("root", "node").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     found = rooted.join(smallest, "root").select("digest", "component_id")
     return sets.select("id", "n_shingles", "digest").join(found, "digest", "left").select(
         F.col("id").alias(key), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(
