@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import streaming as streams
-from pitwall.plans import ENTRY, audit, events, health, ingest, live, race, season, storage, track
+from pitwall.plans import ENTRY, audit, duels, events, health, ingest, live, race, season, storage, track
 from pitwall.plans import laps as laps_plans
 from pitwall.session import work_dir
 from pitwall.sinks import write_path
@@ -192,6 +192,24 @@ def close_encounters(spark: SparkSession, root: str, radius: float = 20.0) -> Da
     return track.close_encounters(load(spark, root, "locations"), radius=radius)
 
 
+def lap_traces(spark: SparkSession, root: str) -> DataFrame:
+    return track.lap_traces(load(spark, root, "locations"), load(spark, root, "laps"))
+
+
+# Cars against each other -------------------------------------------------------------------
+
+def overtakes(spark: SparkSession, root: str) -> DataFrame:
+    return duels.overtakes(load(spark, root, "positions"))
+
+
+def pit_window_loss(spark: SparkSession, root: str) -> DataFrame:
+    return duels.pit_window_loss(load(spark, root, "pit"), load(spark, root, "laps"), load(spark, root, "race_control"))
+
+
+def undercut_outcome(spark: SparkSession, root: str) -> DataFrame:
+    return duels.undercut_outcome(load(spark, root, "pit"), load(spark, root, "positions"), load(spark, root, "intervals"))
+
+
 # Season ingest from the API's responses ---------------------------------------------------
 
 def _warehouse(spark: SparkSession, name: str, warehouse: str | None) -> str:

@@ -7,11 +7,12 @@ through the bucketed `with_previous` operator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions import instant, seconds_between
-from pitwall.operators import with_previous
+from pitwall.operators import asof_join, desc, with_previous
+from pitwall.operators.asof import null_safe_left_join, time_bucket
 from pitwall.plans import ENTRY, SESSION
 
 SAMPLE = (*ENTRY, "date", "x", "y", "z")
@@ -51,6 +52,46 @@ def distance_travelled(locations: DataFrame, bucket_seconds: int = 300) -> DataF
     return g
 
 
+def _distance(a: str, b: str):
+    return F.sqrt(sum((F.col(f"{a}.{c}") - F.col(f"{b}.{c}")) ** 2 for c in "xyz"))
+
+
+def with_path_length(samples: DataFrame, by, bucket_seconds: int = 300) -> DataFrame:
+    """`samples` with `path`: the length of the way through the samples of the same `by`, in order of
+    date, x, y and z, from the first one up to each.
+
+    Lengths are summed within time buckets. Each bucket's own length and its way from the last
+    sample before it are then summed over the buckets, a small table, and added.
+    """
+    s = samples.withColumn("at", F.struct("date", "x", "y", "z")).withColumn("bucket", time_bucket("date", bucket_seconds))
+    order = Window.partitionBy(*by, "bucket").orderBy("at")
+    s = s.withColumn("last", F.lag("at").over(order)).withColumn("step", F.coalesce(_distance("at", "last"), F.lit(0.0)))
+    s = s.withColumn("inside", F.sum("step").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    buckets = s.groupBy(*by, "bucket").agg(F.min("at").alias("first"), F.max("at").alias("end"), F.sum("step").alias("length"))
+    earlier = Window.partitionBy(*by).orderBy("bucket")
+    before = F.coalesce(F.lag("length").over(earlier), F.lit(0.0)) + F.coalesce(_distance("first", "left"), F.lit(0.0))
+    carried = buckets.withColumn("left", F.lag("end").over(earlier)).withColumn("before", before).select(
+        *by, "bucket", F.sum("before").over(earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("before"))
+    return null_safe_left_join(s, carried, [*by, "bucket"]).select(
+        *samples.columns, (F.col("inside") + F.col("before")).alias("path"))
+
+
+def lap_traces(locations: DataFrame, laps: DataFrame, bucket_seconds: int = 300) -> DataFrame:
+    """Every sample on the track with its lap, and the seconds and distance since that lap began.
+
+    A sample belongs to the car's last lap begun by then, unless that lap was over already.
+    """
+    begun = laps.select(*ENTRY, F.col("lap_number").cast("int"), instant("date_start").alias("date_start"), "lap_duration")
+    s = asof_join(on_track_samples(locations), begun.distinct(), ENTRY, "date", "date_start", ["lap_number", "lap_duration"],
+                  ties=[desc("lap_number"), desc("lap_duration")], bucket_seconds=bucket_seconds)
+    since = F.unix_micros("date") - F.unix_micros("date_start")
+    driven = F.col("lap_duration").isNull() | (since < F.round(F.col("lap_duration") * 1_000_000))
+    s = s.select(*SAMPLE, F.when(driven, F.col("lap_number")).alias("lap_number"),
+                 F.when(driven, seconds_between("date", "date_start")).alias("lap_seconds"))
+    return with_path_length(s, [*ENTRY, "lap_number"], bucket_seconds).select(
+        *s.columns, F.when(F.col("lap_number").isNotNull(), F.col("path")).alias("lap_distance"))
+
+
 def _distinct_dates(locations: DataFrame) -> DataFrame:
     return (locations.select(*ENTRY, instant("date").alias("date"))
             .where(F.col("date").isNotNull()).distinct())
