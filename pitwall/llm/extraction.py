@@ -30,13 +30,16 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are never part of the main text.
-ASIDE = frozenset("""aside audio button canvas dialog footer form head iframe input label legend math menu nav
+ASIDE = frozenset("""aside audio button canvas dialog footer form head iframe input label legend menu nav
     noscript object script select style svg template textarea title video""".split())
 #: Words in class, id or role that mark such a part.
 ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|
     contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|
     promo\w*|related|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)(?:$|[\s_-])""",
                          re.X | re.I)
+#: An id mostly names what a part is about. It marks one if it has only such words and these.
+PLACES = frozenset("""area bar block bottom box container content inner left links list main outer page panel right
+    section site slot thread top wrap wrapper""".split())
 #: Comments can be longer than what they are about: only names around nearly all text are no such part.
 COMMENTS = ("comment", "disqus")
 NEARLY_ALL = 0.9
@@ -46,6 +49,21 @@ ARTICLE = frozenset(("article", "main"))
 SMOOTHING = 1.0
 
 
+def marking_names(tag: str, attrs: list, inside: bool) -> str:
+    """The names of an element that can mark it as no part of the text; headings have none.
+
+    In an article, the ids of sections are targets of links, but for those of readers' comments.
+    """
+    if not attrs or tag in ("html", "body") or tag in ARTICLE or tag in HEADINGS:
+        return ""
+    names = [v for k, v in attrs if v and k in ("class", "role")]
+    for name in (v for k, v in attrs if v and k == "id"):
+        if not (inside and tag == "section") or name.lower().startswith(COMMENTS):
+            words = re.split(r"[\W_]+", HUMP.sub("-", name).lower())
+            names += [name] if all(w in PLACES or w.isdigit() or ASIDE_NAMES.search(w) for w in words if w) else []
+    return HUMP.sub("-", " ".join(names))
+
+
 class _Lines(HTMLParser):
     """Collects (text, text in links, tags, region, heading, after an excluded part) for each block.
 
@@ -58,10 +76,13 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, int, int, bool, bool]] = []
         #: (tag, hidden by its element, name that marks it, hidden by that name, text before it)
         self.open: list[tuple[str, bool, str, bool, int]] = []
-        #: Text outside links: all of it, without comments, by marking name, and (tag, names around it, text).
+        self.opened: Counter[str] = Counter()
+        #: Innermost marking name that is open, with the one around it.
+        self.around: tuple | None = None
+        #: Text outside links: all of it, without comments, by marking name, and (tag, innermost name around it, text).
         self.all = self.size = 0
         self.held: Counter[str] = Counter()
-        self.bodies: list[tuple[str, set[str], int]] = []
+        self.bodies: list[tuple[str, tuple | None, int]] = []
         self.named = self.comments = self.marks = 0
         self.hidden = self.articles = self.regions = self.links = 0
         self.cut = False
@@ -80,7 +101,8 @@ class _Lines(HTMLParser):
 
     def _leave(self, at: int) -> None:
         """Close the open elements from the given one on."""
-        for place, (tag, hidden, name, by_name, before) in enumerate(self.open[at:], at):
+        for tag, hidden, name, by_name, before in reversed(self.open[at:]):
+            self.opened[tag] -= 1
             self.hidden -= hidden
             self.named -= by_name
             if name.startswith(COMMENTS):
@@ -88,8 +110,10 @@ class _Lines(HTMLParser):
                 self.held[name] += self.all - before
             elif name:
                 self.held[name] += self.size - before
+            if name:
+                self.around = self.around[1]
             if tag in ARTICLE:
-                self.bodies.append((tag, {o[2] for o in self.open[:place]} - {""}, self.size - before))
+                self.bodies.append((tag, self.around, self.size - before))
             self.articles -= tag in ARTICLE
             self.links -= tag == "a"
         del self.open[at:]
@@ -110,7 +134,13 @@ class _Lines(HTMLParser):
         self._leave(0)
         longest = max((size for tag, _, size in self.bodies if tag == "article"), default=0)
         # Short articles beside a longer one are teasers of other pages.
-        found = {n for tag, names, size in self.bodies if size and (tag == "main" or 2 * size >= longest) for n in names}
+        found, seen = set(), set()
+        for tag, around, size in self.bodies:
+            if size and (tag == "main" or 2 * size >= longest):
+                while around and id(around) not in seen:
+                    seen.add(id(around))
+                    found.add(around[0])
+                    around = around[1]
         # Beside an article, an advert is one however long it is.
         found |= {n for n, size in self.held.items() if not (longest and " " in n)
                   and size > (NEARLY_ALL * self.all if n.startswith(COMMENTS) else self.size / 2)}
@@ -121,21 +151,21 @@ class _Lines(HTMLParser):
             self._line()
             # Paragraphs and list items end where the next block of their kind begins.
             if self.open and (self.open[-1][0] == tag == "li" or any(o[0] == "p" for o in self.open[-4:])):
-                last = max(i for i, o in enumerate(self.open) if o[0] in ("p", "li"))
-                self._leave(last)
+                self._leave(max(i for i in range(max(0, len(self.open) - 4), len(self.open)) if self.open[i][0] in ("p", "li")))
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
+        names = marking_names(tag, attrs, bool(self.articles))
         # A page's header is left out, an article's own holds its title.
         hidden = tag in ASIDE or tag == "header" and not self.articles or any(k == "hidden" for k, _ in attrs)
         name = ""
-        if names and tag not in ("html", "body") and tag not in ARTICLE and ASIDE_NAMES.search(
-                names := HUMP.sub("-", names)):
+        if names and ASIDE_NAMES.search(names):
             name = self._name(names)
+            self.around = (name, self.around)
         by_name, comments = bool(name) and name not in self.shown, name.startswith(COMMENTS)
+        self.opened[tag] += 1
         self.open.append((tag, hidden, name, by_name, self.all if comments else self.size))
         self.hidden += hidden
         self.named += by_name
@@ -151,10 +181,11 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self._line()
         self.tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self._leave(at)
-                break
+        if self.opened[tag]:
+            at = len(self.open) - 1
+            while self.open[at][0] != tag:
+                at -= 1
+            self._leave(at)
 
     def handle_data(self, data: str) -> None:
         if self.hidden:

@@ -6,6 +6,7 @@ All texts, pages and names in this module are made up for the tests.
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -319,6 +320,26 @@ def test_names_alone_do_not_hide_the_main_text():
         assert extraction.main_text(f"<body>{page}</body>").split("\n") == texts
 
 
+def test_sections_and_headings_stay_whatever_they_are_about():
+    text = "Some plain words of a paragraph that is long enough to count as text. " * 3
+    page = (f"<html><body><nav>Home</nav><article><h2 id='search'>Search</h2><p>{text}</p><section id='social-history'>"
+            f"<h3 class='related'>Menu</h3><p>{text}</p></section><section id='comments'><p>Well said!</p></section>"
+            f"<p>So <math><mi>a</mi><mo>=</mo><mi>b</mi></math>.</p><div id='comments'><p>Nice!</p></div>"
+            f"<div class='share'>Share</div></article></body></html>")
+    own = text.strip()
+    assert extraction.main_text(page).split("\n") == ["Search", own, "Menu", own, "So a=b."]
+    plain = f"<body><div id='page-menu'>Top</div><div id='social-history'><p>{text}</p></div><p>{text}</p></body>"
+    assert extraction.main_text(plain).split("\n") == [own, own]
+
+
+@pytest.mark.parametrize("piece", ["<b>a</i>", "<article><b>a", "<div class=widget><article>a", "<b><p>a", "<li>a", "</p>a<b>",
+                                   "<div id=ad>a"])
+def test_long_pages_of_unclosed_tags(piece):
+    began = time.process_time()
+    extraction.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 15  # a few seconds; in proportion to the square it would be many minutes
+
+
 def test_archive_round_trip(spark, scratch):
     html = ["<p>é</p>", "x", "<p>é</p>", None, "", "x" * 100_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/{i}\n", h) for i, h in enumerate(html)],
