@@ -78,8 +78,7 @@ def judge_page_urls(spark: SparkSession, root: str, rules: list[urls.Rule] | Non
 
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """One row for each document and benchmark item that it gives away."""
-    found = tiling.benchmark_overlaps(F.col("text"), _table(spark, root, "benchmark"))
-    return _table(spark, root, "documents").select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+    return tiling.benchmark_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark")).drop("text_mark")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

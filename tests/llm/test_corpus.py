@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -201,10 +202,54 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     texts = [other + " " + item.upper() + "! " + other, " ".join(own[12:] + ["and"] + own[:12]),
              " ".join(own[:8]) + other, other, None, "", " ".join([item] * 50)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for block_bytes in (1 << 20, 64):
-        leaks = docs.select("doc_id", F.explode(tiling.benchmark_overlaps(F.col("text"), benchmark, block_bytes=block_bytes)))
-        assert {(r.doc_id, r.col.item_id) for r in leaks.collect()} == {(d, i) for d in (0, 1, 6) for i in (7, 10)}
-    assert docs.where(F.size(tiling.benchmark_overlaps(F.col("text"), benchmark.limit(0))) > 0).count() == 0
+    leaks = tiling.benchmark_overlaps(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(d, i) for d in (0, 1, 6) for i in (7, 10)}
+    kept = tiling.without_leaks(docs.withColumn("text_mark", F.lit(1)), benchmark)
+    assert {tuple(r) for r in kept.collect()} == {(d, texts[d], 1) for d in (2, 3, 4, 5)}
+    assert tiling.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
+    assert tiling.benchmark_overlaps(docs.limit(0), benchmark).count() == 0
+
+
+def tiled(item: list[int], text: list[int], least: int) -> int:
+    """Words of the item that greedy string tiling covers, by comparing everything with everything."""
+    item, text, covered = list(item), list(text), 0
+    while True:
+        best = (least - 1, 0, 0)
+        for d in range(-len(item), len(text)):
+            length = 0
+            for i in range(max(0, -d), min(len(item), len(text) - d)):
+                length = length + 1 if item[i] == text[i + d] is not None else 0
+                if length > best[0]:
+                    best = (length, i - length + 1, i + d - length + 1)
+        length, i, j = best
+        if length < least:
+            return covered
+        item[i: i + length], text[j: j + length] = [None] * length, [None] * length
+        covered += length
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_tiles_of_repetitive_texts(monkeypatch, seed):
+    """Thinned out or not, texts full of repeats cover as much of an item as in full comparison."""
+    pick = random.Random(seed)
+    phrase = [pick.randrange(3) for _ in range(pick.choice([1, 2, 7]))]
+    item = (phrase * 9)[: pick.randint(8, 16)] + [pick.randrange(4) for _ in range(6)]
+    text = []
+    while len(text) < 700:
+        text += pick.choice([phrase * pick.randint(1, 60), item[pick.randrange(9):], [pick.randrange(4) for _ in range(5)]])
+    expected = tiled(item, text, 3)
+    text, item = np.array(text, np.uint64), np.array(item, np.uint64)
+    for many in (1 << 20, 0):
+        monkeypatch.setattr(tiling, "MANY_PAIRS", many)
+        assert tiling.tile(len(item), *tiling.equal_runs(text, item, 3), 3)[0] == expected
+
+
+def test_a_long_text_of_one_word_needs_little_memory():
+    text, item = np.full(2_000_000, 5, np.uint64), np.full(200, 5, np.uint64)
+    tracemalloc.start()
+    assert tiling.tile(200, *tiling.equal_runs(text, item, 5), 5) == (200, 200)
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20
+    tracemalloc.stop()
 
 
 def test_language_on_held_out_texts(spark):
