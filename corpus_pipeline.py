@@ -48,8 +48,7 @@ def first_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that give benchmark items away."""
     small_batches(spark)
-    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
-    return docs.where(F.size(tiling.benchmark_overlaps(F.col("text"), benchmark)) == 0)
+    return tiling.without_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
