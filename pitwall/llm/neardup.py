@@ -209,13 +209,14 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     NULL keys count as larger than all others. Of rows that share key and fingerprint, one stays.
     """
-    mark = "_fingerprint"
-    marked = docs.withColumn(mark, shingle_fingerprint(F.col(text), shingle_words))
-    narrow = stored(marked.select(F.col(key).alias("id"), F.col(mark).alias("fingerprint")), "document_fingerprints")
+    # Whatever the columns are called, inside `row` their names clash with none.
+    marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[key].alias("id"),
+                         shingle_fingerprint(docs[text], shingle_words).alias("fingerprint"))
+    narrow = stored(marked.select("id", "fingerprint"), "document_fingerprints")
     components = near_components(narrow, "id", radius)
     # Of a component's fingerprints, several can hold its smallest key: take the smallest.
     kept = narrow.groupBy("fingerprint").agg(F.min("id").alias("id")).join(components, "fingerprint").where(
-        F.col("id").eqNullSafe(F.col("component_id"))).groupBy("id", "root").agg(F.min("fingerprint").alias("fingerprint"))
-    found = marked.join(kept.select(F.col("id").alias("_id"), F.col("fingerprint").alias("_kept")),
-                        F.col(key).eqNullSafe(F.col("_id")) & (F.col(mark) == F.col("_kept")), "left_semi")
-    return found.dropDuplicates([key, mark]).select(*[docs[c] for c in docs.columns])
+        F.col("id").eqNullSafe(F.col("component_id"))).groupBy("id", "root").agg(F.min("fingerprint").alias("of"))
+    found = marked.join(kept.select(F.col("id").alias("kept"), "of"),
+                        F.col("id").eqNullSafe(F.col("kept")) & (F.col("fingerprint") == F.col("of")), "left_semi")
+    return found.dropDuplicates(["id", "fingerprint"]).select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -98,8 +98,8 @@ def _windows(batches):
              pa.array(at[starts].astype(np.int32))], ["rank", "doc", "hash", "at"])
 
 
-def _removal(batches):
-    """Add the words that are left, joined by one space, and the counts."""
+def _removal(batches, spacing: bool):
+    """Add the words that are left, with their own spacing or joined by one space, and the counts."""
     for batch in sliced(batches, "text"):
         words = split_words(batch.column("text"))
         _, _, left = _positions(words)
@@ -112,14 +112,15 @@ def _removal(batches):
         np.add.at(change, repeated + WINDOW, -1)
         kept = (np.cumsum(change[:-1]) == 0) & ~(copy & (np.diff(words.first) >= WINDOW))[row]
         before = np.concatenate([[0], np.cumsum(~kept)])[words.first]
-        texts = [words.text(a + np.flatnonzero(kept[a:b])) for a, b in zip(words.first[:-1], words.first[1:])]
+        joined = words.cut if spacing else words.text
+        texts = [joined(a + np.flatnonzero(kept[a:b])) for a, b in zip(words.first[:-1], words.first[1:])]
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), batch.column("text"), pa.array(texts, pa.binary()).cast(pa.string()),
              pa.array(np.diff(words.first)), pa.array(np.diff(before))],
             ["row", "text", "kept", "n_words", "n_removed"])
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", spacing: bool = False) -> DataFrame:
     """Take out every word covered by a window of 20 words that also starts earlier.
 
     Words are split at ASCII white space and compared exactly as they are. Earlier means a
@@ -128,7 +129,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     left. Rows equal in key and text are one document and get the same result.
 
     Returns (row, text, kept, n_words, n_removed): `row` holds the other columns of `docs`,
-    `text` the input, `kept` the words left, joined by one space (empty for a NULL text).
+    `text` the input, `kept` the words left, joined by one space (empty for a NULL text). With `spacing`, they keep
+    the white space and line breaks between them.
     """
     others = [docs[c] for c in docs.columns if c != text]
     rows = docs.select(
@@ -152,4 +154,4 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     firsts = windows.groupBy("hash").agg(F.min(F.struct("rank", "doc", "at")).alias("first")).select("first.*")
     judged = marked.join(firsts.groupBy("doc").agg(F.collect_set("at").alias("firsts")), "doc", "left")
     row = judged.schema["row"].dataType.simpleString()
-    return judged.mapInArrow(_removal, f"row {row}, text string, kept string, n_words long, n_removed long")
+    return judged.mapInArrow(lambda batches: _removal(batches, spacing), f"row {row}, text string, kept string, n_words long, n_removed long")

@@ -68,6 +68,18 @@ class Words:
         data = memoryview(self.data)
         return b" ".join([data[a:b] for a, b in zip(self.starts[words].tolist(), self.ends[words].tolist())])
 
+    def cut(self, words: np.ndarray) -> bytes:
+        """The given words with the white space between them; where others are left out, a line break wins."""
+        if len(words) == 0:
+            return b""
+        data, gaps = memoryview(self.data), np.flatnonzero(np.diff(words) != 1)
+        first, last = words[np.append(0, gaps + 1)], words[np.append(gaps, len(words) - 1)]
+        parts = [bytes(data[self.starts[first[0]]: self.ends[last[0]]])]
+        for end, start, stop in zip(last, first[1:], last[1:]):
+            after, before = (bytes(data[self.ends[w]: self.starts[w + 1]]) for w in (end, start - 1))
+            parts += [after if b"\n" in after and b"\n" not in before else before, bytes(data[self.starts[start]: self.ends[stop]])]
+        return b"".join(parts)
+
 
 def split_words(texts: pa.Array, table: np.ndarray = PLAIN) -> Words:
     """Split every text (NULL: empty) at the bytes that `table` maps to 0 and hash the words."""

@@ -185,6 +185,18 @@ def test_repeated_passages_match_brute_force(corpus, nothing):
     assert substrings.without_repeats(nothing).count() == 0
 
 
+def test_pipeline_stages_keep_spacing_and_odd_columns(spark):
+    passage = " ".join(f"p{i}" for i in range(25))
+    texts = ["one\n\ntwo  three " + passage + "\nfour", "five\n" + passage + " six\n\nseven\teight", "nine  ten", passage]
+    docs = spark.createDataFrame([(i, t, len(t), i, "a", "b", "c") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, n_chars int, _id int, _kept string, row string, id string")
+    left = {r.doc_id: r for r in corpus_pipeline.first_passages(spark, docs, "").collect()}
+    assert {k: r.text for k, r in left.items()} == {0: texts[0], 1: "five\nsix\n\nseven\teight", 2: texts[2]}
+    assert all(r.n_chars == len(r.text) and r._id == k for k, r in left.items())
+    copies = docs.union(docs.withColumn("doc_id", F.col("doc_id") + 10))
+    assert sorted(map(tuple, corpus_pipeline.one_of_near_duplicates(spark, copies, "").collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_word_hashes_do_not_depend_on_place_or_block(monkeypatch):
     texts = pa.array(["a b  a\tab", None, "", " x" * 9, "a b\n", "y" * 50 + " a"])
     whole = words.split_words(texts)
