@@ -36,7 +36,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
 def first_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that occur earlier in the corpus, and documents of which nothing is left."""
     small_batches(spark)
-    judged = substrings.without_repeats(docs)
+    judged = substrings.without_repeats(docs, spacing=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     left = judged.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return left.select(*[
