@@ -3,9 +3,10 @@
 Hosts whose pages the rules allow pass trust on to the hosts they link to; hosts whose pages
 the rules block pass distrust back to the hosts that link to them. Both are personalised
 PageRank over host edges, seen from the host that is judged: a random walk from it along the
-links ends on blocked pages as often as the host is distrusted, one against the links ends on
-allowed pages as often as it is trusted. So neither shrinks when more hosts link to the same
-one. A host with more distrust than trust, and enough of it, is blocked where no rule decides.
+links, ending at every step with the same chance, ends on blocked pages as often as the host
+is distrusted; one against the links ends on allowed pages as often as it is trusted. So
+neither shrinks when more hosts link to the same one, and both fade from step to step. A host
+with more distrust than trust, and enough of it, is blocked where no rule decides.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 from pitwall.llm.storage import stored
 
 ALLOW, BLOCK = "allow", "block"
-#: Share of a host's score that comes from its links if rules decide all of its pages, and
-#: rounds of passing scores on.
-PASSED = 0.5
-ROUNDS = 8
-#: Distrust from which a host is blocked: that of a host with half of its pages blocked by rules,
-#: or without ruled pages and with half of its links to hosts that are blocked as a whole.
+#: Chance that a walk goes on at a step.
+PASSED = 0.85
+#: Scores are settled when what is still to come can't change any by more than this.
+TOLERANCE = 1e-4
+#: Distrust from which a host is blocked: that of a host with half of its pages blocked by rules.
+#: Hosts whose links all lead to blocked ones reach it up to four steps away.
 MIN_DISTRUST = 0.5 * (1 - PASSED)
+#: Places that a host's score is sent to, so that the pages of a large host meet it in many tasks.
+PLACES = 16
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -72,31 +75,27 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
         "source", "target").agg(F.count(F.lit(1)).alias("links"))
 
 
-def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS, passed: float = PASSED) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, passed: float = PASSED, tolerance: float = TOLERANCE) -> DataFrame:
     """(host, trust, distrust) from seeds (host, trust, distrust) with shares between 0 and 1.
 
-    Each round a host takes the mean of what its neighbours hold, weighted by links: trust
-    from the hosts that link to it, distrust from those it links to. The more of its pages
-    rules decide, the more its own shares count beside that, up to 1 - `passed`.
+    A host keeps 1 - `passed` of its own shares and takes `passed` of the mean of its neighbours,
+    weighted by links: trust from the hosts that link to it, distrust from those it links to.
     """
     links = stored(links, "host_links")
-    if links.isEmpty():
-        return seeds.select("host", *[(F.col(c) * (1 - passed)).alias(c) for c in ("trust", "distrust")])
-    ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("giver"), F.col("target").alias("taker"), "links")
-    ways = ways.union(links.select(F.lit("distrust"), "target", "source", "links"))
-    whole = ways.groupBy("kind", F.col("taker").alias("host")).agg(F.sum("links").alias("all"))
-    ruled = F.coalesce(F.col("trust") + F.col("distrust"), F.lit(0.0))
-    whole = whole.join(seeds, "host", "left").select("kind", "host", ((1 - ruled * (1 - passed)) / F.col("all")).alias("each"))
-    ways = stored(ways.withColumnRenamed("taker", "host").join(whole, ["kind", "host"]).select(
-        "kind", "giver", "host", (F.col("links") * F.col("each")).alias("part")), "host_ways")
-    own = stored(seeds.select("host", F.explode(F.create_map(
-        F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "own")).where("own > 0"), "host_seeds")
-    score = own.select("host", "kind", (F.col("own") * (1 - passed)).alias("score"))
-    for _ in range(rounds):
-        given = ways.join(score.select(F.col("host").alias("giver"), "kind", "score"), ["kind", "giver"]).select(
-            "host", "kind", (F.col("score") * F.col("part")).alias("score"))
-        kept = own.select("host", "kind", (F.col("own") * (1 - passed)).alias("score"))
-        score = stored(kept.union(given).groupBy("host", "kind").agg(F.sum("score").alias("score")), "host_scores")
+    wave = stored(seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias(
+        "kind", "own")).where("own > 0").select("host", "kind", (F.col("own") * (1 - passed)).alias("score")), "host_scores")
+    score = wave
+    if not links.isEmpty():
+        ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("giver"), F.col("target").alias("host"), "links")
+        ways = ways.union(links.select(F.lit("distrust"), "target", "source", "links"))
+        every = ways.groupBy("kind", "host").agg(F.sum("links").alias("every"))
+        ways = stored(ways.join(every, ["kind", "host"]).select(
+            "kind", "giver", "host", (passed * F.col("links") / F.col("every")).alias("part")), "host_ways")
+        # Each wave is what reaches the hosts after one step more; all later ones together are bounded by it.
+        while (wave.agg(F.max("score")).first()[0] or 0) * passed / (1 - passed) > tolerance:
+            wave = stored(ways.join(wave.withColumnRenamed("host", "giver"), ["kind", "giver"]).groupBy("host", "kind").agg(
+                F.sum(F.col("score") * F.col("part")).alias("score")), "host_scores")
+            score = score.union(wave)
     return score.groupBy("host").agg(*[
         F.coalesce(F.sum(F.when(F.col("kind") == c, F.col("score"))), F.lit(0.0)).alias(c) for c in ("trust", "distrust")])
 
@@ -118,6 +117,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: s
         share(ALLOW).alias("trust"), share(BLOCK).alias("distrust"))
     scores = spread(seeds, host_links(pages, url, html))
     blocked = (F.col("distrust") > F.col("trust")) & (F.col("distrust") >= MIN_DISTRUST)
-    return ruled.join(scores, "host", "left").select(
+    placed = scores.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))))
+    dealt = ruled.withColumn("place", F.pmod(F.xxhash64("key", "path"), F.lit(PLACES)).cast("int"))
+    return dealt.join(placed, ["host", "place"], "left").select(
         F.col("key").alias(key), "host", "path", F.col("choice.rule").alias("rule"),
         F.coalesce("choice.verdict", F.when(blocked, BLOCK).otherwise(ALLOW)).alias("verdict"), "trust", "distrust")

@@ -343,6 +343,28 @@ def test_distrust_reaches_all_linking_hosts(spark):
     assert blocked == {"bad.com", "one.net", "two.net", "three.net", "far.net", "farther.net"}
 
 
+def test_scores_are_pagerank_and_fade_along_a_chain(spark):
+    pick = random.Random(8)
+    hosts = [f"h{i}" for i in range(30)]
+    links = {(a, b): pick.randint(1, 5) for a, b in (pick.sample(hosts[:22], 2) for _ in range(70))}
+    links |= {(f"h{i + 1}", f"h{i}"): 1 for i in range(22, 29)}
+    shares = {h: (pick.random() / 2, pick.random() / 2) for h in hosts[:8]} | {"h22": (0.0, 1.0)}
+    got = {r.host: (r.trust, r.distrust) for r in urls.spread(
+        spark.createDataFrame([(h, *s) for h, s in shares.items()], "host string, trust double, distrust double"),
+        spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "source string, target string, links long")).collect()}
+    ways = np.zeros((30, 30))
+    for (a, b), n in links.items():
+        ways[int(a[1:]), int(b[1:])] = n
+    for kind, matrix in enumerate((ways.T, ways)):
+        mean = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        own = np.array([shares.get(h, (0, 0))[kind] for h in hosts])
+        expected = np.linalg.solve(np.eye(30) - 0.85 * mean, 0.15 * own)
+        assert np.allclose([got.get(h, (0, 0))[kind] for h in hosts], expected, atol=1e-4)
+    chain = [got[f"h{i}"][1] for i in range(22, 30)]
+    assert all(near > far for near, far in zip(chain, chain[1:]))
+    assert chain[4] >= urls.MIN_DISTRUST > chain[5]
+
+
 def test_main_text():
     page = ('<html><head><title>t</title></head><body><nav><a href="/">Home</a></nav><header>Site</header>{}'
             '<div class="comments"><p>A reader says a lot of words here, more than most.</p></div><footer>f</footer>')
