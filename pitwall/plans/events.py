@@ -72,13 +72,9 @@ def track_limit_deletions(race_control: DataFrame) -> DataFrame:
     deleted = (rc.where(F.col("msg").contains("DELETED") & F.col("msg").contains("TRACK LIMITS") & (car != ""))
                .select(*SESSION, car.try_cast("int").alias("car_number"),
                        F.regexp_extract_all("msg", F.lit(r"TURN ([0-9]+)"), 1).alias("turn_texts")))
-    counts = deleted.groupBy(*SESSION, "car_number").agg(F.count(F.lit(1)).alias("deletions"))
-    turns = (deleted.select(*SESSION, "car_number", F.explode("turn_texts").alias("turn"))
-             .select(*SESSION, "car_number", F.col("turn").try_cast("int").alias("turn"))
-             .groupBy(*SESSION, "car_number").agg(F.array_sort(F.collect_set("turn")).alias("turns")))
-    return (counts.join(turns, [*SESSION, "car_number"], "left")
-            .select(*SESSION, "car_number", "deletions",
-                    F.coalesce("turns", F.array().cast("array<int>")).alias("turns")))
+    numbers = F.transform(F.flatten(F.collect_set("turn_texts")), lambda turn: turn.try_cast("int"))
+    return deleted.groupBy(*SESSION, "car_number").agg(
+        F.count(F.lit(1)).alias("deletions"), F.array_sort(F.array_distinct(F.array_compact(numbers))).alias("turns"))
 
 
 def neutralised_periods(race_control: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

@@ -105,14 +105,12 @@ def _gaps(locations: DataFrame, bucket_seconds: int) -> DataFrame:
 
 def telemetry_coverage(locations: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Rows, distinct samples, re-sent rows, time span and longest gap per entry."""
-    per_sample = locations.select(*SAMPLE).groupBy(*SAMPLE).agg(F.count(F.lit(1)).alias("n"))
-    g = (per_sample.withColumn("t", instant("date")).groupBy(*ENTRY).agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("samples"),
-        F.min("t").alias("first_sample"), F.max("t").alias("last_sample")))
-    longest = _gaps(locations, bucket_seconds).groupBy(*ENTRY).agg(F.max("gap").alias("longest_gap_s"))
-    return (g.join(longest, list(ENTRY), "left")
-            .select(*ENTRY, "rows", "samples", (F.col("rows") - F.col("samples")).alias("resent"),
-                    "first_sample", "last_sample", "longest_gap_s"))
+    samples = locations.groupBy(*SAMPLE).agg(F.count(F.lit(1)).alias("n")).withColumn("t", instant("date"))
+    seq = with_previous(samples, ENTRY, "t", [], order=["x", "y", "z"], bucket_seconds=bucket_seconds)
+    gap = F.when(F.col("t") > F.col("prev_t"), seconds_between("t", "prev_t"))
+    return seq.groupBy(*ENTRY).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("samples"), (F.sum("n") - F.count(F.lit(1))).alias("resent"),
+        F.min("t").alias("first_sample"), F.max("t").alias("last_sample"), F.max(gap).alias("longest_gap_s"))
 
 
 def sample_interval_quantiles(locations: DataFrame, accuracy: int = 10_000,
@@ -130,15 +128,13 @@ def track_occupancy_grid(locations: DataFrame, sessions: DataFrame, cell: float
     circuits = sessions.select(F.col("session_key").cast("long"), F.col("circuit_key").cast("int")).distinct()
     s = (locations.select(*SAMPLE).distinct().where(~in_garage())
          .join(circuits, "session_key", "inner"))
-    return s.groupBy(
-        "circuit_key",
-        F.floor(F.col("x") / cell).cast("long").alias("cell_x"),
-        F.floor(F.col("y") / cell).cast("long").alias("cell_y"),
-    ).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.count_distinct("session_key").alias("sessions"),
-        F.count_distinct("driver_number").alias("cars"),
-        F.avg("z").alias("mean_z"))
+    cell_of = lambda c: F.floor(F.col(c) / cell).cast("long").alias(f"cell_{c}")
+    # Counted for each car and session first: the distinct counts then see few rows.
+    visits = s.groupBy("circuit_key", cell_of("x"), cell_of("y"), "session_key", "driver_number").agg(
+        F.count(F.lit(1)).alias("samples"), F.sum("z").alias("z"))
+    return visits.groupBy("circuit_key", "cell_x", "cell_y").agg(
+        F.sum("samples").alias("samples"), F.count_distinct("session_key").alias("sessions"),
+        F.count_distinct("driver_number").alias("cars"), (F.sum("z") / F.sum("samples")).alias("mean_z"))
 
 
 # Half of the 3 x 3 neighbourhood: for any two adjacent cells exactly one is
