@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import streaming as streams
-from pitwall.plans import ENTRY, audit, duels, events, health, ingest, live, race, season, storage, track
+from pitwall.plans import ENTRY, audit, duels, events, fits, health, ingest, live, race, season, storage, timeline, track
 from pitwall.plans import laps as laps_plans
 from pitwall.session import work_dir
 from pitwall.sinks import write_path
@@ -76,6 +76,27 @@ def teammate_duels(spark: SparkSession, root: str) -> DataFrame:
                                  load(spark, root, "laps"), load(spark, root, "positions"))
 
 
+def driver_history(spark: SparkSession, root: str) -> DataFrame:
+    return season.driver_history(load(spark, root, "drivers"), load(spark, root, "sessions"))
+
+
+def form_guide(spark: SparkSession, root: str) -> DataFrame:
+    return season.form_guide(load(spark, root, "sessions"), load(spark, root, "drivers"), load(spark, root, "positions"),
+                             load(spark, root, "laps"))
+
+
+def stint_details(spark: SparkSession, root: str, target: str | None = None, patch_cars=(40,)) -> DataFrame:
+    """Store every stint with the details of its session and driver and return the stored copy."""
+    target = target or work_dir(spark, "stint_details")
+    write_path(race.stint_details(load(spark, root, "stints"), load(spark, root, "sessions"), load(spark, root, "drivers"),
+                                  patch_cars), target, mode="overwrite")
+    return spark.read.parquet(target)
+
+
+def race_classification(spark: SparkSession, root: str, session_name: str = "Race") -> DataFrame:
+    return laps_plans.race_classification(load(spark, root, "sessions"), load(spark, root, "laps"), session_name)
+
+
 # Laps, sectors, speed traps and stints -------------------------------------------------
 
 def fastest_laps(spark: SparkSession, root: str) -> DataFrame:
@@ -110,6 +131,10 @@ def tyre_degradation(spark: SparkSession, root: str) -> DataFrame:
     return laps_plans.tyre_degradation(load(spark, root, "stints"), load(spark, root, "laps"))
 
 
+def expected_lap_times(spark: SparkSession, root: str) -> DataFrame:
+    return fits.expected_lap_times(load(spark, root, "sessions"), load(spark, root, "stints"), load(spark, root, "laps"))
+
+
 def laps_with_weather(spark: SparkSession, root: str) -> DataFrame:
     return laps_plans.laps_with_weather(load(spark, root, "laps"), load(spark, root, "weather"))
 
@@ -161,6 +186,11 @@ def gap_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return events.gap_per_minute(load(spark, root, "intervals"))
 
 
+def session_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.session_timeline(load(spark, root, "race_control"), load(spark, root, "pit"),
+                                     load(spark, root, "positions"), load(spark, root, "laps"))
+
+
 # Car locations ----------------------------------------------------------------------------
 
 def clean_locations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -196,6 +226,10 @@ def lap_traces(spark: SparkSession, root: str) -> DataFrame:
     return track.lap_traces(load(spark, root, "locations"), load(spark, root, "laps"))
 
 
+def track_dominance(spark: SparkSession, root: str) -> DataFrame:
+    return track.track_dominance(load(spark, root, "locations"), load(spark, root, "laps"))
+
+
 # Cars against each other -------------------------------------------------------------------
 
 def overtakes(spark: SparkSession, root: str) -> DataFrame:
@@ -405,6 +439,14 @@ def stream_locations_dedup(spark: SparkSession, root: str, workdir: str | None =
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
+def live_battles(spark: SparkSession, root: str, workdir: str | None = None, pause_seconds: int = 30) -> DataFrame:
+    """Stream the intervals table through the battles job and return the result table."""
+    target, checkpoint = _stream_dirs(spark, "live_battles", workdir)
+    source = streams.file_stream(spark, root, load(spark, root, "intervals").schema, glob="intervals.parquet")
+    streams.run_to_end(streams.battles_query(source, target, checkpoint, pause_seconds))
+    return streams.battles_table(spark, target).read()
+
+
 # Strategy and lap-by-lap gaps -------------------------------------------------------------
 
 def stint_strategy(spark: SparkSession, root: str) -> DataFrame:

@@ -7,10 +7,10 @@ stint exist, the one that ran longest counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions import instant
+from pitwall.functions import instant, seconds_between
 from pitwall.operators import asc, asof_join, desc, top_per_key
 from pitwall.plans import ENTRY, SESSION
 from pitwall.sources.schemas import DATASET_SCHEMAS, conform
@@ -148,8 +148,11 @@ def compound_usage(stints: DataFrame) -> DataFrame:
     return g.select(*SESSION, "compound", "stints", "cars", "laps", "open_stints")
 
 
-def tyre_degradation(stints: DataFrame, laps: DataFrame) -> DataFrame:
-    """Least-squares lap time against tyre age per session and compound."""
+def tyre_age_points(stints: DataFrame, laps: DataFrame) -> DataFrame:
+    """Timed laps on tyres of known compound and age; lap 1 and out-laps are left out.
+
+    A lap that falls into several stints is a point in each.
+    """
     s = (top_per_key(conform(stints, DATASET_SCHEMAS["stints"]), STINT_KEY, STINT_SNAPSHOT)
          .where(F.col("compound").isNotNull() & F.col("tyre_age_at_start").isNotNull())
          .select(*STINT_KEY, "compound", "lap_start", "lap_end", "tyre_age_at_start"))
@@ -157,10 +160,15 @@ def tyre_degradation(stints: DataFrame, laps: DataFrame) -> DataFrame:
          .where(F.col("lap_duration").isNotNull() & (F.col("lap_number") > 1)
                 & ~F.coalesce(F.col("is_pit_out_lap"), F.lit(False)))
          .select(*LAP_KEY, "lap_duration"))
-    pts = laps_in_stints(s, l).select(
-        *SESSION, "compound",
-        (F.col("tyre_age_at_start") + F.col("lap_number") - F.col("lap_start")).cast("double").alias("x"),
-        F.col("lap_duration").alias("y"))
+    return laps_in_stints(s, l).select(
+        *LAP_KEY, "stint_number", "compound",
+        (F.col("tyre_age_at_start") + F.col("lap_number") - F.col("lap_start")).alias("tyre_age"), "lap_duration")
+
+
+def tyre_degradation(stints: DataFrame, laps: DataFrame) -> DataFrame:
+    """Least-squares lap time against tyre age per session and compound."""
+    pts = tyre_age_points(stints, laps).select(
+        *SESSION, "compound", F.col("tyre_age").cast("double").alias("x"), F.col("lap_duration").alias("y"))
     g = pts.groupBy(*SESSION, "compound").agg(
         F.count(F.lit(1)).alias("points"),
         F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
@@ -264,3 +272,32 @@ def lap_gaps(laps: DataFrame, intervals: DataFrame, bucket_seconds: int = 900) -
     return j.select(*LAP_KEY, F.col("g_date").alias("reading_date"),
                     F.col("g_gap_to_leader").alias("gap_text"), gap_seconds("g_gap_to_leader").alias("gap_seconds"),
                     F.col("g_interval").alias("interval_text"), gap_seconds("g_interval").alias("interval_seconds"))
+
+
+def lap_finish(duration="lap_duration") -> Column:
+    """When a lap that began at `date_start` was over, to the nearest microsecond."""
+    seconds = F.col(duration) if isinstance(duration, str) else duration
+    return F.timestamp_micros(F.unix_micros("date_start") + F.round(seconds * 1_000_000).cast("long"))
+
+
+def race_classification(sessions: DataFrame, laps: DataFrame, session_name: str = "Race") -> DataFrame:
+    """Laps completed, finishing time, gap to the winner and rank of every car, from its lap records.
+
+    A lap without any times ends where the car's next lap begins. Cars with less than 90% of the
+    winner's laps (rounded down) are ranked but not classified.
+    """
+    races = conform(sessions, DATASET_SCHEMAS["sessions"]).where(F.col("session_name") == session_name).select("session_key").distinct()
+    sectors = F.col("duration_sector_1") + F.col("duration_sector_2") + F.col("duration_sector_3")
+    following = F.lead("date_start").over(Window.partitionBy(*ENTRY).orderBy("lap_number"))
+    ended = distinct_laps(laps).join(races, "session_key", "left_semi").select(
+        *LAP_KEY, F.coalesce(lap_finish(F.coalesce("lap_duration", sectors)), following).alias("ended"))
+    last = ended.where(F.col("ended").isNotNull()).groupBy(*ENTRY).agg(F.max(F.struct("lap_number", "ended")).alias("last"))
+
+    # One row for each car of a session.
+    order = Window.partitionBy(*SESSION).orderBy(F.desc("laps"), "finished")
+    ranked = last.select(*ENTRY, F.col("last.lap_number").alias("laps"), F.col("last.ended").alias("finished")).select(
+        "*", F.rank().over(order).alias("rank"), F.first("laps").over(order).alias("most"), F.first("finished").over(order).alias("won"))
+    behind = F.col("most") - F.col("laps")
+    return ranked.select(*ENTRY, "rank", "laps", "finished", behind.alias("laps_behind"),
+                         F.when(behind == 0, seconds_between("finished", "won")).alias("gap"),
+                         (F.col("laps") >= F.floor(F.col("most") * 9 / 10)).alias("classified"))

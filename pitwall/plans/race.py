@@ -181,34 +181,34 @@ def race_result(sessions: DataFrame, stints: DataFrame, positions: DataFrame, dr
         F.count("position").alias("number_of_positions"),
     ).select(*ENTRY, (-F.col("latest.neg")).cast("int").alias("position"), "number_of_positions")
 
-    roster = driver_roster(drivers)
-    by_number = top_per_key(roster, ["driver_number"], [asc("broadcast_name")]).select(
-        "driver_number", "full_name", "team_name")
-    patch = _patch_rows(drivers, patch_cars)
-    names = (by_number.join(patch, "driver_number", "full_outer")
-             .select("driver_number",
-                     F.when(F.col("patched"), F.col("patch_full_name")).otherwise(F.col("full_name")).alias("full_name"),
-                     F.when(F.col("patched"), F.col("patch_team_name")).otherwise(F.col("team_name")).alias("team_name")))
-
     out = (last.join(latest, list(ENTRY), "left")
-           .join(names, "driver_number", "left"))
+           .join(names_by_number(drivers, patch_cars, ["full_name", "team_name"]), "driver_number", "left"))
     return out.select(*RESULT_COLUMNS).orderBy(
         "meeting_key", "session_key", F.col("position").asc_nulls_first(), "driver_number")
 
 
-def _patch_rows(drivers: DataFrame, patch_cars: Sequence[int]) -> DataFrame:
-    """For each patch car with drivers rows: name and team of its lowest-session row."""
-    d = typed_drivers(drivers).select(*DRIVER_COLUMNS)
-    cars = [int(c) for c in patch_cars]
-    if not cars:
-        return d.where(F.lit(False)).select("driver_number", F.lit(True).alias("patched"),
-                                 F.col("full_name").alias("patch_full_name"),
-                                 F.col("team_name").alias("patch_team_name"))
-    wanted = d.where(F.col("driver_number").isin(cars))
+def names_by_number(drivers: DataFrame, patch_cars: Sequence[int], columns: Sequence[str]) -> DataFrame:
+    """`columns` of the person behind every car number: one row per number.
+
+    They come from the roster (several people: the lowest broadcast name), for `patch_cars` from the
+    car's drivers row of the lowest session, NULLs included.
+    """
+    wanted = typed_drivers(drivers).select(*DRIVER_COLUMNS).where(F.col("driver_number").isin([int(c) for c in patch_cars]))
     order = [asc("session_key")] + [asc(c) for c in DRIVER_COLUMNS if c not in ("session_key", "driver_number")]
-    return top_per_key(wanted, ["driver_number"], order).select(
-        "driver_number", F.lit(True).alias("patched"),
-        F.col("full_name").alias("patch_full_name"), F.col("team_name").alias("patch_team_name"))
+    patch = top_per_key(wanted, ["driver_number"], order).select("driver_number", *columns)
+    roster = top_per_key(driver_roster(drivers), ["driver_number"], [asc("broadcast_name")]).select("driver_number", *columns)
+    return roster.join(patch, "driver_number", "left_anti").unionByName(patch)
+
+
+def stint_details(stints: DataFrame, sessions: DataFrame, drivers: DataFrame, patch_cars: Sequence[int] = (40,)) -> DataFrame:
+    """Every stints row, repeats kept, with its length and the details of its session and driver."""
+    session = ["session_name", "session_type", "circuit_short_name", "country_name", "location", "date_start", "date_end"]
+    person = ["full_name", "name_acronym", "country_code", "team_name"]
+    listed = typed_sessions(sessions).select("meeting_key", "session_key", *session).dropDuplicates(["meeting_key", "session_key"])
+    return (typed_stints(stints).join(listed, ["meeting_key", "session_key"], "left")
+            .join(names_by_number(drivers, patch_cars, person), "driver_number", "left")
+            .select(*ENTRY, "stint_number", "compound", "lap_start", "lap_end", "tyre_age_at_start", stint_duration(),
+                    *session, *person))
 
 
 def season_finishes(sessions: DataFrame, positions: DataFrame, drivers: DataFrame,

@@ -1,4 +1,4 @@
-"""Season tables: championship standings and duels between team-mates."""
+"""Season tables: championship standings, duels between team-mates, drivers' seats and form."""
 
 from __future__ import annotations
 
@@ -84,3 +84,53 @@ def teammate_duels(sessions: DataFrame, drivers: DataFrame, laps: DataFrame, pos
         F.avg(F.when(qualifying, F.col("a") - F.col("b"))).alias("mean_gap"),
         F.count_if(race).alias("race_duels"), F.count_if(race & a_won).alias("race_a"),
         F.count_if(race & b_won).alias("race_b"))
+
+
+def driver_history(drivers: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The car number and team each driver had, from when until when.
+
+    A period is an unbroken run of a driver's sessions with one number and team; missed sessions
+    do not end it, and a return to an earlier number or team begins a new one.
+    """
+    dated = typed_sessions(sessions).groupBy("session_key").agg(F.min("date_start").alias("date")).where(F.col("date").isNotNull())
+    entries = people(drivers).join(dated, "session_key")
+    # A driver's entries of a season: a row for each session.
+    order = Window.partitionBy("driver").orderBy("date", "session_key", "driver_number")
+    seat = F.struct("driver_number", "team")
+    moved = (~seat.eqNullSafe(F.lag(seat).over(order))).cast("int")
+    periods = entries.withColumn("moved", moved).withColumn("period", F.sum("moved").over(order)).groupBy(
+        "driver", "period", "driver_number", "team").agg(
+        F.min(F.struct("date", "session_key")).alias("first"), F.count_distinct("session_key").alias("sessions"))
+    until = F.lead("first.date").over(Window.partitionBy("driver").orderBy("period"))
+    return periods.select(F.col("driver").alias("full_name"), "driver_number", F.col("team").alias("team_name"),
+                          F.col("first.session_key").alias("first_session"), F.col("first.date").alias("valid_from"),
+                          until.alias("valid_to"), "sessions")
+
+
+def form_guide(sessions: DataFrame, drivers: DataFrame, positions: DataFrame, laps: DataFrame, recent: int = 5) -> DataFrame:
+    """Every race entry with the driver's qualifying rank and earlier finishes, beside the finish that followed.
+
+    Only races that began before count, so later ones never change a row.
+    """
+    listed = typed_sessions(sessions).dropDuplicates(["session_key"])
+    races = listed.where(F.col("session_name") == "Race").select(
+        "session_key", "circuit_key", F.unix_micros("date_start").alias("began"))
+    qualifying = listed.where(F.col("session_name") == "Qualifying").select("session_key")
+    best = laps.join(qualifying, "session_key", "left_semi").groupBy("meeting_key", "driver_number").agg(
+        F.min("lap_duration").alias("best")).where(F.col("best").isNotNull())
+    grid = best.select("meeting_key", "driver_number", F.rank().over(
+        Window.partitionBy("meeting_key").orderBy("best")).alias("qualifying_rank"))
+    entries = (typed_drivers(drivers).select(*ENTRY, F.trim("full_name").alias("full_name")).dropDuplicates(["session_key", "driver_number"])
+               .join(races, "session_key").join(finishes(positions), list(ENTRY), "left")
+               .join(grid, ["meeting_key", "driver_number"], "left"))
+
+    # A driver's races of a season. A race without a date is neither earlier nor later than another.
+    counted = F.col("began").isNotNull() & F.col("finish").isNotNull()
+    in_order = Window.partitionBy("full_name", counted).orderBy("began", "session_key", "driver_number")
+    form = F.when(counted, F.struct("began", "session_key", "driver_number", F.avg("finish").over(
+        in_order.rowsBetween(1 - recent, Window.currentRow)).alias("mean")))
+    earlier = Window.partitionBy("full_name").orderBy("began").rangeBetween(Window.unboundedPreceding, -1)
+    there = Window.partitionBy("full_name", "circuit_key").orderBy("began").rangeBetween(Window.unboundedPreceding, -1)
+    return entries.withColumn("form", form).withColumn("counted", F.when(counted, F.col("finish"))).select(
+        *ENTRY, "full_name", "qualifying_rank", F.count("counted").over(earlier).alias("earlier_races"),
+        F.max("form").over(earlier)["mean"].alias("recent_mean"), F.min("counted").over(there).alias("circuit_best"), "finish")

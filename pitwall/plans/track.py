@@ -14,6 +14,7 @@ from pitwall.functions import instant, seconds_between
 from pitwall.operators import asof_join, desc, with_previous
 from pitwall.operators.asof import null_safe_left_join, time_bucket
 from pitwall.plans import ENTRY, SESSION
+from pitwall.plans.laps import distinct_laps
 
 SAMPLE = (*ENTRY, "date", "x", "y", "z")
 
@@ -92,6 +93,47 @@ def lap_traces(locations: DataFrame, laps: DataFrame, bucket_seconds: int = 300)
         *s.columns, F.when(F.col("lap_number").isNotNull(), F.col("path")).alias("lap_distance"))
 
 
+def track_dominance(locations: DataFrame, laps: DataFrame, pieces: int = 25, longest_gap: float = 10.0,
+                    bucket_seconds: int = 60) -> DataFrame:
+    """Each car's fastest lap cut into `pieces` of equal length, timed and ranked against the other cars.
+
+    Cars move evenly along straight lines between samples. A lap with more than `longest_gap` seconds
+    without a sample is left out. On a lap without any movement every piece takes no time.
+    """
+    timed = distinct_laps(laps).where(F.col("lap_duration").isNotNull())
+    fastest = timed.groupBy(*ENTRY).agg(F.min(F.struct("lap_duration", "lap_number", "date_start")).alias("lap")).select(
+        *ENTRY, F.unix_micros("lap.date_start").alias("began"), F.round(F.col("lap.lap_duration") * 1_000_000).cast("long").alias("lasted"))
+    since = F.unix_micros("date") - F.col("began")
+    driven = (locations.select(*SAMPLE).where(~in_garage()).withColumn("date", instant("date")).join(fastest, list(ENTRY))
+              .where((since >= 0) & (since < F.col("lasted"))).groupBy(*ENTRY, "date", "began", "lasted")
+              .agg(F.min(F.struct("x", "y", "z")).alias("at")).select(*ENTRY, "date", "began", "lasted", "at.*"))
+    # Rounded to a millionth of a millimetre: a car that stands still is then at one distance.
+    way = with_path_length(driven, ENTRY, bucket_seconds).select(
+        *ENTRY, "date", "lasted", since.alias("since"), F.round("path", 9).alias("path"))
+    lines = with_previous(way, ENTRY, "date", ["since", "path"], bucket_seconds=bucket_seconds)
+    pause = F.col("since") - F.coalesce("prev_since", F.lit(0))
+    whole = lines.groupBy(*ENTRY).agg(F.max("path").alias("length"), F.greatest(
+        F.max(pause), F.max("lasted") - F.max("since")).alias("pause")).where(
+        F.col("pause") <= longest_gap * 1_000_000).drop("pause")
+
+    # The ends of pieces on each line: those after its start, up to its end.
+    ends = lambda first, last: F.sequence(F.lit(first), F.lit(last))
+    share = F.when(F.col("length") > 0, pieces / F.col("length"))
+    near = ends(F.greatest(F.floor(F.col("prev_path") * share), F.lit(1)).cast("int"),
+                F.least(F.ceil(F.col("path") * share) + 1, F.lit(pieces)).cast("int"))
+    distance = lambda n: F.col("length") * (n / F.lit(float(pieces)))
+    passed = (F.when(F.col("prev_path").isNull(), F.when(F.col("length") == 0, ends(0, pieces)).otherwise(ends(0, 0)))
+              .when(F.col("path") > F.col("prev_path"), F.filter(
+                  near, lambda n: (distance(n) > F.col("prev_path")) & (distance(n) <= F.col("path")))))
+    part = (distance(F.col("piece")) - F.col("prev_path")) / (F.col("path") - F.col("prev_path"))
+    reached = lines.join(whole, list(ENTRY)).select("*", F.explode(passed).alias("piece")).select(
+        *ENTRY, "piece", F.when(F.col("prev_path").isNull(), F.col("since")).otherwise(
+            F.col("prev_since") + part * (F.col("since") - F.col("prev_since"))).alias("micros"))
+    seconds = (F.col("micros") - F.lag("micros").over(Window.partitionBy(*ENTRY).orderBy("piece"))) / 1_000_000
+    rank = F.rank().over(Window.partitionBy(*SESSION, "piece").orderBy("seconds"))
+    return reached.withColumn("seconds", seconds).where(F.col("piece") > 0).select(*ENTRY, "piece", "seconds", rank.alias("rank"))
+
+
 def _distinct_dates(locations: DataFrame) -> DataFrame:
     return (locations.select(*ENTRY, instant("date").alias("date"))
             .where(F.col("date").isNotNull()).distinct())

@@ -4,6 +4,7 @@ Each job keeps its progress in a checkpoint folder, so it can be stopped at
 any point and restarted without losing or double-counting rows.
 """
 
+from pitwall.streaming.battles import battles_query, battles_table
 from pitwall.streaming.jobs import (
     file_stream,
     leaderboard_query,
@@ -12,4 +13,4 @@ from pitwall.streaming.jobs import (
     track_status_query,
 )
 
-__all__ = ["file_stream", "leaderboard_query", "locations_dedup_query", "track_status_query", "run_to_end"]
+__all__ = ["battles_query", "battles_table", "file_stream", "leaderboard_query", "locations_dedup_query", "track_status_query", "run_to_end"]
