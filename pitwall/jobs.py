@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import streaming as streams
-from pitwall.plans import ENTRY, audit, duels, events, fits, health, ingest, live, race, season, storage, timeline, track
+from pitwall.plans import audit, duels, events, fits, health, ingest, live, race, season, storage, timeline, track
 from pitwall.plans import laps as laps_plans
 from pitwall.session import work_dir
 from pitwall.sinks import write_path
@@ -418,7 +418,7 @@ def live_leaderboard_stream(spark: SparkSession, root: str, workdir: str | None
     target, checkpoint = _stream_dirs(spark, "live_leaderboard_stream", workdir)
     source = streams.file_stream(spark, root, load(spark, root, "positions").schema, glob="positions.parquet")
     streams.run_to_end(streams.leaderboard_query(source, target, checkpoint))
-    return spark.read.parquet(target).select(*ENTRY, "date", "position")
+    return streams.leaderboard_table(spark, target).read()
 
 
 def track_status_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
@@ -427,7 +427,7 @@ def track_status_stream(spark: SparkSession, root: str, workdir: str | None = No
     source = streams.file_stream(spark, root, load(spark, root, "race_control").schema,
                                  glob="race_control.parquet")
     streams.run_to_end(streams.track_status_query(source, target, checkpoint))
-    return spark.read.parquet(target).select("meeting_key", "session_key", "messages", "track_flag", "flag_date")
+    return streams.track_status_table(spark, target).read()
 
 
 def stream_locations_dedup(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:

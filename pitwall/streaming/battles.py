@@ -2,8 +2,7 @@
 
 A battle is a run of readings within a second of the car ahead, without a long pause. Late readings
 can make it longer or join it to another, so battles are found again from all close readings of the
-sessions that a batch touches. These readings are stored by batch: a batch that runs again after a
-stop replaces its own files and nothing counts twice.
+sessions that a batch touches.
 """
 
 from __future__ import annotations
@@ -15,9 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.functions import gap_seconds, instant
 from pitwall.plans import ENTRY
 from pitwall.sinks.versions import VersionedTable
-from pitwall.sources.readers import read_stored
+from pitwall.streaming.batches import with_earlier_rows
 
-READING = "meeting_key long, driver_number int, date timestamp, gap double, batch long, session_key long"
 BATTLE = ("meeting_key long, session_key long, driver_number int, started timestamp, ended timestamp, "
           "readings long, closest double")
 
@@ -48,14 +46,8 @@ def battles_query(intervals: DataFrame, target: str, checkpoint: str, pause_seco
     spark = intervals.sparkSession
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        (close_readings(batch).distinct().write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("session_key").parquet(f"{target}/readings/batch={batch_id}"))
-        stored = read_stored(spark, f"{target}/readings", READING)
-        if stored is None:
-            return
-        touched = stored.where(F.col("batch") == batch_id).select("session_key").distinct()
-        battles = find_battles(stored.join(touched, "session_key", "left_semi"), pause_seconds)
-        battles_table(spark, target).replace(battles, F.col("session_key"), F.lit(batch_id))
+        readings = with_earlier_rows(close_readings(batch), f"{target}/readings", batch_id)
+        battles_table(spark, target).replace(find_battles(readings, pause_seconds), F.col("session_key"), F.lit(batch_id))
 
     return (intervals.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -1,12 +1,12 @@
 """Streaming leaderboard, exactly-once location ingest and live track status.
 
-* `leaderboard_query`: each car's current running position.  A streaming
-  aggregation keeps, per entry, the greatest (dated, date, lowest position)
-  key; `max` is order-insensitive, so late rows can never replace a newer one.
-  State is one row per entry.
+* `leaderboard_query`: each car's current running position.  Every batch is
+  merged with the stored board of the sessions it touches; the latest position
+  wins, so late rows can never replace a newer one and a batch that runs again
+  changes nothing.
 * `track_status_query`: per session, distinct messages seen and the current
-  track-wide flag.  Re-sent rows are dropped by streaming de-duplication
-  before the aggregation.
+  track-wide flag, found again from the stored messages of the sessions that a
+  batch touches.
 * `locations_dedup_query`: appends each distinct location sample exactly once
   to a table partitioned by session and hour of the sample's date text.  The
   table itself is the memory of what was stored: every micro-batch is
@@ -24,7 +24,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall.functions import instant
 from pitwall.sources.readers import read_stored
-from pitwall.plans import ENTRY, SESSION
+from pitwall.plans import SESSION
+from pitwall.plans.race import final_position
+from pitwall.sinks.versions import VersionedTable
+from pitwall.streaming.batches import with_earlier_rows
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None = None,
@@ -38,37 +41,53 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, glob: str
     return reader.parquet(source)
 
 
-def _overwrite(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-    return write
+def leaderboard_table(spark: SparkSession, target: str) -> VersionedTable:
+    """The current position of every entry, one slice for each session."""
+    return VersionedTable(spark, target, "meeting_key long, session_key long, driver_number int, date timestamp, position int")
 
 
 def leaderboard_query(positions: DataFrame, target: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Start the leaderboard stream: current position per entry, written to `target`."""
-    p = positions.select(*ENTRY, instant("date").alias("date"), F.col("position").cast("int"))
-    best = F.max(F.struct(F.col("date").isNotNull().alias("dated"), F.col("date"),
-                          F.col("position").isNotNull().alias("placed"),
-                          (-F.col("position")).alias("neg")))
-    board = (p.groupBy(*ENTRY).agg(best.alias("b"))
-             .select(*ENTRY, F.col("b.date").alias("date"), (-F.col("b.neg")).cast("int").alias("position")))
-    return (board.writeStream.outputMode("complete").foreachBatch(_overwrite(target))
+    """Start the stream that keeps `leaderboard_table(spark, target)` up to date."""
+    board = leaderboard_table(positions.sparkSession, target)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        latest = final_position(batch)
+        known = board.read().join(latest.select("session_key").distinct(), "session_key", "left_semi")
+        board.replace(final_position(latest.unionByName(known)), F.col("session_key"), F.lit(batch_id))
+
+    return (positions.writeStream.foreachBatch(update)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def track_status_query(race_control: DataFrame, target: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Start the track-status stream: distinct messages and current track flag per session."""
-    rc = race_control.dropDuplicates().withColumn("t", instant("date"))
+def track_status_table(spark: SparkSession, target: str) -> VersionedTable:
+    """Messages and track-wide flag, one slice for each session."""
+    return VersionedTable(spark, f"{target}/status",
+                          "meeting_key long, session_key long, messages long, track_flag string, flag_date timestamp")
+
+
+def track_status(race_control: DataFrame) -> DataFrame:
+    """Distinct messages and the latest track-wide flag of every session."""
+    rc = race_control.distinct().withColumn("t", instant("date"))
     is_flag = ((F.col("category") == "Flag") & (F.col("scope") == "Track")
                & F.col("flag").isNotNull() & F.col("t").isNotNull())
     # Smallest (-time, flag) = latest time, then the alphabetically first flag.
     key = F.when(is_flag, F.struct((-F.unix_micros("t")).alias("neg_t"), F.col("flag").alias("flag")))
-    status = (rc.groupBy(*SESSION).agg(F.count(F.lit(1)).alias("messages"), F.min(key).alias("k"))
-              .select(*SESSION, "messages", F.col("k.flag").alias("track_flag"),
-                      F.timestamp_micros(-F.col("k.neg_t")).alias("flag_date")))
-    return (status.writeStream.outputMode("complete").foreachBatch(_overwrite(target))
+    return (rc.groupBy(*SESSION).agg(F.count(F.lit(1)).alias("messages"), F.min(key).alias("k"))
+            .select(*SESSION, "messages", F.col("k.flag").alias("track_flag"),
+                    F.timestamp_micros(-F.col("k.neg_t")).alias("flag_date")))
+
+
+def track_status_query(race_control: DataFrame, target: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Start the stream that keeps `track_status_table(spark, target)` up to date."""
+    table = track_status_table(race_control.sparkSession, target)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        messages = with_earlier_rows(batch, f"{target}/messages", batch_id)
+        table.replace(track_status(messages), F.col("session_key"), F.lit(batch_id))
+
+    return (race_control.writeStream.foreachBatch(update)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 

@@ -1,7 +1,7 @@
 """Season ingest of recorded responses against a plain pandas reading of the same bodies."""
 
+import datetime as dt
 import io
-import math
 import re
 
 import pandas as pd
@@ -23,7 +23,24 @@ def _int(text):
     return -value if m.group(1) == "-" else value
 
 
-def _expected(root, dataset, columns, ints):
+def _number(text):
+    return float(text) if re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text) else None
+
+
+def _instant(text):
+    try:
+        at = dt.datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    return at.astimezone(dt.timezone.utc).replace(tzinfo=None) if at.tzinfo else None
+
+
+READ = {"bigint": _int, "int": _int, "double": _number, "timestamp": _instant, "string": str,
+        "boolean": lambda text: {"true": True, "false": False}.get(text.strip().lower())}
+
+
+def _records(root, dataset):
+    """Every data line of the newest usable responses, as text by column name."""
     p = pd.read_parquet(root / "api_payloads.parquet")
     listing = p[(p.dataset == "sessions") & p.session_key.isna() & (p.year == 2025)].sort_values("request_id").iloc[-1]
     keys = set()
@@ -43,28 +60,27 @@ def _expected(root, dataset, columns, ints):
         if last.status != 200 or not isinstance(last.body, str) or last.body == "":
             continue
         body = pd.read_csv(io.StringIO(last.body), dtype=str, keep_default_na=False, skip_blank_lines=True)
-        for rec in body.to_dict("records"):
-            out = []
-            for c in columns:
-                v = rec.get(c)
-                v = None if v is None or v in MISSING else v
-                out.append(_int(v) if c in ints else v)
-            rows.append(tuple(out))
-    return sorted(rows, key=str)
+        rows += [{c: None if v is None or v in MISSING else v for c, v in rec.items()} for rec in body.to_dict("records")]
+    return rows
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_ingest_stints_matches_pandas(spark, data_root, scale):
-    root = data_root / scale
-    cols = ["session_key", "meeting_key", "driver_number", "stint_number", "compound", "lap_start", "lap_end",
-            "tyre_age_at_start"]
-    got = sorted((tuple(r) for r in jobs.ingest_stints(spark, str(root)).select(*cols).collect()), key=str)
-    assert got == _expected(root, "stints", cols, set(cols) - {"compound"})
+DECLARED = ["drivers", "intervals", "stints", "laps", "location", "pit", "position", "race_control", "sessions", "weather"]
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_ingest_race_control_text_matches_pandas(spark, data_root, scale):
-    root = data_root / scale
-    cols = ["session_key", "category", "flag", "scope", "message"]
-    got = sorted((tuple(r) for r in jobs.ingest_race_control(spark, str(root)).select(*cols).collect()), key=str)
-    assert got == _expected(root, "race_control", cols, {"session_key"})
+@pytest.mark.parametrize("dataset", DECLARED)
+def test_every_column_matches_pandas(spark, data_root, scale, dataset):
+    stored = getattr(jobs, f"ingest_{dataset}")(spark, str(data_root / scale))
+    expected = [tuple(None if rec.get(c) is None else READ[kind](rec[c]) for c, kind in stored.dtypes)
+                for rec in _records(data_root / scale, dataset)]
+    assert expected and sorted(map(tuple, stored.collect()), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("dataset", ["meetings", "car_data", "team_radio"])
+def test_undeclared_columns_match_pandas(spark, data_root, dataset):
+    stored = getattr(jobs, f"ingest_{dataset}")(spark, str(data_root / "odd"))
+    keys = ["meeting_key", "session_key"]
+    expected = [(*[_int(rec.get(k) or "") for k in keys], sorted((c, v) for c, v in rec.items() if c not in keys))
+                for rec in _records(data_root / "odd", dataset)]
+    got = [(r.meeting_key, r.session_key, sorted(r.fields.items())) for r in stored.collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)

@@ -10,9 +10,11 @@ from pitwall.plans import race
 from pitwall.streaming import (
     file_stream,
     leaderboard_query,
+    leaderboard_table,
     locations_dedup_query,
     run_to_end,
     track_status_query,
+    track_status_table,
 )
 
 POS = "session_key bigint, meeting_key bigint, driver_number int, date string, position int"
@@ -37,8 +39,7 @@ def test_leaderboard_survives_restarts(spark, scratch):
     for rows in BATCHES:
         _feed(spark, src, rows, POS)
         run_to_end(leaderboard_query(file_stream(spark, src, schema, files_per_batch=1), out, ck))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select(
-        "meeting_key", "session_key", "driver_number", "date", "position").collect())
+    got = sorted(tuple(r) for r in leaderboard_table(spark, out).read().collect())
     every = spark.createDataFrame([r for b in BATCHES for r in b], POS)
     want = sorted(tuple(r) for r in race.final_position(every).collect())
     assert got == want
@@ -77,6 +78,6 @@ def test_track_status_counts_distinct_and_keeps_newest_flag(spark, scratch):
         _feed(spark, src, rows, RC)
         run_to_end(track_status_query(file_stream(spark, src, schema), out, ck))
     got = {row.session_key: (row.messages, row.track_flag, row.flag_date)
-           for row in spark.read.parquet(out).collect()}
+           for row in track_status_table(spark, out).read().collect()}
     assert got[1][0] == 4 and got[1][1] == "CLEAR" and got[1][2].minute == 10
     assert got[2] == (1, None, None)
