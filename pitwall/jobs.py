@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import streaming as streams
-from pitwall.plans import audit, duels, events, fits, health, ingest, live, race, season, storage, timeline, track
+from pitwall.plans import audit, duels, events, fits, health, ingest, live, race, ratings, season, storage, timeline, track
 from pitwall.plans import laps as laps_plans
 from pitwall.session import work_dir
 from pitwall.sinks import write_path
@@ -76,6 +76,10 @@ def teammate_duels(spark: SparkSession, root: str) -> DataFrame:
                                  load(spark, root, "laps"), load(spark, root, "positions"))
 
 
+def driver_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.driver_ratings(load(spark, root, "sessions"), load(spark, root, "positions"), load(spark, root, "drivers"))
+
+
 def driver_history(spark: SparkSession, root: str) -> DataFrame:
     return season.driver_history(load(spark, root, "drivers"), load(spark, root, "sessions"))
 

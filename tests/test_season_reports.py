@@ -121,6 +121,34 @@ def test_expected_lap_times(spark, data_root, made_up, table):
         assert left.groupby(race.driver_number).sum().abs().max() < 1e-6 and left.groupby(race.compound).sum().abs().max() < 1e-6
 
 
+@pytest.mark.parametrize("table", ["made_up", "odd"])
+def test_driver_ratings(spark, data_root, made_up, table):
+    """Newton's method on the stated objective, over duels listed one by one."""
+    root = made_up if table == "made_up" else data_root / table
+    read = lambda name: pd.read_parquet(root / f"{name}.parquet").astype(object).replace({pd.NA: None})
+    races = set(read("sessions").query("session_name == 'Race'").session_key)
+    names = {(s, n): name.strip() for s, n, name in rows_of(read("drivers"), ["session_key", "driver_number", "full_name"])}
+    finish = {}
+    for s, n, date, position in rows_of(read("positions"), ["session_key", "driver_number", "date", "position"]):
+        if s in races and (s, n) in names and when(date) and position is not None:
+            finish[s, n] = max(finish.get((s, n), (when(date), -position)), (when(date), -position))
+    duels = [(names[a], names[b]) for a in finish for b in finish
+             if a[0] == b[0] and -finish[a][1] < -finish[b][1] and names[a] != names[b]]
+    people = sorted({name for duel in duels for name in duel})
+    won, lost = ([people.index(d[i]) for d in duels] for i in (0, 1))
+    sides = np.eye(len(people))[won] - np.eye(len(people))[lost]
+    rating = np.zeros(len(people))
+    for _ in range(50):
+        miss = 1 / (1 + np.exp(sides @ rating))
+        slope = sides.T @ miss - rating
+        rating += np.linalg.solve(sides.T @ (sides * (miss * (1 - miss))[:, None]) + np.eye(len(people)), slope)
+    assert np.abs(slope).max() < 1e-9
+    got = jobs.driver_ratings(spark, str(root)).toPandas().sort_values("full_name")
+    assert list(got.full_name) == people and got.duels.sum() == 2 * len(duels)
+    assert list(got.wins) == [won.count(i) for i in range(len(people))]
+    assert np.allclose(np.log(got.strength), rating, rtol=0, atol=1e-7)
+
+
 def lap_pieces(locations, laps, pieces=25):
     """{car: seconds of each piece of its fastest lap}, walked sample by sample."""
     best, samples, found = {}, {}, {}
