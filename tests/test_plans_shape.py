@@ -19,6 +19,7 @@ PURE = [
     "distance_travelled",
     "telemetry_coverage", "sample_interval_quantiles", "track_occupancy_grid", "close_encounters",
     "dataset_health", "fetch_failures", "payload_schema_drift",
+    "race_classification", "driver_history", "form_guide", "session_timeline", "track_dominance",
 ]
 
 
