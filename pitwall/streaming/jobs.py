@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall.functions import instant
+from pitwall.operators import dealt_out
 from pitwall.sources.readers import read_stored
 from pitwall.plans import SESSION
 from pitwall.plans.race import final_position
@@ -100,15 +101,16 @@ def locations_dedup_query(locations: DataFrame, target: str, checkpoint: str,
     stored_schema = StructType(locations.select(*cols).schema.fields + [StructField(SAMPLE_HOUR, StringType())])
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select(*cols).dropDuplicates()
-                .withColumn(SAMPLE_HOUR, F.coalesce(F.substring("date", 1, 13), F.lit("none"))))
+        # Dealt out by partition of the table: repeats meet there, and each partition gets one file.
+        hour = F.coalesce(F.substring("date", 1, 13), F.lit("none"))
+        rows = dealt_out(batch.select(*cols, hour.alias(SAMPLE_HOUR)), *parts).dropDuplicates()
         stored = read_stored(spark, target, stored_schema)
         if stored is not None:
             # Only the touched partitions are read (dynamic partition pruning).
             touched = rows.select(*parts).distinct()
             seen = stored.select(*cols, SAMPLE_HOUR).join(touched, parts, "left_semi")
             cond = [rows[c].eqNullSafe(seen[c]) for c in cols + [SAMPLE_HOUR]]
-            rows = rows.join(seen, cond, "left_anti")
+            rows = dealt_out(rows.join(seen, cond, "left_anti"), *parts)
         rows.write.mode("append").partitionBy(*parts).parquet(target)
 
     return (locations.writeStream.foreachBatch(append_new)

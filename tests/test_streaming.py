@@ -4,8 +4,11 @@ Rows are made up for the test.  After every batch the job is stopped and
 restarted from its checkpoint; the final table must equal the batch answer.
 """
 
+import pytest
+from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
+from pitwall import jobs
 from pitwall.plans import race
 from pitwall.streaming import (
     file_stream,
@@ -81,3 +84,16 @@ def test_track_status_counts_distinct_and_keeps_newest_flag(spark, scratch):
            for row in track_status_table(spark, out).read().collect()}
     assert got[1][0] == 4 and got[1][1] == "CLEAR" and got[1][2].minute == 10
     assert got[2] == (1, None, None)
+
+
+@pytest.mark.parametrize("table, job", [
+    ("positions", jobs.live_leaderboard_stream), ("locations", jobs.stream_locations_dedup),
+    ("race_control", jobs.track_status_stream), ("intervals", jobs.live_battles),
+])
+def test_tables_of_one_file_or_many(spark, scratch, data_root, table, job):
+    whole = data_root / "sf0.001"
+    stored = spark.read.parquet(f"{whole}/{table}.parquet")
+    stored.repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    got = job(spark, str(scratch), workdir=f"{scratch}/many")
+    assert got.count() > 0
+    assert_same_rows(got.toPandas(), job(spark, str(whole), workdir=f"{scratch}/one").toPandas())
