@@ -1,22 +1,6 @@
-"""Car location samples: cleaning, coverage, distance, track map and close encounters.
-
-`locations` is the largest table and one car can hold a large share of it,
-so every per-car computation here is either a partial aggregation or goes
-through the bucketed `with_previous` operator.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from pitwall.functions import instant, seconds_between
-from pitwall.operators import asof_join, desc, with_previous
-from pitwall.operators.asof import null_safe_left_join, time_bucket
-from pitwall.plans import ENTRY, SESSION
-from pitwall.plans.laps import distinct_laps
-
-SAMPLE = (*ENTRY, "date", "x", "y", "z")
+# Half of the 3 x 3 neighbourhood: for any two adjacent cells exactly one is
+# reached from the other by one of these offsets.
+_FORWARD = ((1, -1), (1, 0), (1, 1), (0, 1))
 
 
 def in_garage():
@@ -179,42 +163,26 @@ def track_occupancy_grid(locations: DataFrame, sessions: DataFrame, cell: float
         F.count_distinct("driver_number").alias("cars"), (F.sum("z") / F.sum("samples")).alias("mean_z"))
 
 
-# Half of the 3 x 3 neighbourhood: for any two adjacent cells exactly one is
-# reached from the other by one of these offsets.
-_FORWARD = ((1, -1), (1, 0), (1, 1), (0, 1))
-
-
 def close_encounters(locations: DataFrame, radius: float = 20.0) -> DataFrame:
     """Pairs of cars within `radius` (horizontal) of each other in the same second.
 
-    Samples are hashed to (session, second, grid cell of side `radius`), so two
-    close samples lie in the same or adjacent cells.  Every sample is joined as
-    a "home" row with the home rows of its cell and with copies of the samples
-    of four neighbouring cells (half the neighbourhood, so each pair of cells
-    is visited once).  Only samples in adjacent cells are ever paired -- never
-    all cars of a session or a second.
+    Samples are hashed to (session, second, grid cell). Each lies in all cells that a square of side
+    `radius` around it touches: most often one, at most four. The squares of two close samples
+    overlap, so the samples share a cell; only samples of one cell are ever paired -- never all cars
+    of a session or a second. Pairs that share several cells change neither result.
     """
     if radius <= 0:
         raise ValueError("radius must be positive")
-    s = on_track_samples(locations).select(
-        *SESSION, F.unix_seconds("date").alias("sec"), "driver_number", "x", "y",
-        F.floor(F.col("x") / radius).cast("long").alias("cx"),
-        F.floor(F.col("y") / radius).cast("long").alias("cy"))
-    home = s.select(*SESSION, "sec", "cx", "cy", F.col("driver_number").alias("car_h"),
-                    F.col("x").alias("xh"), F.col("y").alias("yh"))
-    offsets = F.array(F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy")),
-                      *[F.struct(F.lit(-i).alias("dx"), F.lit(-j).alias("dy")) for i, j in _FORWARD])
-    visiting = (s.select(*SESSION, "sec", "cx", "cy", F.col("driver_number").alias("car_v"),
-                         F.col("x").alias("xv"), F.col("y").alias("yv"), F.explode(offsets).alias("d"))
-                .select(*SESSION, "sec", (F.col("cx") + F.col("d.dx")).alias("cx"),
-                        (F.col("cy") + F.col("d.dy")).alias("cy"), "car_v", "xv", "yv",
-                        ((F.col("d.dx") == 0) & (F.col("d.dy") == 0)).alias("same_cell")))
-    pairs = (home.join(visiting, [*SESSION, "sec", "cx", "cy"], "inner")
-             .where(F.when(F.col("same_cell"), F.col("car_h") < F.col("car_v"))
-                    .otherwise(F.col("car_h") != F.col("car_v")))
-             .withColumn("dist", F.sqrt((F.col("xh") - F.col("xv")) ** 2 + (F.col("yh") - F.col("yv")) ** 2))
-             .where(F.col("dist") <= radius)
-             .select(*SESSION, F.least("car_h", "car_v").alias("car_a"),
-                     F.greatest("car_h", "car_v").alias("car_b"), "sec", "dist"))
+    # A little over half the side, so that rounding parts no pair.
+    side, reach = 5 * radius, 0.505 * radius
+    cells = lambda c: F.explode(F.sequence(F.floor((F.col(c) - reach) / side), F.floor((F.col(c) + reach) / side)))
+    place = [*SESSION, "sec", "cx", "cy"]
+    s = (locations.where(~in_garage()).select(*SESSION, F.unix_seconds(instant("date")).alias("sec"), "driver_number", "x", "y")
+         .where(F.col("sec").isNotNull()).withColumn("cx", cells("x")).withColumn("cy", cells("y")))
+    s = dealt_out(s, *place).distinct()
+    dist = F.sqrt((F.col("a.x") - F.col("b.x")) ** 2 + (F.col("a.y") - F.col("b.y")) ** 2)
+    pairs = (s.alias("a").join(s.alias("b"), place).where(F.col("a.driver_number") < F.col("b.driver_number"))
+             .where(dist <= radius)
+             .select(*SESSION, F.col("a.driver_number").alias("car_a"), F.col("b.driver_number").alias("car_b"), "sec", dist.alias("dist")))
     return pairs.groupBy(*SESSION, "car_a", "car_b").agg(
         F.count_distinct("sec").alias("seconds"), F.min("dist").alias("min_distance"))
