@@ -23,6 +23,14 @@ def on_track_samples(locations: DataFrame) -> DataFrame:
             .withColumn("date", instant("date")).where(F.col("date").isNotNull()))
 
 
+def in_slices(samples: DataFrame, bucket_seconds: int) -> DataFrame:
+    """`samples` with `slice`, the time bucket of `t`, dealt out by entry and slice.
+
+    All that is done for each car and slice afterwards needs no further shuffle.
+    """
+    return dealt_out(samples.withColumn("slice", time_bucket("t", bucket_seconds)), *ENTRY, "slice")
+
+
 def distance_travelled(locations: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """3-D distance each car covered per session, summed between consecutive samples."""
     s = on_track_samples(locations)
@@ -118,15 +126,14 @@ def track_dominance(locations: DataFrame, laps: DataFrame, pieces: int = 25, lon
     return reached.withColumn("seconds", seconds).where(F.col("piece") > 0).select(*ENTRY, "piece", "seconds", rank.alias("rank"))
 
 
-def _distinct_dates(locations: DataFrame) -> DataFrame:
-    return (locations.select(*ENTRY, instant("date").alias("date"))
-            .where(F.col("date").isNotNull()).distinct())
-
-
 def _gaps(locations: DataFrame, bucket_seconds: int) -> DataFrame:
-    seq = with_previous(_distinct_dates(locations), ENTRY, "date", [], bucket_seconds=bucket_seconds)
-    return seq.where(F.col("prev_date").isNotNull()).select(
-        *ENTRY, seconds_between("date", "prev_date").alias("gap"))
+    """Seconds between neighbouring distinct dates of each entry: within time slices and from one to the next."""
+    s = in_slices(locations.select(*ENTRY, instant("date").alias("t")).where(F.col("t").isNotNull()), bucket_seconds)
+    inside = s.withColumn("last", F.lag("t").over(Window.partitionBy(*ENTRY, "slice").orderBy("t")))
+    ends = s.groupBy(*ENTRY, "slice").agg(F.min("t").alias("t"), F.max("t").alias("end"))
+    between = ends.withColumn("last", F.lag("end").over(Window.partitionBy(*ENTRY).orderBy("slice")))
+    both = inside.select(*ENTRY, "t", "last").union(between.select(*ENTRY, "t", "last"))
+    return both.where(F.col("t") > F.col("last")).select(*ENTRY, seconds_between("t", "last").alias("gap"))
 
 
 def telemetry_coverage(locations: DataFrame, bucket_seconds: int = 300) -> DataFrame:

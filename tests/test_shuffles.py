@@ -1,5 +1,7 @@
 """How often, and in what parts, location samples are moved between tasks."""
 
+import pytest
+
 from pitwall import jobs
 from pitwall.operators import dealt_out
 
@@ -17,3 +19,11 @@ def test_more_files_more_parts(spark, scratch):
 
 def test_both_sides_of_close_encounters_share_one_shuffle(spark, data_root):
     assert "ReusedExchange" in executed(jobs.close_encounters(spark, str(data_root / "sf0.001")))
+
+
+@pytest.mark.parametrize("name, shuffles", [
+    ("sample_interval_quantiles", 4),
+])
+def test_samples_are_not_joined_with_their_own_summary(spark, data_root, name, shuffles):
+    plan = getattr(jobs, name)(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join " not in plan and plan.count("Exchange hashpartitioning") <= shuffles
