@@ -7,10 +7,10 @@ Plan, for a time line cut into buckets of `bucket_seconds`:
 2. Each bucket's last (or first) right row is summarised -- a small table of
    keys x buckets -- and carried into the neighbouring buckets with a window
    over that summary.
-3. Rows without a match in their own bucket take the carried row.
+3. Carried rows take part in the window of step 1, at the near end of their
+   bucket, so the left rows are shuffled once and joined with nothing.
 
-Only equi-joins and windows are used, no range join, and no key's time line
-has to fit in one task.
+No key's time line has to fit in one task.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ _MATCH = "__asof_match"
 _LEFT = "__asof_left"
 _FOUND = "__asof_found"
 _CARRY = "__asof_carry"
+_LAST = "__asof_last"
 
 
 def time_bucket(time_col, bucket_seconds: int):
@@ -38,7 +39,8 @@ def time_bucket(time_col, bucket_seconds: int):
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: str,
               right_time: str, right_cols: Sequence[str], *, ties: Sequence[SortKey] = (),
-              forward: bool = False, prefix: str = "", bucket_seconds: int = 900) -> DataFrame:
+              forward: bool = False, prefix: str = "", bucket_seconds: int = 900,
+              drop_repeats: bool = False) -> DataFrame:
     """Left rows with the matching right row's columns added (NULL without a match).
 
     backward (default): the right row with the latest `right_time <= left_time`;
@@ -46,7 +48,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     Among right rows at the matched time, the first under `ties` (terms naming
     right columns) wins.  Right rows with a NULL time never match; left rows
     with a NULL time get NULLs.  The added columns are `prefix + name` for the
-    right time and each of `right_cols`.
+    right time and each of `right_cols`.  With `drop_repeats`, left rows that
+    are equal in every column are kept once.
     """
     by = list(by)
     names = [right_time, *[c for c in right_cols if c != right_time]]
@@ -61,7 +64,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     r = right.where(F.col(right_time).isNotNull()).select(
         *by, F.col(right_time).alias(_TIME), F.struct(*[F.col(n) for n in names]).alias(_MATCH))
     match_type = r.schema[_MATCH].dataType
-    l = left.select(*by, F.col(left_time).alias(_TIME), F.struct(*left.columns).alias(_LEFT))
+    others = [c for c in left.columns if c not in by] or by
+    l = left.select(*by, F.col(left_time).alias(_TIME), F.struct(*others).alias(_LEFT))
     left_type = l.schema[_LEFT].dataType
     l = l.withColumn(_MATCH, F.lit(None).cast(match_type)).withColumn(_SIDE, F.lit(1))
     r = r.withColumn(_LEFT, F.lit(None).cast(left_type)).withColumn(_SIDE, F.lit(0))
@@ -74,16 +78,6 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     tie_sort = [SortKey(F.col(_MATCH)[t.column], t.descending, t.nulls_last).expr() for t in terms]
     side_sort = F.col(_SIDE).asc()
 
-    both = l.unionByName(r).withColumn(_BUCKET, time_bucket(F.col(_TIME), bucket_seconds))
-    w = Window.partitionBy(*by, _BUCKET).orderBy(F.col(_TIME).asc_nulls_first(), side_sort, *tie_sort)
-    if forward:
-        found = F.first(_MATCH, ignorenulls=True).over(
-            w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    else:
-        found = F.last(_MATCH, ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = both.withColumn(_FOUND, found).where(F.col(_SIDE) == 1)
-
     # Each bucket's boundary right row: its last (backward) or first (forward).
     edge = [F.col(_TIME).asc() if forward else F.col(_TIME).desc()]
     edge += [SortKey(F.col(_MATCH)[t.column], t.descending, t.nulls_last).expr() for t in ties]
@@ -111,11 +105,26 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], left_time: s
     carried = (summary.unionByName(wanted).withColumn(_CARRY, carry)
                .where(F.col(_SIDE) == 1).select(*by, _BUCKET, _CARRY))
 
-    best = F.when(F.col(_TIME).isNotNull(), F.coalesce(F.col(_FOUND), F.col(_CARRY)))
-    joined = null_safe_left_join(matched, carried, [*by, _BUCKET])
-    return joined.select(
-        *[F.col(_LEFT)[c].alias(c) for c in left.columns],
-        *[best[n].alias(o) for n, o in zip(names, out_names)],
+    # Carried rows have no time: they sort before (backward) or after (forward) all others of their bucket.
+    carried = carried.where(F.col(_CARRY).isNotNull()).select(
+        *by, F.lit(None).cast(l.schema[_TIME].dataType).alias(_TIME), F.lit(None).cast(left_type).alias(_LEFT),
+        F.col(_CARRY).alias(_MATCH), F.lit(0).alias(_SIDE), _BUCKET)
+    both = l.unionByName(r).withColumn(_BUCKET, time_bucket(F.col(_TIME), bucket_seconds)).unionByName(carried)
+    time_sort = F.col(_TIME).asc_nulls_last() if forward else F.col(_TIME).asc_nulls_first()
+    repeats_sort = [F.col(_LEFT)] if drop_repeats else []
+    w = Window.partitionBy(*by, _BUCKET).orderBy(time_sort, side_sort, *tie_sort, *repeats_sort)
+    if forward:
+        found = F.first(_MATCH, ignorenulls=True).over(
+            w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    else:
+        found = F.last(_MATCH, ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = both.withColumn(_FOUND, found)
+    if drop_repeats:
+        matched = matched.withColumn(_LAST, F.lag(_LEFT).over(w)).where(~F.col(_LAST).eqNullSafe(F.col(_LEFT)) | (F.col(_SIDE) == 0))
+    return matched.where(F.col(_SIDE) == 1).select(
+        *[F.col(c) if c in by else F.col(_LEFT)[c].alias(c) for c in left.columns],
+        *[F.col(_FOUND)[n].alias(o) for n, o in zip(names, out_names)],
     )
 
 

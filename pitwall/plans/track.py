@@ -49,24 +49,14 @@ def _distance(a: str, b: str):
     return F.sqrt(sum((F.col(f"{a}.{c}") - F.col(f"{b}.{c}")) ** 2 for c in "xyz"))
 
 
-def with_path_length(samples: DataFrame, by, bucket_seconds: int = 300) -> DataFrame:
+def with_path_length(samples: DataFrame, by) -> DataFrame:
     """`samples` with `path`: the length of the way through the samples of the same `by`, in order of
-    date, x, y and z, from the first one up to each.
-
-    Lengths are summed within time buckets. Each bucket's own length and its way from the last
-    sample before it are then summed over the buckets, a small table, and added.
-    """
-    s = samples.withColumn("at", F.struct("date", "x", "y", "z")).withColumn("bucket", time_bucket("date", bucket_seconds))
-    order = Window.partitionBy(*by, "bucket").orderBy("at")
-    s = s.withColumn("last", F.lag("at").over(order)).withColumn("step", F.coalesce(_distance("at", "last"), F.lit(0.0)))
-    s = s.withColumn("inside", F.sum("step").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    buckets = s.groupBy(*by, "bucket").agg(F.min("at").alias("first"), F.max("at").alias("end"), F.sum("step").alias("length"))
-    earlier = Window.partitionBy(*by).orderBy("bucket")
-    before = F.coalesce(F.lag("length").over(earlier), F.lit(0.0)) + F.coalesce(_distance("first", "left"), F.lit(0.0))
-    carried = buckets.withColumn("left", F.lag("end").over(earlier)).withColumn("before", before).select(
-        *by, "bucket", F.sum("before").over(earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("before"))
-    return null_safe_left_join(s, carried, [*by, "bucket"]).select(
-        *samples.columns, (F.col("inside") + F.col("before")).alias("path"))
+    date, x, y and z, from the first one up to each. `by` should name single laps, not whole sessions."""
+    order = Window.partitionBy(*by).orderBy("at")
+    s = samples.withColumn("at", F.struct("date", "x", "y", "z")).withColumn("last", F.lag("at").over(order))
+    step = F.coalesce(_distance("at", "last"), F.lit(0.0))
+    return s.withColumn("step", step).select(*samples.columns, F.sum("step").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("path"))
 
 
 def lap_traces(locations: DataFrame, laps: DataFrame, bucket_seconds: int = 300) -> DataFrame:
@@ -75,14 +65,22 @@ def lap_traces(locations: DataFrame, laps: DataFrame, bucket_seconds: int = 300)
     A sample belongs to the car's last lap begun by then, unless that lap was over already.
     """
     begun = laps.select(*ENTRY, F.col("lap_number").cast("int"), instant("date_start").alias("date_start"), "lap_duration")
-    s = asof_join(on_track_samples(locations), begun.distinct(), ENTRY, "date", "date_start", ["lap_number", "lap_duration"],
-                  ties=[desc("lap_number"), desc("lap_duration")], bucket_seconds=bucket_seconds)
+    # Adding 0.0 makes a plain zero of -0.0.
+    samples = (locations.select(*ENTRY, F.col("date").alias("text"), instant("date").alias("date"),
+                                *[(F.col(c) + F.lit(0.0)).alias(c) for c in "xyz"])
+               .where(~in_garage() & F.col("date").isNotNull()))
+    s = asof_join(samples, begun.distinct(), ENTRY, "date", "date_start", ["lap_number", "lap_duration"],
+                  ties=[desc("lap_number"), desc("lap_duration")], bucket_seconds=bucket_seconds, drop_repeats=True)
     since = F.unix_micros("date") - F.unix_micros("date_start")
     driven = F.col("lap_duration").isNull() | (since < F.round(F.col("lap_duration") * 1_000_000))
-    s = s.select(*SAMPLE, F.when(driven, F.col("lap_number")).alias("lap_number"),
-                 F.when(driven, seconds_between("date", "date_start")).alias("lap_seconds"))
-    return with_path_length(s, [*ENTRY, "lap_number"], bucket_seconds).select(
-        *s.columns, F.when(F.col("lap_number").isNotNull(), F.col("path")).alias("lap_distance"))
+    on_lap = lambda c: F.when(driven, F.col(c)).alias(c)
+    # Samples on no lap need no distance; their time slices keep them from meeting in one task.
+    apart = F.when(F.coalesce(driven & F.col("lap_number").isNotNull(), F.lit(False)), F.lit(None)).otherwise(
+        time_bucket("date", bucket_seconds))
+    s = s.select(*SAMPLE, on_lap("lap_number"), on_lap("date_start"), apart.alias("apart"))
+    return with_path_length(s, [*ENTRY, "lap_number", "apart"]).select(
+        *SAMPLE, "lap_number", seconds_between("date", "date_start").alias("lap_seconds"),
+        F.when(F.col("lap_number").isNotNull(), F.col("path")).alias("lap_distance"))
 
 
 def track_dominance(locations: DataFrame, laps: DataFrame, pieces: int = 25, longest_gap: float = 10.0,
@@ -100,7 +98,7 @@ def track_dominance(locations: DataFrame, laps: DataFrame, pieces: int = 25, lon
               .where((since >= 0) & (since < F.col("lasted"))).groupBy(*ENTRY, "date", "began", "lasted")
               .agg(F.min(F.struct("x", "y", "z")).alias("at")).select(*ENTRY, "date", "began", "lasted", "at.*"))
     # Rounded to a millionth of a millimetre: a car that stands still is then at one distance.
-    way = with_path_length(driven, ENTRY, bucket_seconds).select(
+    way = with_path_length(driven, ENTRY).select(
         *ENTRY, "date", "lasted", since.alias("since"), F.round("path", 9).alias("path"))
     lines = with_previous(way, ENTRY, "date", ["since", "path"], bucket_seconds=bucket_seconds)
     pause = F.col("since") - F.coalesce("prev_since", F.lit(0))

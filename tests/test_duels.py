@@ -250,3 +250,15 @@ def test_lap_traces_equal_a_replay(spark, data_root, scale):
     assert expected.lap_number.notna().any()
     # Buckets shorter than a lap: its distance is carried on.
     assert_same_rows(track.lap_traces(locations, laps, bucket_seconds=20).toPandas(), expected)
+
+
+def test_lap_traces_keep_one_of_equal_samples(spark):
+    # Made-up rows: the first three are equal, the fourth writes the same instant in another zone.
+    at = [("2025-05-30T11:00:01+00:00", 0.0), ("2025-05-30T11:00:01+00:00", -0.0), ("2025-05-30T11:00:01+00:00", 0.0),
+          ("2025-05-30T13:00:01+02:00", 0.0), ("2025-05-30T11:00:02+00:00", 3.0)]
+    locations = spark.createDataFrame([(10, 1, 4, date, x, 1.0, 0.0) for date, x in at],
+                                      "meeting_key long, session_key long, driver_number int, date string, x double, y double, z double")
+    laps = spark.createDataFrame([(10, 1, 4, 1, "2025-05-30T11:00:00+00:00", 90.0)] * 2,
+                                 "meeting_key long, session_key long, driver_number int, lap_number int, date_start string, lap_duration double")
+    got = track.lap_traces(locations, laps, bucket_seconds=2).select("x", "lap_seconds", "lap_distance").collect()
+    assert sorted(map(str, map(tuple, got))) == ["(0.0, 1.0, 0.0)", "(0.0, 1.0, 0.0)", "(3.0, 2.0, 3.0)"]
