@@ -136,12 +136,19 @@ def _gaps(locations: DataFrame, bucket_seconds: int) -> DataFrame:
 
 def telemetry_coverage(locations: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Rows, distinct samples, re-sent rows, time span and longest gap per entry."""
-    samples = locations.groupBy(*SAMPLE).agg(F.count(F.lit(1)).alias("n")).withColumn("t", instant("date"))
-    seq = with_previous(samples, ENTRY, "t", [], order=["x", "y", "z"], bucket_seconds=bucket_seconds)
-    gap = F.when(F.col("t") > F.col("prev_t"), seconds_between("t", "prev_t"))
-    return seq.groupBy(*ENTRY).agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("samples"), (F.sum("n") - F.count(F.lit(1))).alias("resent"),
-        F.min("t").alias("first_sample"), F.max("t").alias("last_sample"), F.max(gap).alias("longest_gap_s"))
+    s = in_slices(locations.select(*SAMPLE, instant("date").alias("t")), bucket_seconds)
+    order = Window.partitionBy(*ENTRY, "slice").orderBy("t", "date", "x", "y", "z")
+    values = F.struct("t", "date", "x", "y", "z")
+    s = s.withColumn("last", F.lag(values).over(order))
+    slices = s.groupBy(*ENTRY, "slice").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(~F.col("last").eqNullSafe(values), 1)).alias("samples"),
+        F.min("t").alias("first"), F.max("t").alias("end"), F.max(seconds_between("t", "last.t")).alias("inside"))
+    before = seconds_between("first", F.lag("end").over(Window.partitionBy(*ENTRY).orderBy("slice")))
+    g = slices.withColumn("before", before).groupBy(*ENTRY).agg(
+        F.sum("rows").alias("rows"), F.sum("samples").alias("samples"), F.min("first").alias("first_sample"),
+        F.max("end").alias("last_sample"), F.max(F.greatest("inside", "before")).alias("gap"))
+    return g.select(*ENTRY, "rows", "samples", (F.col("rows") - F.col("samples")).alias("resent"),
+                    "first_sample", "last_sample", F.when(F.col("gap") > 0, F.col("gap")).alias("longest_gap_s"))
 
 
 def sample_interval_quantiles(locations: DataFrame, accuracy: int = 10_000,
