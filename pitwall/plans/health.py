@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import instant
+from pitwall.operators import dealt_out
 
 # Table name and the column holding its time text (None: no time column).
 CHECKED_TABLES = (
@@ -18,10 +19,11 @@ CHECKED_TABLES = (
 def table_health(name: str, df: DataFrame, time_col: str | None, session_keys: DataFrame) -> DataFrame:
     """One report row for `df`: rows, repeated rows, missing and unreadable times, orphan rows.
 
-    Identical rows are first collapsed with a count (partial aggregation before
-    the shuffle), so every later measure runs over distinct rows only.
+    Identical rows are first collapsed with a count, so every later measure runs over distinct rows
+    only. Few rows repeat: they are dealt out before they are counted, as tables of nearly all rows of
+    a file would take much memory and save nothing.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_row = dealt_out(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     listed = session_keys.select(F.col("session_key").alias("__listed")).distinct()
     flagged = per_row.join(listed, per_row["session_key"] == listed["__listed"], "left")
     n = F.col("__n")

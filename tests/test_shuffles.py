@@ -29,3 +29,8 @@ def test_both_sides_of_close_encounters_share_one_shuffle(spark, data_root):
 def test_samples_are_not_joined_with_their_own_summary(spark, data_root, name, shuffles):
     plan = getattr(jobs, name)(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Join " not in plan and plan.count("Exchange hashpartitioning") <= shuffles
+
+
+def test_health_report_deals_rows_out_before_counting(spark, data_root):
+    plan = jobs.dataset_health(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 9
