@@ -1,6 +1,22 @@
-# Half of the 3 x 3 neighbourhood: for any two adjacent cells exactly one is
-# reached from the other by one of these offsets.
-_FORWARD = ((1, -1), (1, 0), (1, 1), (0, 1))
+"""Car location samples: cleaning, coverage, distance, track map and close encounters.
+
+`locations` is the largest table and one car can hold a large share of it,
+so every per-car computation here is either a partial aggregation or goes
+through the bucketed `with_previous` operator.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitwall.functions import instant, seconds_between
+from pitwall.operators import asof_join, dealt_out, desc, with_previous
+from pitwall.operators.asof import time_bucket
+from pitwall.plans import ENTRY, SESSION
+from pitwall.plans.laps import distinct_laps
+
+SAMPLE = (*ENTRY, "date", "x", "y", "z")
 
 
 def in_garage():
@@ -32,17 +48,24 @@ def in_slices(samples: DataFrame, bucket_seconds: int) -> DataFrame:
 
 
 def distance_travelled(locations: DataFrame, bucket_seconds: int = 300) -> DataFrame:
-    """3-D distance each car covered per session, summed between consecutive samples."""
-    s = on_track_samples(locations)
-    seq = with_previous(s, ENTRY, "date", ["x", "y", "z"], order=["x", "y", "z"],
-                        bucket_seconds=bucket_seconds)
-    step = F.sqrt((F.col("x") - F.col("prev_x")) ** 2 + (F.col("y") - F.col("prev_y")) ** 2
-                  + (F.col("z") - F.col("prev_z")) ** 2)
-    g = seq.groupBy(*ENTRY).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.coalesce(F.sum(step), F.lit(0.0)).alias("distance"),
-        F.min("date").alias("first_sample"), F.max("date").alias("last_sample"))
-    return g
+    """3-D distance each car covered per session, summed between consecutive samples.
+
+    Steps are summed within time slices; the steps from one slice to the next come from their ends.
+    """
+    s = in_slices(locations.select(*SAMPLE, instant("date").alias("t")).where(~in_garage() & F.col("t").isNotNull()),
+                  bucket_seconds).withColumn("at", F.struct(F.col("t").alias("date"), "x", "y", "z"))
+    order = Window.partitionBy(*ENTRY, "slice").orderBy("t", "x", "y", "z", "date")
+    # A repeated row follows its first copy: it adds no distance and is not counted.
+    s = s.withColumn("last", F.lag("at").over(order)).withColumn("last_text", F.lag("date").over(order))
+    repeated = F.col("last").eqNullSafe(F.col("at")) & F.col("last_text").eqNullSafe(F.col("date"))
+    slices = s.groupBy(*ENTRY, "slice").agg(
+        F.count(F.when(~repeated, 1)).alias("samples"), F.sum(_distance("at", "last")).alias("inside"),
+        F.min("at").alias("first"), F.max("at").alias("end"))
+    slices = slices.withColumn("left", F.lag("end").over(Window.partitionBy(*ENTRY).orderBy("slice")))
+    return slices.groupBy(*ENTRY).agg(
+        F.sum("samples").alias("samples"),
+        (F.coalesce(F.sum("inside"), F.lit(0.0)) + F.coalesce(F.sum(_distance("first", "left")), F.lit(0.0))).alias("distance"),
+        F.min("first.date").alias("first_sample"), F.max("end.date").alias("last_sample"))
 
 
 def _distance(a: str, b: str):
@@ -124,16 +147,6 @@ def track_dominance(locations: DataFrame, laps: DataFrame, pieces: int = 25, lon
     return reached.withColumn("seconds", seconds).where(F.col("piece") > 0).select(*ENTRY, "piece", "seconds", rank.alias("rank"))
 
 
-def _gaps(locations: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Seconds between neighbouring distinct dates of each entry: within time slices and from one to the next."""
-    s = in_slices(locations.select(*ENTRY, instant("date").alias("t")).where(F.col("t").isNotNull()), bucket_seconds)
-    inside = s.withColumn("last", F.lag("t").over(Window.partitionBy(*ENTRY, "slice").orderBy("t")))
-    ends = s.groupBy(*ENTRY, "slice").agg(F.min("t").alias("t"), F.max("t").alias("end"))
-    between = ends.withColumn("last", F.lag("end").over(Window.partitionBy(*ENTRY).orderBy("slice")))
-    both = inside.select(*ENTRY, "t", "last").union(between.select(*ENTRY, "t", "last"))
-    return both.where(F.col("t") > F.col("last")).select(*ENTRY, seconds_between("t", "last").alias("gap"))
-
-
 def telemetry_coverage(locations: DataFrame, bucket_seconds: int = 300) -> DataFrame:
     """Rows, distinct samples, re-sent rows, time span and longest gap per entry."""
     s = in_slices(locations.select(*SAMPLE, instant("date").alias("t")), bucket_seconds)
@@ -151,6 +164,16 @@ def telemetry_coverage(locations: DataFrame, bucket_seconds: int = 300) -> DataF
                     "first_sample", "last_sample", F.when(F.col("gap") > 0, F.col("gap")).alias("longest_gap_s"))
 
 
+def _gaps(locations: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Seconds between neighbouring distinct dates of each entry: within time slices and from one to the next."""
+    s = in_slices(locations.select(*ENTRY, instant("date").alias("t")).where(F.col("t").isNotNull()), bucket_seconds)
+    inside = s.withColumn("last", F.lag("t").over(Window.partitionBy(*ENTRY, "slice").orderBy("t")))
+    ends = s.groupBy(*ENTRY, "slice").agg(F.min("t").alias("t"), F.max("t").alias("end"))
+    between = ends.withColumn("last", F.lag("end").over(Window.partitionBy(*ENTRY).orderBy("slice")))
+    both = inside.select(*ENTRY, "t", "last").union(between.select(*ENTRY, "t", "last"))
+    return both.where(F.col("t") > F.col("last")).select(*ENTRY, seconds_between("t", "last").alias("gap"))
+
+
 def sample_interval_quantiles(locations: DataFrame, accuracy: int = 10_000,
                               bucket_seconds: int = 300) -> DataFrame:
     """Median and 99th percentile (approximate) and exact maximum of the gaps between samples."""

@@ -25,6 +25,7 @@ def test_both_sides_of_close_encounters_share_one_shuffle(spark, data_root):
     ("sample_interval_quantiles", 4),
     ("lap_traces", 7),
     ("telemetry_coverage", 2),
+    ("distance_travelled", 2),
 ])
 def test_samples_are_not_joined_with_their_own_summary(spark, data_root, name, shuffles):
     plan = getattr(jobs, name)(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
