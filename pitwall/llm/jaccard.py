@@ -1,24 +1,25 @@
-"""Texts that share most of their word shingles, by an exact join over parity sketches.
+"""Texts that share most of their word shingles, by an exact join over their rarest shingles.
 
-Every distinct shingle of a text flips one bit of a long bit string, so two strings differ in
-at most as many bits as the texts' sets differ in shingles. Sets with a Jaccard similarity of
-`percent` or more and sizes a <= b differ in at most a * (100 - percent) / percent shingles.
-Cut into more blocks than that, their strings agree in at least one block (pigeonhole), and
-that block is what the join looks for. How many blocks are needed depends on the size, so
-sets are joined within bands of size; a set also enters the band below if it can have partners
-there. The strings are never laid out: a block is the XOR of hashes of its odd bits.
+A set of n shingles only links with sets that hold at least `percent` % of n, its own. So most
+of any few of its shingles must be found in other texts, and a set that has too many to itself
+drops out by counting, before it is compared with anything: first on the part with the smallest
+hashes, then, for what is left, on the whole set.
+
+The rest is joined on rare shingles. Sort every set by how many texts hold a shingle, rarest
+first. Two sets that link share one near the start of both, and behind the first one they share
+each must have enough shingles left for the overlap. Texts that only have passages in common,
+however many they are, share frequent shingles and are not paired.
 
 Candidates are verified on their whole sets. As only the components of the links are wanted,
-not all pairs of a group are compared: first every member of a block with the group's first
-one, then, where parts of a group are still apart, the members of different parts. Parity
-sketches, a short one and one as long as the set, drop most of those pairs before any sets are
-fetched. Sets take more room than texts, so they are not stored but made again where needed.
+not all pairs of a group are compared: first every text that holds a shingle with the group's
+most typical one, then, where parts of a group are still apart, the members of different parts.
+Parity sketches drop pairs before any sets are fetched. Sets take more room than texts, so they
+are not stored but made again where needed.
 """
 
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 from operator import add
 
 import numpy as np
@@ -28,12 +29,14 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
 from pitwall.llm.storage import stored
-from pitwall.llm.words import LOWERED, mixed, sliced, split_words, window_hashes
+from pitwall.llm.words import LOWERED, sliced, split_words, window_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Longs of the short sketch.
+#: Longs of the shortest sketch.
 SHORT = 4
+#: Shingles of a set, in percent, that must be found elsewhere in its part with the smallest hashes.
+FOUND = 10
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -51,37 +54,19 @@ def parity_sketch(shingles: np.ndarray, longs: int) -> np.ndarray:
 
 
 def long_sketch(shingles: np.ndarray) -> np.ndarray:
-    """A parity sketch with about one to two bits for each shingle, at least those of the short one."""
+    """A parity sketch with about one to two bits for each shingle, at least 64 * `SHORT`."""
     return parity_sketch(shingles, max(SHORT, 1 << max(len(shingles) - 1, 0).bit_length() >> 6))
 
 
-def size_bands(largest: int, percent: int) -> list[int]:
-    """Upper ends of the size bands; each is wide enough that partners are at most one band apart."""
-    ends = [1]
-    while ends[-1] < largest:
-        ends.append(max(ends[-1] + 1, ends[-1] * 120 // percent))
-    return ends
+def found_elsewhere(n: int, percent: int) -> int:
+    """How many of its `smallest_hashes` a set of n shingles shares with any partner of n or more."""
+    return max(1, n * min(FOUND, percent) // 100)
 
 
-def block_keys(shingles: np.ndarray, percent: int, ends: np.ndarray) -> np.ndarray:
-    """Keys of a set's blocks in its own band and, if it can have smaller partners there, the one below."""
+def smallest_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """As many as a partner may lack and `found_elsewhere` more."""
     n = len(shingles)
-    band = int(np.searchsorted(ends, n))
-    keys = []
-    for at in (band, band - 1):
-        if at < 0 or (at < band and 100 * ends[at] < percent * n):
-            continue
-        most = int(ends[at]) * (100 - percent) // percent
-        blocks = most + 2 + most // 12
-        block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-        content = np.zeros(blocks, dtype=np.uint64)
-        np.bitwise_xor.at(content, block, mixed(shingles))
-        # Empty blocks say little. They only count if there may be no other block that agrees.
-        used = np.flatnonzero(content)
-        if len(used) <= min(most, n * (100 - percent) // percent):
-            used = np.arange(blocks)
-        keys.append(mixed(content[used] + mixed(np.uint64(at << 32) + used.astype(np.uint64))))
-    return np.concatenate(keys)
+    return shingles[: n * (100 - percent) // 100 + found_elsewhere(n, percent)] if n else shingles
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -91,18 +76,16 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 def with_sets(texts: DataFrame, wanted: list[str], width: int, percent: int) -> DataFrame:
     """`texts` with the column `text` replaced by what is wanted of each text's shingle set:
-    its size `n_shingles`, `digest`, parity `sketch`, `blocks` for the join or all `shingles`."""
+    its size `n_shingles`, `digest`, parity `sketch`, `smallest` hashes or all `shingles`."""
     kept = [c for c in texts.columns if c != "text"]
     kinds = {"n_shingles": "long", "digest": "binary"}
 
     def sets(batches):
-        ends = np.array(size_bands(1 << 40, percent))
         make = {
             "n_shingles": lambda found: pa.array([len(s) for s in found], pa.int64()),
             "digest": lambda found: pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], pa.binary()),
-            "short": lambda found: _lists([parity_sketch(s, SHORT) for s in found]),
             "sketch": lambda found: _lists([long_sketch(s) for s in found]),
-            "blocks": lambda found: _lists([block_keys(s, percent, ends) for s in found]),
+            "smallest": lambda found: _lists([smallest_hashes(s, percent) for s in found]),
             "shingles": _lists,
         }
         for batch in sliced(batches, "text"):
@@ -123,13 +106,17 @@ def _bits_apart(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), add)
 
 
+def _shared(shingles: DataFrame) -> DataFrame:
+    """Rows whose `shingle` more than one text holds, with the number of those `texts`."""
+    return shingles.withColumn("texts", F.count("*").over(Window.partitionBy("shingle"))).where("texts > 1")
+
+
 class SetJoin:
-    """Links between distinct sets: `classes` has each one's node, size and sketches, `texts` its node and text."""
+    """Links between distinct sets: `classes` has each one's node, size and sketch, `texts` its node and text."""
 
     def __init__(self, classes: DataFrame, texts: DataFrame, width: int, percent: int):
         self.texts, self.width, self.percent = texts, width, percent
         self.sketches = classes.select("node", "n_shingles", "sketch")
-        self.facts = classes.select("node", "n_shingles", *[F.col("short")[i].alias(f"s{i}") for i in range(SHORT)])
 
     def may_link(self, apart: Column) -> Column:
         """Whether a pair (a, b) can link by its sizes and the bits by which two sketches differ."""
@@ -137,8 +124,10 @@ class SetJoin:
         return (100 * small >= self.percent * large) & (
             apart * (100 + self.percent) <= (100 - self.percent) * (small + large))
 
-    def short_apart(self) -> Column:
-        return reduce(add, [F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SHORT)])
+    def may_overlap(self, a: str, b: str) -> Column:
+        """Whether two sets can link if the shingle at hand is the first one they share."""
+        return F.least(f"{a}.left", f"{b}.left") * (100 + self.percent) >= self.percent * (
+            F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the node pairs (x, y) whose whole sets are similar enough, as (a, b)."""
@@ -155,27 +144,44 @@ class SetJoin:
         return close.join(a, "x").join(b, "y").where(100 * shared >= self.percent * either).select(
             F.col("x").alias("a"), F.col("y").alias("b"))
 
+    def rare_shingles(self) -> DataFrame:
+        """(shingle, member) on which all sets that link meet; a member is its node, its size and how
+        many shingles it has `left` from this one on, rarest first."""
+        smallest = with_sets(self.texts, ["smallest"], self.width, self.percent).select(
+            "node", F.explode("smallest").alias("shingle"))
+        # The smallest partner decides how many must be found.
+        partner = F.ceil(F.col("n_shingles") * self.percent / 100)
+        enough = F.greatest(F.lit(1), F.floor(partner * min(FOUND, self.percent) / 100))
+        likely = stored(_shared(smallest).groupBy("node").count().join(self.sketches, "node").where(
+            F.col("count") >= enough).select("node"), "likely_nodes")
+        # Later steps only need these texts; finding them among all again would shuffle the whole table.
+        self.texts = stored(self.texts.join(likely, "node", "left_semi"), "likely_texts")
+
+        sets = with_sets(self.texts, ["n_shingles", "shingles"], self.width, self.percent)
+        shared = _shared(sets.select("node", "n_shingles", F.explode("shingles").alias("shingle")))
+        # Shingles that no other text holds come first, so they need no row to be counted.
+        left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle")))
+        return shared.withColumn("left", left).where(100 * F.col("left") >= self.percent * F.col("n_shingles")).select(
+            "shingle", F.struct("node", "n_shingles", "left").alias("member"))
+
     def links(self) -> DataFrame:
         """Links (a, b) that connect all similar sets; not every similar pair is listed."""
-        blocks = with_sets(self.texts, ["blocks"], self.width, self.percent).select("node", F.explode("blocks").alias("block"))
-        whole = Window.partitionBy("block")
-        groups = stored(blocks.withColumn("first", F.min("node").over(whole)).withColumn(
-            "last", F.max("node").over(whole)).where("first < last").drop("last"), "set_blocks")
-
-        stars = groups.where("node > first").select(F.col("first").alias("x"), F.col("node").alias("y")).distinct()
-        stars = stars.join(self.facts.alias("a"), F.col("x") == F.col("a.node")).join(
-            self.facts.alias("b"), F.col("y") == F.col("b.node")).where(self.may_link(self.short_apart()))
-        links = stored(self.verified(stars.select("x", "y")), "set_links")
+        # The most typical text of a group has the fewest rarer shingles.
+        typical = F.max_by("member", F.struct(F.col("member.left") / F.col("member.n_shingles"), "member.node"))
+        groups = stored(self.rare_shingles().withColumn("first", typical.over(Window.partitionBy("shingle"))), "set_groups")
+        stars = groups.where((F.col("member.node") != F.col("first.node")) & self.may_overlap("member", "first")).select(
+            F.least("member.node", "first.node").alias("x"), F.greatest("member.node", "first.node").alias("y")).distinct()
+        links = stored(self.verified(stars), "set_links")
 
         # Where a group is in one piece by now, nothing is left to find.
-        rooted = stored(self.facts.join(connected_components(links), "node", "left").withColumn(
-            "root", F.coalesce("root", "node")), "set_parts")
-        heads = rooted.select(F.col("node").alias("first"), F.col("root").alias("first_root"))
-        members = groups.join(rooted, "node").join(heads, "first")
-        apart = members.where("root <> first_root").alias("a").join(members.alias("b"), "block").where(
-            (F.col("a.root") != F.col("b.root")) & (F.col("b.node") != F.col("b.first"))
+        rooted = stored(self.sketches.select("node").join(connected_components(links), "node", "left").select(
+            "node", F.coalesce("root", "node").alias("root")), "set_parts")
+        heads = rooted.select(F.col("node").alias("head"), F.col("root").alias("first_root"))
+        members = groups.select("shingle", "member.*", F.col("first.node").alias("head")).join(rooted, "node").join(heads, "head")
+        apart = members.where("root <> first_root").alias("a").join(members.alias("b"), "shingle").where(
+            (F.col("a.root") != F.col("b.root")) & (F.col("b.node") != F.col("b.head"))
             & ((F.col("b.root") == F.col("b.first_root")) | (F.col("a.node") < F.col("b.node")))
-            & self.may_link(self.short_apart()))
+            & self.may_overlap("a", "b"))
         more = apart.select(F.least("a.node", "b.node").alias("x"), F.greatest("a.node", "b.node").alias("y")).distinct()
         return links.union(self.verified(more))
 
@@ -191,10 +197,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     A text without words (NULL too) has an empty set and links with nothing.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("mark"))
-    sets = stored(with_sets(rows, ["n_shingles", "digest", "short", "sketch"], width, percent), "shingle_sets")
+    sets = stored(with_sets(rows, ["n_shingles", "digest", "sketch"], width, percent), "shingle_sets")
     # One text stands for all with the same set: it is found again by its key and checksum.
     classes = stored(sets.where("n_shingles > 0").groupBy("digest").agg(
-        F.min(F.struct("id", "mark")).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("short").alias("short"),
+        F.min(F.struct("id", "mark")).alias("least"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch"), F.min("id").alias("least_id")).withColumn("node", F.monotonically_increasing_id()),
         "set_classes")
     texts = rows.join(classes.select("least", "node"), F.col("id").eqNullSafe(F.col("least.id"))

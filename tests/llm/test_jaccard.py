@@ -70,3 +70,22 @@ def test_text_keys_and_no_rows(spark):
     docs = spark.createDataFrame([("b", "a b c d e f"), ("a", "A b c d e f"), ("c", None)], "doc_id string, text string")
     assert sorted(map(tuple, jaccard.similar_documents(docs).collect())) == [("a", 2, "a"), ("b", 2, "a"), ("c", 0, "c")]
     assert jaccard.similar_documents(docs.where("false")).count() == 0
+
+
+def test_texts_with_a_common_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    pick = random.Random(5)
+    passage = [f"p{i}" for i in range(600)]
+    rows = [(i, " ".join(passage + [f"own{pick.randrange(10 ** 9)}" for _ in range(600)])) for i in range(40)]
+    rows.append((40, " ".join(edited(pick, rows[7][1].split(), 9))))
+    compared, stored = [], jaccard.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "set_pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    found = {r.doc_id: r.component_id for r in jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i for i in range(40)} | {40: 7}
+    assert 1 <= sum(compared) < len(rows)
